@@ -9,10 +9,12 @@ local disk and member names are never used as local paths.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -96,6 +98,8 @@ def _unpack_archive(package_id: str, blob: bytes | None, password: bytes | None,
 
 
 def _unpacker(password: str | None, max_member_bytes: int):
+    # Ship this module's code with the task so executors need no install.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     pwd = password.encode("utf-8") if password else None
     schema = pa.schema(
         [
