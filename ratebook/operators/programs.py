@@ -345,7 +345,7 @@ def category_paths(spark: SparkSession, categories: DataFrame, max_rounds: int =
         "left",
     ).select(F.col("c.package_id").alias("package_id"), F.col("c.pos").alias("pos"), F.col("t.tpos").alias("ppos"),
              F.col("c.description").alias("description"))
-    edges = edges.withColumn("ppos", F.when(F.col("ppos") != F.col("pos"), F.col("ppos")))
+    edges = edges.withColumn("ppos", F.when(F.col("ppos") != F.col("pos"), F.col("ppos"))).checkpoint()
     state = edges.select(
         "package_id", "pos", F.col("ppos").alias("cur"), F.array(F.coalesce("description", F.lit(""))).alias("chain"),
         F.array("pos").alias("seen"), F.lit(False).alias("cyclic"),

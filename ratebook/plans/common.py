@@ -8,6 +8,7 @@ operators expect.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +37,19 @@ def inbox_packages(spark: SparkSession, root: str, password: str | None = None)
 
 
 def inbox_members(spark: SparkSession, root: str, password: str | None = None) -> DataFrame:
-    """Classified members of every inbox package (releases opened)."""
-    return classify_members(unpack_packages(inbox_packages(spark, root, password), password))
+    """Classified members of every inbox package (releases opened).
+
+    Persisted: several readers consume the same members, and unpacking is the
+    most expensive step, so it runs once per query.
+    """
+    return classify_members(unpack_packages(inbox_packages(spark, root, password), password)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def staged_members(spark: SparkSession, root: str) -> DataFrame:
     """Classified members of every staged package folder with rate tables."""
-    return classify_members(scan_extracted(read_staged(spark, table_path(root, "staged_members"))))
+    return classify_members(scan_extracted(read_staged(spark, table_path(root, "staged_members")))).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
 
 
 def processed_marks(spark: SparkSession, root: str) -> DataFrame:

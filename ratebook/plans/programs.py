@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ class Programs:
 
 
 def programs_of(members: DataFrame, max_depth: int = G.MAX_DEPTH) -> Programs:
-    parsed = G.parse_programs(members, max_depth)
-    flat = G.flat_program_arrays(parsed, max_depth)
+    parsed = G.parse_programs(members, max_depth).persist(StorageLevel.MEMORY_AND_DISK)
+    flat = G.flat_program_arrays(parsed, max_depth).persist(StorageLevel.MEMORY_AND_DISK)
     return Programs(
         parsed=parsed,
         flat=flat,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ class RateTables:
 
 def rate_tables(members: DataFrame, qualifiers: DataFrame | None = None) -> RateTables:
     index = T.read_table_index(members)
-    file_tags = T.table_file_tags(members)
+    file_tags = T.table_file_tags(members).persist(StorageLevel.MEMORY_AND_DISK)
     files = T.read_table_files(file_tags)
     rows = T.read_table_rows(file_tags)
     merged = T.merge_continuations(rows, files)
