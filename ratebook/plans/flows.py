@@ -21,7 +21,7 @@ from ratebook.plans import common
 from ratebook.plans.packages import TAG_KEYS
 from ratebook.plans.programs import DEFAULT_RUN_DATE, programs_of, violations_of
 from ratebook.plans.tables import staged_rate_tables
-from ratebook.session import output_root, scratch_path
+from ratebook.session import output_root, scratch_path, shared_dir
 from ratebook.sinks import archive as S
 from ratebook.sinks import exports as X
 from ratebook.sinks import files as W
@@ -152,8 +152,15 @@ def export_plan(candidates: DataFrame, run_date, password: str | None = None):
 
 def run_export(spark: SparkSession, rows: DataFrame, docs: DataFrame, quarantine: DataFrame, root: str,
                suffix: str = X.MARKER_SUFFIX) -> DataFrame:
-    """Write documents, append the version manifest, then record markers; returns this run's exports."""
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    """Write documents, append the version manifest and results, then record markers; returns this run's exports.
+
+    The export rows (one small row per package) are checkpointed first, so no
+    later step recomputes the candidate set against a ledger this run has
+    already extended, and a lost executor cannot shrink the run after its
+    markers are written.
+    """
+    shared_dir(spark)
+    rows = rows.checkpoint(eager=True)
     keyed = docs.join(rows.select("package_id", "s3_key", "effective_day"), "package_id")
     keyed = W.date_folders(keyed, "effective_day").drop("effective_day")
     (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -162,8 +169,8 @@ def run_export(spark: SparkSession, rows: DataFrame, docs: DataFrame, quarantine
     W.append_new(spark, man, f"{root}/version_manifest", "s3_key", "json", ["day"])
     W.append_new(spark, quarantine.withColumn("_k", F.concat_ws("|", "package_id", F.coalesce("member_path", F.lit("")),
                                                                "stage", "reason")), f"{root}/quarantine", "_k", "parquet")
-    W.append_new(spark, X.markers(rows, suffix), f"{root}/ledger", "marker_path", "parquet")
     W.append_new(spark, rows.select(*EXPORT_COLUMNS), f"{root}/exports", "package_id", "parquet")
+    W.append_new(spark, X.markers(rows, suffix), f"{root}/ledger", "marker_path", "parquet")
     return rows.select(*EXPORT_COLUMNS)
 
 
