@@ -96,3 +96,21 @@ def staged_package_context(spark: SparkSession, root: str) -> DataFrame:
     ctx = context_of(F.element_at(F.split("package_id", "/"), -1))
     return m.select("package_id", ctx["carrier"].alias("carrier"), ctx["line"].alias("line"),
                     ctx["program"].alias("program"), ctx["version"].alias("version"))
+
+
+def stale_markers(spark: SparkSession, root: str) -> DataFrame:
+    """Processed markers that name no inbox package, for ledger clean-up."""
+    return I.stale_markers(inbox(spark, root), processed_marks(spark, root))
+
+
+# Reference SQL for stale_markers: markers without the suffix, or naming a path not in the inbox.
+STALE_MARKERS_SQL = """
+SELECT m.mark_id, m.marker_path,
+       CASE WHEN suffix(m.marker_path, '.version_processed')
+            THEN left(m.marker_path, length(m.marker_path) - 18) END AS package_path,
+       m.created_at,
+       CASE WHEN suffix(m.marker_path, '.version_processed') THEN 'missing_package' ELSE 'bad_suffix' END AS reason
+FROM processed_marks m
+WHERE NOT suffix(m.marker_path, '.version_processed')
+   OR left(m.marker_path, length(m.marker_path) - 18) NOT IN (SELECT path FROM inbox_files)
+"""

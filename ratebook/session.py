@@ -35,8 +35,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rateb
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; when the session has none (local runs
-    and tests), a fresh folder is created and registered as the checkpoint dir.
+    Read from ``spark.checkpoint.dir``; when the session has none, a local
+    session (tests, single-machine runs) gets a fresh folder registered as the
+    checkpoint dir, and any other session is refused: executors on different
+    machines cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder when running on a cluster")
     path = tempfile.mkdtemp(prefix="ratebook-ckpt-")
     sc.setCheckpointDir(path)
     return (sc.getCheckpointDir() or path).rstrip("/")

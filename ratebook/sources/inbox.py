@@ -252,3 +252,24 @@ def unprocessed_packages(inbox: DataFrame, marks: DataFrame, suffix: str = ".ver
     )
     done = marks.select(F.col("marker_path"))
     return cands.join(done, F.concat(cands["path"], F.lit(suffix)) == done["marker_path"], "left_anti")
+
+
+def stale_markers(inbox: DataFrame, marks: DataFrame, suffix: str = ".version_processed") -> DataFrame:
+    """Ledger markers that no longer guard a package.
+
+    A marker is stale when its path does not end in ``suffix`` (``bad_suffix``)
+    or names an inbox path that is gone (``missing_package``). Stale markers
+    are harmless to the export but grow the ledger; this lists them for
+    clean-up. One row per stale marker: mark_id, marker_path, package_path,
+    created_at, reason.
+    """
+    has_suffix = F.col("marker_path").endswith(suffix)
+    pkg = F.when(has_suffix, F.expr(f"substring(marker_path, 1, length(marker_path) - {len(suffix)})"))
+    m = marks.select("mark_id", "marker_path", pkg.alias("package_path"), "created_at")
+    paths = inbox.select(F.col("path").alias("package_path")).distinct()
+    missing = m.filter(F.col("package_path").isNotNull()).join(paths, "package_path", "left_anti")
+    return (
+        m.filter(F.col("package_path").isNull()).withColumn("reason", F.lit("bad_suffix"))
+        .unionByName(missing.withColumn("reason", F.lit("missing_package")))
+        .select("mark_id", "marker_path", "package_path", "created_at", "reason")
+    )

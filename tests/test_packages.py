@@ -77,3 +77,31 @@ def test_unique_names(spark):
     taken = spark.createDataFrame([("extracted_1_a.srp",)], "name string")
     out = {r.package_id: r.unique_name for r in I.assign_unique_names(nested, taken).collect()}
     assert out == {"r1!a.srp": "extracted_a.srp", "r2!a.srp": "extracted_2_a.srp", "r3!a.srp": "extracted_3_a.srp"}
+
+
+def test_stale_markers(spark):
+    inbox = _inbox(spark, {"inbox/b1/a.srp": b"x", "inbox/b1/b.srp": b"y"})
+    marks = spark.createDataFrame(
+        [
+            (1, "inbox/b1/a.srp.version_processed", dt.datetime(2025, 1, 2)),
+            (2, "inbox/b1/gone.srp.version_processed", dt.datetime(2025, 1, 2)),
+            (3, "inbox/b1/b.srp.done", dt.datetime(2025, 1, 3)),
+            (4, "inbox/b1/b.srp.version_processed", dt.datetime(2025, 1, 3)),
+            (5, "inbox/b1/gone.srp.version_processed", dt.datetime(2025, 1, 4)),
+        ],
+        "mark_id long, marker_path string, created_at timestamp",
+    )
+    got = {(r.mark_id, r.package_path, r.reason) for r in I.stale_markers(inbox, marks).collect()}
+    assert got == {(2, "inbox/b1/gone.srp", "missing_package"), (3, None, "bad_suffix"),
+                   (5, "inbox/b1/gone.srp", "missing_package")}
+
+
+def test_stale_markers_oracle(spark, data_dir):
+    import os
+
+    import oracle
+    from ratebook.plans import packages as P
+
+    for sub in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, sub)
+        assert oracle.diff(P.stale_markers(spark, root), oracle.duck(root), P.STALE_MARKERS_SQL) == []
