@@ -105,19 +105,19 @@ def _qual_records(quals: Column, owner: Column) -> Column:
     )
 
 
-def _walk(deps: Column, parent: Column, depth: int, levels: int, what: str) -> Column:
-    """Flatten a dependency array and all its descendants into one array."""
+def _walk(deps: Column, parent: Column, depth: int, levels: int) -> Column:
+    """Flatten a dependency array and all its descendants into one array, in pre-order.
+
+    Each record carries the dependency's raw steps (``_i``) and qualifiers
+    (``_q``), so steps and qualifiers are read from this one walk without
+    walking the tree again.
+    """
 
     def per(d: Column, k: Column) -> Column:
         path = F.concat(parent, F.lit("/"), k.cast("string"))
-        if what == "deps":
-            own = F.array(_dep_record(d, path, parent, depth, k))
-        elif what == "steps":
-            own = _step_records(d["i"], path, "dependency")
-        else:
-            own = _qual_records(d["q"], path)
+        own = F.array(_dep_record(d, path, parent, depth, k).withField("_i", d["i"]).withField("_q", d["q"]))
         if levels > 1:
-            return F.concat(own, _walk(d["d"], path, depth + 1, levels - 1, what))
+            return F.concat(own, _walk(d["d"], path, depth + 1, levels - 1))
         return own
 
     empty = F.array().cast(f"array<{_dep_ddl(levels)}>")
@@ -158,12 +158,17 @@ def flat_program_arrays(parsed: DataFrame, max_depth: int = MAX_DEPTH) -> DataFr
     """Per algorithm: arrays of all its dependencies, steps and qualifiers."""
     items = algorithm_items(parsed)
     alg = F.col("node_path")
-    return items.select(
+    nodes = items.select("package_id", F.col("node_path").alias("alg_path"), F.col("it.i").alias("alg_steps"),
+                         _walk(F.col("it.d"), alg, 1, max_depth).alias("nodes"))
+    return nodes.select(
         "package_id",
-        F.col("node_path").alias("alg_path"),
-        _walk(F.col("it.d"), alg, 1, max_depth, "deps").alias("deps"),
-        F.concat(_step_records(F.col("it.i"), alg, "algorithm"), _walk(F.col("it.d"), alg, 1, max_depth, "steps")).alias("steps"),
-        _walk(F.col("it.d"), alg, 1, max_depth, "quals").alias("quals"),
+        "alg_path",
+        F.transform("nodes", lambda n: n.dropFields("_i", "_q")).alias("deps"),
+        F.concat(
+            _step_records(F.col("alg_steps"), F.col("alg_path"), "algorithm"),
+            F.flatten(F.transform("nodes", lambda n: _step_records(n["_i"], n["node_path"], "dependency"))),
+        ).alias("steps"),
+        F.flatten(F.transform("nodes", lambda n: _qual_records(n["_q"], n["node_path"]))).alias("quals"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratebook.operators import programs as G
 from ratebook.plans.common import inbox_members
+from ratebook.session import shared_dir
 
 DEFAULT_RUN_DATE = _dt.date(2026, 1, 1)
 
@@ -31,8 +32,16 @@ class Programs:
 
 
 def programs_of(members: DataFrame, max_depth: int = G.MAX_DEPTH) -> Programs:
+    """Parse each program once and derive its flat tables.
+
+    The flattened arrays are checkpointed to the shared folder: the walk over
+    ``max_depth`` levels of dependencies is a very large expression, and cutting
+    the lineage there keeps every downstream plan small to analyze and lets a
+    lost executor resume from the written arrays instead of re-parsing.
+    """
+    shared_dir(members.sparkSession)
     parsed = G.parse_programs(members, max_depth).persist(StorageLevel.MEMORY_AND_DISK)
-    flat = G.flat_program_arrays(parsed, max_depth).persist(StorageLevel.MEMORY_AND_DISK)
+    flat = G.flat_program_arrays(parsed, max_depth).checkpoint(eager=True)
     return Programs(
         parsed=parsed,
         flat=flat,
