@@ -83,13 +83,6 @@ def _s(col: Column, attr: str) -> Column:
     return col[f"_{attr}"]
 
 
-def _dep_record(d: Column, path: Column, parent: Column, depth: int, pos: Column) -> Column:
-    return F.struct(
-        path.alias("node_path"), parent.alias("parent_path"), F.lit(depth).alias("depth"), pos.alias("pos"),
-        *[_s(d, a).alias(n) for a, n in DEP_ATTRS],
-    )
-
-
 def _step_records(steps: Column, owner: Column, kind: str) -> Column:
     return F.transform(
         F.coalesce(steps, F.array().cast(f"array<{STEP_DDL}>")),
@@ -105,23 +98,22 @@ def _qual_records(quals: Column, owner: Column) -> Column:
     )
 
 
-def _walk(deps: Column, parent: Column, depth: int, levels: int) -> Column:
-    """Flatten a dependency array and all its descendants into one array, in pre-order.
+def _walk(deps: str, parent: str, depth: int, levels: int) -> str:
+    """SQL for flattening a dependency array and all its descendants into one array, in pre-order.
 
     Each record carries the dependency's raw steps (``_i``) and qualifiers
     (``_q``), so steps and qualifiers are read from this one walk without
-    walking the tree again.
+    walking the tree again. The walk is written as one SQL expression so the
+    whole nested expression is built in a single call, however deep.
     """
-
-    def per(d: Column, k: Column) -> Column:
-        path = F.concat(parent, F.lit("/"), k.cast("string"))
-        own = F.array(_dep_record(d, path, parent, depth, k).withField("_i", d["i"]).withField("_q", d["q"]))
-        if levels > 1:
-            return F.concat(own, _walk(d["d"], path, depth + 1, levels - 1))
-        return own
-
-    empty = F.array().cast(f"array<{_dep_ddl(levels)}>")
-    return F.flatten(F.transform(F.coalesce(deps, empty), per))
+    d, k = f"d{depth}", f"k{depth}"
+    path = f"concat({parent}, '/', cast({k} AS STRING))"
+    fields = [f"'node_path', {path}", f"'parent_path', {parent}", f"'depth', {depth}", f"'pos', {k}"]
+    fields += [f"'{name}', {d}.`_{attr}`" for attr, name in DEP_ATTRS]
+    fields += [f"'_i', {d}.i", f"'_q', {d}.q"]
+    own = f"array(named_struct({', '.join(fields)}))"
+    body = f"concat({own}, {_walk(f'{d}.d', path, depth + 1, levels - 1)})" if levels > 1 else own
+    return f"flatten(transform(coalesce({deps}, CAST(array() AS array<{_dep_ddl(levels)}>)), ({d}, {k}) -> {body}))"
 
 
 def parse_programs(members: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -157,9 +149,8 @@ def algorithm_items(parsed: DataFrame) -> DataFrame:
 def flat_program_arrays(parsed: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Per algorithm: arrays of all its dependencies, steps and qualifiers."""
     items = algorithm_items(parsed)
-    alg = F.col("node_path")
     nodes = items.select("package_id", F.col("node_path").alias("alg_path"), F.col("it.i").alias("alg_steps"),
-                         _walk(F.col("it.d"), alg, 1, max_depth).alias("nodes"))
+                         F.expr(_walk("it.d", "node_path", 1, max_depth)).alias("nodes"))
     return nodes.select(
         "package_id",
         "alg_path",
