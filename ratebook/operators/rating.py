@@ -38,8 +38,13 @@ def _with_parent(df: DataFrame, scope: str) -> DataFrame:
 # ---------------------------------------------------------------- lookups
 
 
+# Most bands one program version may hold for the array lookup in rate_lookup.
+BAND_ARRAY_LIMIT = 10_000
+
+
 def rate_lookup(policies: DataFrame, factors: DataFrame, territory_table: str = "territory_factor",
-                band_table: str = "roof_age_factor", band_value: Column | None = None) -> DataFrame:
+                band_table: str = "roof_age_factor", band_value: Column | None = None,
+                keep: list[str] | None = None) -> DataFrame:
     """Each policy's territory and roof factors; the first matching row wins.
 
     Territory matches on program, version and exact territory text (null
@@ -48,8 +53,12 @@ def rate_lookup(policies: DataFrame, factors: DataFrame, territory_table: str =
     the smallest ``row_pos`` wins; no match gives 1.000000 and matched false.
 
     Equality lookups are reduced to one row per key before the join, so the
-    join never multiplies policies; the band join carries equi keys
-    (program, version) plus the range condition.
+    join never multiplies policies. Bands are gathered per program version
+    into one array in row order when the largest group holds at most
+    ``BAND_ARRAY_LIMIT`` rows (measured first), so the book is never shuffled;
+    larger band tables use a range join and a per-policy minimum instead.
+    ``keep`` names policy columns to carry through, so callers that need them
+    do not join the book back to the factors.
     """
     value = band_value if band_value is not None else F.col("roof_age_text").try_cast(DEC)
     keys = ["program_id", "program_version"]
@@ -58,7 +67,8 @@ def rate_lookup(policies: DataFrame, factors: DataFrame, territory_table: str =
         .groupBy(*keys, "territory")
         .agg(F.min_by("factor", "row_pos").alias("territory_factor"))
     )
-    p = policies.select("policy_id", *keys, "territory", value.alias("_band_value"))
+    keep = [c for c in (keep or []) if c not in ("policy_id", *keys, "territory")]
+    p = policies.select("policy_id", *keys, "territory", *keep, value.alias("_band_value"))
     with_terr = p.join(terr, [*keys, "territory"], "left")
     bands = factors.filter(F.col("table_name") == band_table).select(
         F.col("program_id").alias("_bp"), F.col("program_version").alias("_bv"), "band_low", "band_high", "row_pos",
@@ -68,12 +78,25 @@ def rate_lookup(policies: DataFrame, factors: DataFrame, territory_table: str =
         (F.col("program_id") == F.col("_bp")) & (F.col("program_version") == F.col("_bv"))
         & (F.col("band_low") <= F.col("_band_value")) & (F.col("_band_value") < F.col("band_high"))
     )
-    hits = with_terr.select("policy_id", *keys, "_band_value").join(bands, cond).groupBy("policy_id").agg(
-        F.min_by("_bf", "row_pos").alias("roof_factor")
-    )
-    out = with_terr.join(hits, "policy_id", "left")
+    largest = bands.groupBy("_bp", "_bv").count().agg(F.max("count")).first()[0] or 0
+    if largest <= BAND_ARRAY_LIMIT:
+        # Each program version's bands as one array in row order: the policies
+        # join it on equality keys (at most one row each, no shuffle of the
+        # book) and take the first band holding their value.
+        per_key = bands.groupBy("_bp", "_bv").agg(
+            F.array_sort(F.collect_list(F.struct("row_pos", "band_low", "band_high", "_bf"))).alias("_bands"))
+        joined = with_terr.join(per_key, (F.col("program_id") == F.col("_bp")) & (F.col("program_version") == F.col("_bv")),
+                                "left")
+        holding = F.filter("_bands", lambda b: (b["band_low"] <= F.col("_band_value")) & (F.col("_band_value") < b["band_high"]))
+        out = joined.withColumn("roof_factor", F.try_element_at(holding, F.lit(1))["_bf"])
+    else:
+        hits = with_terr.select("policy_id", *keys, "_band_value").join(bands, cond).groupBy("policy_id").agg(
+            F.min_by("_bf", "row_pos").alias("roof_factor")
+        )
+        out = with_terr.join(hits, "policy_id", "left")
     return out.select(
         "policy_id",
+        *keep,
         F.coalesce(F.col("territory_factor"), F.lit(DEFAULT_FACTOR).cast(DEC)).cast(DEC).alias("territory_factor"),
         F.col("territory_factor").isNotNull().alias("territory_matched"),
         F.coalesce(F.col("roof_factor"), F.lit(DEFAULT_FACTOR).cast(DEC)).cast(DEC).alias("roof_factor"),
@@ -427,10 +450,9 @@ def price_policies(policies: DataFrame, items: DataFrame, factors: DataFrame, ve
     failed when the roof band matched nothing or the term ends before it
     starts.
     """
-    f = rate_lookup(policies, factors)
+    f = rate_lookup(policies, factors, keep=["coverage_amount", "effective_date", "expiry_date"])
     veh = category_totals(items, "vehicle", "all").select("policy_id", F.col("total").alias("_veh"))
-    p = policies.select("policy_id", "coverage_amount", "effective_date", "expiry_date")
-    j = p.join(f, "policy_id", "left").join(veh, "policy_id", "left")
+    j = f.join(veh, "policy_id", "left")
     base = F.col("coverage_amount").cast("decimal(20,2)") / F.lit(1000) * F.col("territory_factor") * F.col("roof_factor")
     extra = F.lit(vehicle_rate).cast("decimal(4,2)") * F.coalesce(F.col("_veh"), F.lit(0).cast("decimal(38,2)"))
     premium = F.round(base + extra, 2).try_cast("decimal(18,2)")

@@ -49,8 +49,7 @@ def rate_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_factors(spark: SparkSession, root: str) -> DataFrame:
     """Premium = coverage * territory factor / 1000, rounded to cents."""
-    f = rate_lookup(spark, root)
-    p = policies(spark, root).select("policy_id", "coverage_amount").join(f, "policy_id", "left")
+    p = V.rate_lookup(policies(spark, root), rate_factors(spark, root), keep=["coverage_amount"])
     return V.apply_factors(p, PREMIUM_TERMS, PREMIUM_ROUNDING).select("policy_id", "premium")
 
 

@@ -72,3 +72,14 @@ def test_month_difference_rule(spark):
                                "policy_id bigint, effective_date date, expiry_date date, insured_birth_date date")
     r = V.derive_dates(df).collect()[0]
     assert r.term_months == 0 and r.term_days == 29 and r.insured_age_years is None
+
+
+def test_band_lookup_paths_agree(spark, sf001, monkeypatch):
+    from ratebook.operators import rating as V
+    from ratebook.plans import rating as P
+
+    by_array = P.rate_lookup(spark, sf001)
+    monkeypatch.setattr(V, "BAND_ARRAY_LIMIT", 0)
+    by_join = P.rate_lookup(spark, sf001)
+    assert by_array.count() == by_join.count()
+    assert by_array.exceptAll(by_join).count() == 0
