@@ -69,7 +69,8 @@ def archive_plan(packages: DataFrame, password: str | None = None) -> ArchivePla
     parsed = H.parse_headers(members)
     bucket = H.header_bucket_date(headers)
     member_lists = members.groupBy("package_id").agg(F.array_sort(F.collect_list("member_path")).alias("members"))
-    info = packages.select("package_id", "file_name")
+    # Small (id, name) list reused by every write; persisted so releases are not unpacked again per write.
+    info = packages.select("package_id", "file_name").persist(StorageLevel.MEMORY_AND_DISK)
     archived = (
         headers.select("package_id", "program_id", "program_version")
         .join(bucket.filter(F.col("bucket_date").isNotNull()), "package_id")
