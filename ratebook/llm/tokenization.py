@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from ratebook.llm.words import blocks, split_words
 
 LEAF = 512
-MOST_KEPT = 300_000
+MOST_KEPT = 100_000
 PUNCTUATION = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"  # not those of contractions and special tokens
 
 
