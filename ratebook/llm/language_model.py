@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from ratebook.llm.storage import stored
 from ratebook.llm.words import blocks, mix, split_words
 
-PARTS, PART_BITS, PROBES, BITS_PER_ITEM = 512, 1 << 19, 5, 8
+PARTS, PART_BITS, PROBES, BITS_PER_ITEM = 512, 1 << 18, 5, 8
 SCALE = 1.5
 PAIR_SHARE = 0.1
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 18
 END = 0x51ED270B0A1FC3D5
 LEVEL_SALT, PAIR_SALT = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
 MERGED_ITEMS = 2_000_000

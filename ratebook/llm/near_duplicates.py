@@ -12,16 +12,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ratebook.llm.components import components
 from ratebook.llm.storage import stored
 from ratebook.llm.words import blocks, mix, shingles, split_words
 
 BANDS, ROWS = 22, 6
+BLOCK_WORDS = 400_000
+SIEVE_SLOTS = 1 << 24
 STEP_BITS = np.uint64(56)
 
 
@@ -95,29 +97,81 @@ def _alike(length: int, percent: int):
     return run
 
 
-def _confirmed(documents: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row_key")).distinct()
-    texts = stored(documents.select("row_key", "text").join(wanted, "row_key", "left_semi").dropDuplicates(["row_key"]), "compared")
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.mapInArrow(_alike(length, percent), "a long, b long")
+def _linked(length: int, percent: int):
+    """Link the texts of one block, or of two, that are alike and not yet connected."""
+
+    def run(table: pd.DataFrame) -> pd.DataFrame:
+        sets = shingles(split_words(pa.array(table["text"], pa.large_string())), length)
+        sizes = np.array([len(s) for s in sets])
+        first = np.cumsum(sizes) - sizes
+        places = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        nodes, roots, own = (table[c].to_numpy() for c in ("node", "root", "block"))
+        roots, links = roots.copy(), []
+        two = table["low_block"].iloc[0] != table["high_block"].iloc[0]
+        for n in np.flatnonzero(own == table["low_block"].iloc[0]).tolist():
+            if (roots == roots[0]).all():
+                break
+            marked = np.zeros(places.max() + 1, dtype=np.int32)
+            marked[places[first[n] : first[n] + sizes[n]]] = 1
+            common = np.add.reduceat(marked[places], first)
+            alike = (100 * common >= percent * (sizes + sizes[n] - common)) & (roots != roots[n])
+            for m in np.flatnonzero(alike & (own != own[n]) if two else alike).tolist():
+                if roots[m] != roots[n]:
+                    links.append((nodes[n], nodes[m]))
+                    roots[roots == roots[m]] = roots[n]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return run
+
+
+def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the wanted row_keys, one row for each.
+
+    A bitmap of 2 MB, which every worker gets, keeps most other texts out of the shuffle.
+    """
+    places = F.shiftright(F.col("row_key").bitwiseAND(SIEVE_SLOTS - 1), 6).alias("slots")
+    sieve = wanted.select(places, F.expr("shiftleft(1L, cast(row_key & 63 as int))").alias("bits")).groupBy("slots").agg(F.bit_or("bits").alias("bits"))
+    near = documents.select("row_key", "text", places).join(F.broadcast(sieve), "slots").where(F.expr("getbit(bits, cast(row_key & 63 as int)) = 1"))
+    return stored(near.select("row_key", "text").join(wanted, "row_key", "left_semi").dropDuplicates(["row_key"]), "compared")
 
 
-def _candidates(members: DataFrame, hubs: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of the ``hubs`` first members of each band key with its other members, and those first members.
+def _star_links(documents: DataFrame, members: DataFrame, length: int, percent: int) -> DataFrame:
+    """Compare the members of each band key with the one that shares most keys with others.
 
-    Band keys whose members already belong to one group need no pairs.
+    In a group of near copies that is the text which the others were made from, or close to it.
     """
-    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    live = members.join(mixed, "band", "left_semi")
-    heads = live.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("node"))).where(F.col("rank") <= hubs)
-    heads = heads.select("band", F.col("node").alias("hub"), F.col("root").alias("hub_root"), F.col("size").alias("hub_size"))
+    keys = members.groupBy("band").agg(F.count("*").alias("shared"))
+    central = members.join(keys, "band").groupBy("node").agg(F.sum("shared").alias("shared"))
+    hubs = members.join(central, "node").groupBy("band").agg(F.max(F.struct("shared", "node", "size")).alias("hub"))
     pairs = (
-        live.join(heads, "band")
-        .where((F.col("root") != F.col("hub_root")) & (100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")))
-        .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-        .distinct()
+        members.join(hubs, "band").where(F.col("node") != F.col("hub.node"))
+        .where(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
+        .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
     )
-    return pairs, heads.select("band", F.col("hub").alias("node"))
+    pairs = stored(pairs, "pairs")
+    texts = _texts(documents, pairs.select(F.explode(F.array("a", "b")).alias("row_key")).distinct())
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return stored(both.mapInArrow(_alike(length, percent), "a long, b long"), "links")
+
+
+def _block_links(documents: DataFrame, members: DataFrame, groups: DataFrame, length: int, percent: int) -> DataFrame:
+    """Compare all members of a band key that aren't known to be connected, without a row for each pair.
+
+    The members of a key are dealt into blocks of limited text; each two blocks are compared in one task.
+    """
+    rooted = members.join(groups, "node", "left").select("band", "node", "size", F.coalesce("root", "node").alias("root"))
+    keys = rooted.groupBy("band").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.sum("size").alias("words"), F.count("*").alias("members"),
+        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same"),
+    ).where("low < high and members > 1")
+    keys = keys.groupBy("same", "members").agg(F.min("band").alias("band"), F.first("words").alias("words"))  # many keys have the same members
+    blocks_of = F.ceil(F.col("words") / BLOCK_WORDS).cast("int")
+    dealt = stored(rooted.join(keys.select("band", blocks_of.alias("blocks")), "band").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")), "blocks")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    texts = _texts(documents, dealt.select(F.col("node").alias("row_key")).distinct())
+    dealt = dealt.join(texts.withColumnRenamed("row_key", "node"), "node").select("band", "node", "root", "block", "text", other)
+    dealt = dealt.select("band", F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block"), "node", "root", "block", "text")
+    return stored(dealt.groupBy("band", "low_block", "high_block").applyInPandas(_linked(length, percent), "a long, b long"), "links")
 
 
 def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -128,9 +182,8 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, ba
     (doc_id = component_id), one row for each row of ``documents``.
 
     Equal shingle sets form one item first, so copies cost nothing later. Within a band
-    key, members are compared with its first member, then with its next 2, 4, 8, … until
-    all members not yet known to be connected have been compared: large groups of near
-    copies take a number of comparisons in proportion to their size, and no link is lost.
+    key, members are compared with the most central one; then those that are still apart
+    are compared with all others in blocks. So no link between candidates is lost.
     Two texts at 85 % overlap share none of the default bands once in 20,000 pairs.
 
     A document without words is empty (0 shingles) and linked with nothing. One with fewer
@@ -148,26 +201,13 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, ba
         .agg(F.min("row_key").alias("node"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")),
         "items",
     )
-    members = items.select("node", F.col("node").alias("root"), "size", F.explode("bands").alias("band"))
+    members = items.select("node", "size", F.explode("bands").alias("band"))
     shared = members.groupBy("band").count().where("count > 1").select("band")
     members = stored(members.join(shared, "band", "left_semi"), "members")
-    links, groups, hubs = None, None, 1
-    while True:
-        pairs, heads = _candidates(members, hubs, percent)
-        pairs, heads = stored(pairs, "pairs"), stored(heads, "heads")
-        if heads.isEmpty():
-            break
-        found = stored(_confirmed(documents, pairs, length, percent), "links")
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        members = stored(
-            members.join(heads, ["band", "node"], "left_anti").join(groups.withColumnRenamed("root", "new_root"), "node", "left")
-            .select("node", F.coalesce("new_root", "node").alias("root"), "size", "band"),
-            "members",
-        )
-        hubs *= 2
-    rooted = items.select("set_key", "node", "first_id")
-    rooted = rooted.withColumn("root", F.col("node")) if groups is None else rooted.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    stars = _star_links(documents, members, length, percent)
+    links = _block_links(documents, members, components(stars), length, percent)
+    groups = components(stars.union(links))
+    rooted = items.select("set_key", "node", "first_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("group_id"), F.count("*").alias("sets"))
     keys = rooted.join(named, "root").select(F.col("set_key").alias("key"), "group_id")
     return signed.join(keys, F.col("set_key") == F.col("key"), "left").select(
