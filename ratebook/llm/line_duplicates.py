@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from ratebook.llm.storage import stored
 from ratebook.llm.words import blocks, mix, split_words
 
-SLOT_BITS = 16
+SLOT_BITS = 18
 
 
 def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -150,7 +150,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     counts = documents.select("text").mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    rarity = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+    rarity = np.zeros(1 << SLOT_BITS, dtype=np.float32)
     rarity[counts["slot"]] = counts["n"]
     signed = documents.mapInArrow(_signed(rarity, percent), "doc_id long, row_key long, line int, words int, set_key long, prefix array<long>")
     at = F.struct("doc_id", "row_key", "line")
