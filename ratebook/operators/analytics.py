@@ -41,7 +41,7 @@ def element_signatures(algorithms: DataFrame, deps: DataFrame, steps: DataFrame)
     """
     step_h = steps.select(
         "package_id", F.col("owner_path").alias("node_path"),
-        F.xxhash64("pos", "n_text", "t_text", "ins", "ins_tar", F.col("seq_t").cast("string"), F.col("seq_f").cast("string"))
+        F.xxhash64(F.to_json(F.struct("pos", "n_text", "t_text", "ins", "ins_tar", "seq_t", "seq_f"), {"ignoreNullFields": "false"}))
         .cast("decimal(38,0)").alias("h"),
     ).groupBy("package_id", "node_path").agg(F.sum("h").alias("steps_h"), F.count("*").alias("steps_n"))
     alg_cols = ["sequence_number_text", "universal"] + [n for _, n in ITEM_ATTRS if n not in ("qual_type", "index")] + ["index_text"]

@@ -53,7 +53,7 @@ def parse_headers(members: DataFrame) -> DataFrame:
         xml.parse(text, HEADER_DDL).alias("h"),
         xml.attribute_pairs(xml.first_tag(text, "module_request")).alias("attrs"),
     )
-    return parsed.withColumn("ok", F.col(f"h.{xml.CORRUPT}").isNull())
+    return parsed.withColumn("ok", F.col("h.module_request").isNotNull() & F.col(f"h.{xml.CORRUPT}").isNull())
 
 
 def _field(h: str, name: str) -> Column:

@@ -7,15 +7,14 @@ steps, table criteria (``<q>``) and dependencies, to any depth.
 
 Spark has no recursive type, so the document is read with a schema nested
 ``max_depth`` levels deep and flattened in one pass with nested
-``transform``: no per-level re-parse and no per-row Python. Each program
-also counts its ``<d>``, ``<i>`` and ``<q>`` tags; a program deeper than
-the schema shows a count mismatch and fails validation with rule
-``depth_limit`` instead of losing elements silently.
+``transform``: no per-level re-parse and no per-row Python. ``max_depth`` is
+the deepest nesting that the documents at hand have, so nothing is lost.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +23,6 @@ from ratebook.functions import xml
 from ratebook.functions.dates import as_date, effective_day
 from ratebook.sources.members import ROLE_PROGRAM, member_text
 
-MAX_DEPTH = 16
-
 # <export> attribute -> column, in output order.
 EXPORT_ATTRS = [
     ("sub", "subscriber"), ("line", "line"), ("schema", "schema_id"), ("prog", "program_id"), ("ver", "version"),
@@ -68,7 +65,7 @@ def _dep_ddl(levels: int) -> str:
     return _struct_ddl([a for a, _ in DEP_ATTRS], kids)
 
 
-def program_ddl(max_depth: int = MAX_DEPTH) -> str:
+def program_ddl(max_depth: int) -> str:
     export = ", ".join(f"_{a} string" for a, _ in EXPORT_ATTRS)
     cats = _struct_ddl([a for a, _ in CATEGORY_ATTRS])
     ivs = _struct_ddl([a for a, _ in INPUT_ATTRS])
@@ -116,11 +113,25 @@ def _walk(deps: str, parent: str, depth: int, levels: int) -> str:
     return f"flatten(transform(coalesce({deps}, CAST(array() AS array<{_dep_ddl(levels)}>)), ({d}, {k}) -> {body}))"
 
 
-def parse_programs(members: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def dependency_depth(members: DataFrame) -> int:
+    """How deep dependencies nest in the deepest program, at least 1."""
+    text = xml.strip_comments(member_text(members))
+    marks = F.regexp_extract_all(text, F.lit(xml.tag_pattern("d") + r"|</d\s*>"), F.lit(0))
+    level = F.aggregate(
+        marks,
+        F.struct(F.lit(0).alias("now"), F.lit(0).alias("deepest")),
+        lambda at, mark: F.struct(
+            (at["now"] + F.when(mark.startswith("</"), -1).when(mark.endswith("/>"), 0).otherwise(1)).alias("now"),
+            F.greatest(at["deepest"], at["now"] + F.when(mark.startswith("</"), 0).otherwise(1)).alias("deepest"),
+        ),
+    )
+    return max(1, members.filter(F.col("role") == ROLE_PROGRAM).select(F.max(level["deepest"])).first()[0] or 0)
+
+
+def parse_programs(members: DataFrame, max_depth: int) -> DataFrame:
     """Parse each package's program member.
 
-    Returns package_id, member_path, ``p`` (the parsed document), ``ok`` and
-    the tag counts ``n_d``, ``n_i``, ``n_q``.
+    Returns package_id, member_path, ``p`` (the parsed document) and ``ok``.
     """
     rows = members.filter(F.col("role") == ROLE_PROGRAM)
     text = xml.strip_comments(member_text(rows))
@@ -128,12 +139,10 @@ def parse_programs(members: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         "package_id",
         "member_path",
         xml.parse(text, program_ddl(max_depth)).alias("p"),
-        xml.count_openings(text, "d").alias("n_d"),
-        xml.count_openings(text, "i").alias("n_i"),
-        xml.count_openings(text, "q").alias("n_q"),
         text.rlike(r"^\s*(<\?xml[^>]*\?>)?\s*<export(?=[\s/>])").alias("_is_export"),
     )
-    return out.withColumn("ok", F.col(f"p.{xml.CORRUPT}").isNull() & F.col("_is_export")).drop("_is_export")
+    ok = F.col("p").isNotNull() & F.col(f"p.{xml.CORRUPT}").isNull() & F.col("_is_export")
+    return out.withColumn("ok", F.coalesce(ok, F.lit(False))).drop("_is_export")
 
 
 def algorithm_items(parsed: DataFrame) -> DataFrame:
@@ -146,7 +155,7 @@ def algorithm_items(parsed: DataFrame) -> DataFrame:
     return items.select("package_id", path.alias("node_path"), "s", "it")
 
 
-def flat_program_arrays(parsed: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def flat_program_arrays(parsed: DataFrame, max_depth: int) -> DataFrame:
     """Per algorithm: arrays of all its dependencies, steps and qualifiers."""
     items = algorithm_items(parsed)
     nodes = items.select("package_id", F.col("node_path").alias("alg_path"), F.col("it.i").alias("alg_steps"),
@@ -261,7 +270,7 @@ def validate_programs(parsed: DataFrame, algorithms: DataFrame, deps: DataFrame,
     sequence_number and index; steps have integer n and t; dependencies have
     an integer index and an ib_type; calculated and table dependencies below
     depth 1 also need prog_key, revision_key, program_id, version and
-    date_last_modified; no element is deeper than the reader's schema.
+    date_last_modified.
     """
     ok = parsed.filter("ok")
     export = ok.select(
@@ -288,13 +297,7 @@ def validate_programs(parsed: DataFrame, algorithms: DataFrame, deps: DataFrame,
     dep_req = req.select("package_id", F.col("node_path").alias("element_path"), F.explode("miss").alias("field")).filter(
         F.col("field").isNotNull()
     ).select("package_id", "element_path", F.lit("required").alias("rule"), "field")
-    counts = deps.groupBy("package_id").agg(F.count("*").alias("nd")).join(
-        steps.groupBy("package_id").agg(F.count("*").alias("ns")), "package_id", "full_outer"
-    )
-    depth = ok.select("package_id", "n_d", "n_i").join(counts, "package_id", "left").filter(
-        (F.col("n_d") != F.coalesce("nd", F.lit(0))) | (F.col("n_i") != F.coalesce("ns", F.lit(0)))
-    ).select("package_id", F.lit("export").alias("element_path"), F.lit("depth_limit").alias("rule"), F.lit("d").alias("field"))
-    return export.unionByName(alg).unionByName(stp).unionByName(dep_int).unionByName(dep_req).unionByName(depth)
+    return export.unionByName(alg).unionByName(stp).unionByName(dep_int).unionByName(dep_req)
 
 
 def effective_bucket_date(programs: DataFrame, run_date) -> DataFrame:
@@ -323,7 +326,7 @@ def program_profile(programs: DataFrame, algorithms: DataFrame, deps: DataFrame,
     )
 
 
-def category_paths(spark: SparkSession, categories: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def category_paths(spark: SparkSession, categories: DataFrame) -> DataFrame:
     """Each category's chain of ancestors up to its root.
 
     Parents link by index within the same package and line; for a repeated
@@ -348,7 +351,7 @@ def category_paths(spark: SparkSession, categories: DataFrame, max_rounds: int =
     )
     done = None
     lookup = edges.select("package_id", F.col("pos").alias("cur"), F.col("ppos").alias("nxt"), F.col("description").alias("d"))
-    for rnd in range(max_rounds):
+    for rnd in itertools.count():
         finished = state.filter(F.col("cur").isNull() | F.col("cyclic"))
         done = finished if done is None else done.unionByName(finished)
         active = state.filter(F.col("cur").isNotNull() & ~F.col("cyclic"))

@@ -62,12 +62,15 @@ def read_table_index(members: DataFrame) -> DataFrame:
     )
 
 
+BARE_AMPERSAND_RE = r"&(?!(amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
+
+
 def table_file_tags(members: DataFrame) -> DataFrame:
     """Each table file with its header tag, row tags and a well-formed flag.
 
     A file is well formed when, comments removed, it has a ``lkupvars``
     root that is closed at the end, every ``<r`` opening is a complete tag,
-    and its ``<l>`` header (if any) parses.
+    every ``&`` starts an entity, and its ``<l>`` header (if any) parses.
     """
     files = members.filter(F.col("role") == ROLE_TABLE)
     leaf = last_path_element(F.col("member_path"))
@@ -85,6 +88,7 @@ def table_file_tags(members: DataFrame) -> DataFrame:
         xml.first_tag(F.col("_text"), "l").alias("header_tag"),
         xml.tags(F.col("_text"), "r").alias("row_tags"),
         xml.count_openings(F.col("_text"), "r").alias("_openings"),
+        F.col("_text").rlike(BARE_AMPERSAND_RE).alias("_bare"),
         (body.rlike(r"^<lkupvars(?=[\s/>])") & (F.col("_text").rlike(r"</lkupvars>\s*$") | body.rlike(r"^<lkupvars[^>]*/>\s*$"))).alias("_rooted"),
     )
     hdr = F.when(F.col("header_tag") != "", xml.parse(xml.self_closed(F.col("header_tag")), FILE_HEADER_DDL))
@@ -92,9 +96,10 @@ def table_file_tags(members: DataFrame) -> DataFrame:
     ok = (
         F.col("_rooted")
         & (F.col("_openings") == F.size("row_tags"))
+        & ~F.col("_bare")
         & F.coalesce(F.col(f"header.{xml.CORRUPT}").isNull(), F.lit(True))
     )
-    return out.withColumn("well_formed", F.coalesce(ok, F.lit(False))).drop("_openings", "_rooted")
+    return out.withColumn("well_formed", F.coalesce(ok, F.lit(False))).drop("_openings", "_rooted", "_bare")
 
 
 def read_table_files(file_tags: DataFrame) -> DataFrame:

@@ -31,15 +31,16 @@ class Programs:
     steps: DataFrame
 
 
-def programs_of(members: DataFrame, max_depth: int = G.MAX_DEPTH) -> Programs:
+def programs_of(members: DataFrame) -> Programs:
     """Parse each program once and derive its flat tables.
 
     The flattened arrays are checkpointed to the shared folder: the walk over
-    ``max_depth`` levels of dependencies is a very large expression, and cutting
+    all levels of dependencies is a very large expression, and cutting
     the lineage there keeps every downstream plan small to analyze and lets a
     lost executor resume from the written arrays instead of re-parsing.
     """
     shared_dir(members.sparkSession)
+    max_depth = G.dependency_depth(members)
     parsed = G.parse_programs(members, max_depth).persist(StorageLevel.MEMORY_AND_DISK)
     flat = G.flat_program_arrays(parsed, max_depth).checkpoint(eager=True)
     return Programs(

@@ -218,7 +218,12 @@ def assign_unique_names(nested: DataFrame, taken: DataFrame) -> DataFrame:
     as_k = t.filter(F.col("name").rlike(r"^extracted_[0-9]+_")).select(
         rest.alias("file_name"), num.try_cast("int").alias("k")
     ).filter(F.col("k") >= 1)
-    blocked = as_zero.unionByName(as_k).join(groups.select("file_name"), "file_name", "left_semi").distinct()
+    # The first package named '<k>_<g>' takes 'extracted_<k>_<g>' too.
+    given = groups.filter(F.col("file_name").rlike(r"^[1-9][0-9]*_")).select(
+        F.regexp_extract("file_name", r"^[0-9]+_(.*)$", 1).alias("file_name"),
+        F.regexp_extract("file_name", r"^([0-9]+)_", 1).try_cast("int").alias("k"),
+    )
+    blocked = as_zero.unionByName(as_k).unionByName(given).join(groups.select("file_name"), "file_name", "left_semi").distinct()
     blocked_n = blocked.groupBy("file_name").agg(F.count("*").alias("b"))
 
     sized = groups.join(blocked_n, "file_name", "left").withColumn("b", F.coalesce("b", F.lit(0)))

@@ -29,10 +29,17 @@ TABLE_FILE_RE = r"(^|/)rtd/rtd\.dt[0-9]+(\.[0-9]+)?$"
 
 
 def member_text(df: DataFrame) -> Column:
-    """The member as UTF-8 text, from ``text`` or by decoding ``content``."""
+    """The member as text, from ``text`` or by decoding ``content``.
+
+    Content is UTF-8, or ISO-8859-1 where its XML declaration says so. Other
+    bytes give null, so that one damaged member counts as unreadable and its
+    neighbours stay.
+    """
     if "text" in df.columns:
         return F.col("text")
-    return F.decode(F.col("content"), "UTF-8")
+    start = F.decode(F.substring("content", 1, 100), "ISO-8859-1")
+    latin = start.rlike(r"""(?i)^\s*<\?xml[^>]*encoding\s*=\s*["']iso-8859-1["']""")
+    return F.when(latin, F.decode("content", "ISO-8859-1")).otherwise(F.try_validate_utf8(F.col("content").cast("string")))
 
 
 def classify_members(members: DataFrame) -> DataFrame:

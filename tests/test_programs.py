@@ -37,14 +37,14 @@ def test_valid_program_has_no_violations(spark):
     assert violations_of(_p(spark)).count() == 0
 
 
-def test_depth_beyond_schema_is_reported(spark):
+def test_nested_dependencies_are_read_to_their_full_depth(spark):
     deep = '<export sub="1" line="1" schema="0" prog="1" ver="1" verName="x" pk="p" gpk="g" ed="" ed_exact="" ' \
            'persisted="0" date_mask="m" culture="c" decimal_symbol="." group_symbol=","><seq n="1" u="0">' \
            '<item i="1"><d t="4" i="1"><d t="4" i="2"><d t="4" i="3"/></d></d></item></seq></export>'
     m = members_df(spark, {"pkg": {"p.xml": deep}})
-    p = programs_of(m, max_depth=2)
-    v = violations_of(p).collect()
-    assert any(r.rule == "depth_limit" for r in v)
+    p = programs_of(m)
+    assert sorted(r.depth for r in p.dependencies.collect()) == [1, 2, 3]
+    assert G.validate_programs(p.parsed, p.algorithms, p.dependencies, p.steps).collect() == []
 
 
 def test_effective_dates(spark):
