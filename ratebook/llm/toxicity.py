@@ -68,11 +68,16 @@ def train(texts: pa.Array, labels: np.ndarray, factors: int = 4, rounds: int = 8
     It knows the terms of many texts, which may matter in pairs, and rarer ones that are
     clearly more or less frequent in toxic texts than chance explains.
     """
+    # A first pass finds the terms of a single text or two, most of all, so that none is held.
+    seen = np.zeros(1 << 24, dtype=np.uint32)
+    for at in range(0, len(texts), 200):
+        np.add.at(seen, hashed_terms(texts.slice(at, 200))[1] >> np.uint64(40), np.uint32(1))
     owners, terms = [], []
-    for at in range(0, len(texts), 500):
-        o, t = hashed_terms(texts.slice(at, 500))
-        owners.append(o + at)
-        terms.append(t)
+    for at in range(0, len(texts), 200):
+        o, t = hashed_terms(texts.slice(at, 200))
+        several = seen[t >> np.uint64(40)] >= 3
+        owners.append(o[several] + at)
+        terms.append(t[several])
     owners, hashes = np.concatenate([*owners, np.zeros(0, int)]), np.concatenate([*terms, np.zeros(0, np.uint64)])
     kept, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
