@@ -68,21 +68,29 @@ def train(texts: pa.Array, labels: np.ndarray, factors: int = 4, rounds: int = 8
     It knows the terms of many texts, which may matter in pairs, and rarer ones that are
     clearly more or less frequent in toxic texts than chance explains.
     """
-    # A first pass finds the terms of a single text or two, most of all, so that none is held.
-    seen = np.zeros(1 << 24, dtype=np.uint32)
+    share = (labels.sum() + 0.5) / (len(labels) + 1)
+
+    def telling(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        surprise = np.abs(toxic - np.float32(share) * counts) / np.sqrt(np.float32(share * (1 - share)) * np.maximum(counts, 1))
+        return (counts >= 3) & ((surprise >= LEAST_SURPRISE) | (counts >= COMMON_SHARE * len(labels)))
+
+    # A first pass counts terms by a part of their hash, so that only those worth knowing are held.
+    counts, toxic = (np.zeros(1 << 24, dtype=np.float32) for _ in range(2))
     for at in range(0, len(texts), 200):
-        np.add.at(seen, hashed_terms(texts.slice(at, 200))[1] >> np.uint64(40), np.uint32(1))
+        o, t = hashed_terms(texts.slice(at, 200))
+        np.add.at(counts, t >> np.uint64(40), np.float32(1))
+        np.add.at(toxic, t[labels[o + at] > 0] >> np.uint64(40), np.float32(1))
+    wanted = np.concatenate([telling(c, t) for c, t in zip(np.split(counts, 16), np.split(toxic, 16))])
+    del counts, toxic
     owners, terms = [], []
     for at in range(0, len(texts), 200):
         o, t = hashed_terms(texts.slice(at, 200))
-        several = seen[t >> np.uint64(40)] >= 3
-        owners.append(o[several] + at)
-        terms.append(t[several])
+        known = wanted[t >> np.uint64(40)]
+        owners.append(o[known] + at)
+        terms.append(t[known])
     owners, hashes = np.concatenate([*owners, np.zeros(0, int)]), np.concatenate([*terms, np.zeros(0, np.uint64)])
     kept, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
-    surprise = np.abs(np.bincount(places, labels[owners], len(kept)) - share * counts) / np.sqrt(share * (1 - share) * counts)
-    often = (counts >= 3) & ((surprise >= LEAST_SURPRISE) | (counts >= COMMON_SHARE * len(labels)))
+    often = telling(counts, np.bincount(places, labels[owners], len(kept)))
     owners, places = owners[often[places]], (np.cumsum(often) - 1)[places[often[places]]]
     rng = np.random.default_rng(seed)
     size = int(often.sum())
