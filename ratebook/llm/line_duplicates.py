@@ -3,6 +3,10 @@
 A line is the set of its words. Sets are ordered by rarity, so two sets that overlap enough
 share a word among the first few of each: only lines that share such a word, have fitting
 lengths and fitting places of that word are compared, and then on all their words.
+
+Where the first shared word is a common one, so are all others. Two such lines also have two
+shared words that are neighbours in both, as fewer words differ than there are gaps between
+shared ones; that pair of words is their key instead, so no key gathers a large part of the lines.
 """
 
 from __future__ import annotations
@@ -12,14 +16,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from ratebook.llm.sieve import matching
 from ratebook.llm.storage import stored
 from ratebook.llm.words import blocks, mix, split_words
 
-SLOT_BITS = 18
+SLOT_BITS = 21
+
+#: A word that stands more often than this in the corpus is common.
+COMMON = 256
 
 
 def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -58,7 +65,11 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _signed(rarity: np.ndarray, percent: int):
-    """Each line with a key of its word set and the first words of the set, enough to meet every similar set."""
+    """Each line with a key of its word set, a sketch of it, and the join keys of its first words.
+
+    The place of a join key is the place of its word. A word that stands once in the corpus
+    has key 0, which joins nothing. Bit b of the sketch is the parity of the words with hash b.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,15 +81,22 @@ def _signed(rarity: np.ndarray, percent: int):
                 full = np.flatnonzero(sizes)
                 if not len(full):
                     continue
-                keys = mix(np.add.reduceat(mix(hashes), first[full]) + sizes[full].astype(np.uint64))
-                place = np.arange(len(hashes)) - first[of]
-                needed = -(-percent * sizes // 100)
-                early = place < (sizes - needed + 1)[of]
+                set_keys = mix(np.add.reduceat(mix(hashes), first[full]) + sizes[full].astype(np.uint64))
+                sketches = np.bitwise_xor.reduceat(np.uint64(1) << (mix(hashes) >> np.uint64(58)), first[full])
+                counts = rarity[_slots(hashes)]
+                common = counts > COMMON
+                prefix = sizes - -(-percent * sizes // 100) + 1
+                rare = sizes - np.bincount(of[common], minlength=len(lines))
+                reach = np.where(rare >= prefix, prefix, np.minimum(prefix + (100 - percent) * sizes // percent, sizes - 1))
+                joined = np.where(counts > 1, hashes, np.uint64(0))
+                joined[:-1] = np.where(common[:-1], mix(hashes[:-1] * np.uint64(3) + hashes[1:]), joined[:-1])
+                early = np.arange(len(hashes)) - first[of] < reach[of]
                 ends = np.concatenate(([0], np.cumsum(early)))[np.append(first[full], len(hashes))].astype(np.int32)
+                at = pa.array(owner[full])
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("doc_id").take(pa.array(owner[full])), block.column("row_key").take(pa.array(owner[full])), pa.array(number[full].astype(np.int32)),
-                     pa.array(sizes[full].astype(np.int32)), pa.array(keys.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[early].view(np.int64)))],
-                    ["doc_id", "row_key", "line", "words", "set_key", "prefix"],
+                    [block.column("doc_id").take(at), block.column("row_key").take(at), pa.array(number[full].astype(np.int32)), pa.array(sizes[full].astype(np.int32)),
+                     pa.array(set_keys.view(np.int64)), pa.array(sketches.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(joined[early].view(np.int64)))],
+                    ["doc_id", "row_key", "line", "words", "set_key", "sketch", "keys"],
                 )
 
     return run
@@ -100,44 +118,49 @@ def _alike(percent: int):
     return run
 
 
-def _late_sets(documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Keys of the word sets that resemble a set which first stood earlier."""
-    members = sets.select("set_key", "first", "words", F.posexplode("prefix").alias("place", "word"))
-    shared = members.groupBy("word").count().where("count > 1").select("word")
-    members = stored(members.join(shared, "word", "left_semi").withColumn("late", F.lit(False)), "postings")
-    late, hubs = None, 1
-    while True:
-        # Compare with the first lines that have a word; a line that resembles one needs no more comparisons.
-        live = members.groupBy("word").agg(F.min("first").alias("low"), F.max(F.when(~F.col("late"), F.col("first"))).alias("high")).where("low < high").select("word")
-        live = members.join(live, "word", "left_semi")
-        heads = live.withColumn("rank", F.row_number().over(Window.partitionBy("word").orderBy("first", "set_key"))).where(F.col("rank") <= hubs)
-        heads = stored(heads.select("word", *(F.col(c).alias(f"head_{c}") for c in ("set_key", "first", "words", "place"))), "heads")
-        if heads.isEmpty():
-            return late
-        overlap = F.least("place", "head_place") + F.least(F.col("words") - F.col("place"), F.col("head_words") - F.col("head_place"))
-        pairs = (
-            live.where("not late").join(heads, "word").where(F.col("head_first") < F.col("first"))
-            .where(100 * F.least("words", "head_words") >= percent * F.greatest("words", "head_words"))
-            .where((100 + percent) * overlap >= percent * (F.col("words") + F.col("head_words")))
-            .groupBy(F.col("head_set_key").alias("earlier"), F.col("set_key").alias("later")).agg(F.first("head_first").alias("earlier_at"), F.first("first").alias("later_at"))
-        )
-        found = stored(_confirmed(documents, stored(pairs, "pairs"), percent), "late")
-        late = found if late is None else late.union(found)
-        used = heads.select("word", F.col("head_set_key").alias("set_key"))
-        again = found.select("set_key", F.lit(True).alias("now"))
-        members = members.join(used, ["word", "set_key"], "left_anti").join(again, "set_key", "left")
-        members = stored(members.withColumn("late", F.col("late") | F.coalesce("now", F.lit(False))).drop("now"), "postings")
-        hubs *= 2
-
-
-def _confirmed(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Compare the pairs on all words of their lines, read again where each set first stood."""
-    wanted = pairs.select(F.explode(F.array(F.struct(F.col("earlier").alias("set_key"), F.col("earlier_at").alias("at")), F.struct(F.col("later").alias("set_key"), F.col("later_at").alias("at")))).alias("x"))
-    wanted = stored(wanted.select("x.set_key", "x.at.row_key", "x.at.line").distinct(), "wanted")
-    lines = documents.select("row_key", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    lines = stored(lines.join(wanted, ["row_key", "line"]).select("set_key", "words").dropDuplicates(["set_key"]), "compared")
+def _fitting(percent: int) -> Column:
+    """Whether an earlier and a later set can be alike, by their lengths and sketches."""
+    both = F.col("words") + F.col("e_words")
+    return (
+        (100 * F.least("words", "e_words") >= percent * F.greatest("words", "e_words"))
+        & ((100 + percent) * F.bit_count(F.col("sketch").bitwiseXOR(F.col("e_sketch"))) <= (100 - percent) * both)
+        & (F.struct("e_doc_id", "e_line", "e_set_key") < F.struct("doc_id", "line", "set_key"))
+    )
+
+
+def _late_sets(documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keys of the word sets that resemble a set which first stood earlier.
+
+    Sets are first compared with the earliest one that drew the same key, which settles most
+    members of a large group of similar lines. The others are then joined on all their keys.
+    """
+    about = ["set_key", "doc_id", "line", "words", "sketch"]
+    sets = sets.select("set_key", "first.doc_id", "first.row_key", "first.line", "words", "sketch", "keys")
+    shared = F.filter("keys", lambda k: k != 0)
+    drawn = sets.select(*about, F.explode(F.array(*(F.array_min(F.transform(shared, lambda k: F.xxhash64(k, F.lit(i)))) for i in range(2)))).alias("draw")).where("draw is not null")
+    heads = drawn.groupBy("draw").agg(F.min(F.struct("doc_id", "line", "set_key", "words", "sketch")).alias("e"), F.count("*").alias("n")).where("n > 1")
+    heads = heads.select("draw", *(F.col(f"e.{c}").alias(f"e_{c}") for c in about))
+    pairs = drawn.join(heads, "draw").where(_fitting(percent)).select(F.col("e_set_key").alias("earlier"), F.col("set_key").alias("later"))
+    late = _confirmed(documents, sets, pairs, percent)
+
+    keyed = lambda frame: frame.select(*about, F.posexplode("keys").alias("place", "key")).where("key != 0")
+    earlier = keyed(sets).select("key", *(F.col(c).alias(f"e_{c}") for c in [*about, "place"]))
+    overlap = F.least("place", "e_place") + F.least(F.col("words") - F.col("place"), F.col("e_words") - F.col("e_place"))
+    fits = _fitting(percent) & ((100 + percent) * overlap >= percent * (F.col("words") + F.col("e_words")))
+    pairs = keyed(sets.join(late, "set_key", "left_anti")).join(earlier, "key").where(fits).select(F.col("e_set_key").alias("earlier"), F.col("set_key").alias("later"))
+    return late.union(_confirmed(documents, sets, pairs, percent))
+
+
+def _confirmed(documents: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The later sets of the pairs that are alike in all words, read again where each set first stood."""
+    pairs = stored(pairs.distinct(), "pairs")
+    wanted = matching(sets.select("set_key", "row_key", "line"), pairs.select(F.explode(F.array("earlier", "later")).alias("set_key")).distinct(), "set_key")
+    wanted = stored(wanted.select("set_key", F.xxhash64("row_key", "line").alias("place")), "wanted")
+    lines = documents.select("row_key", F.posexplode(F.split("text", "\n")).alias("line", "words")).select(F.xxhash64("row_key", "line").alias("place"), "words")
+    lines = stored(matching(lines, wanted, "place").select("set_key", "words").dropDuplicates(["set_key"]), "compared")
     both = pairs.join(lines.toDF("earlier", "earlier_line"), "earlier").join(lines.toDF("later", "later_line"), "later")
-    return both.select("later", "earlier_line", "later_line").mapInArrow(_alike(percent), "later long").select(F.col("later").alias("set_key")).distinct()
+    alike = both.select("later", "earlier_line", "later_line").mapInArrow(_alike(percent), "later long")
+    return stored(alike.select(F.col("later").alias("set_key")).distinct(), "late")
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -147,18 +170,20 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     from 0. Returns row_key (a hash of doc_id and text) and lines, the sorted numbers of such lines
     of a document. Words end at white space, A-Z count as a-z; repeats within a line don't count.
     Lines without words never repeat. All rows equal in doc_id and text are one document.
+    ``percent`` is 75 or more: below, similar lines need not share a key.
     """
+    if percent < 75:
+        raise ValueError("percent must be 75 or more")
     documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     counts = documents.select("text").mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     rarity = np.zeros(1 << SLOT_BITS, dtype=np.float32)
     rarity[counts["slot"]] = counts["n"]
-    signed = documents.mapInArrow(_signed(rarity, percent), "doc_id long, row_key long, line int, words int, set_key long, prefix array<long>")
-    at = F.struct("doc_id", "row_key", "line")
+    signed = documents.mapInArrow(_signed(rarity, percent), "doc_id long, row_key long, line int, words int, set_key long, sketch long, keys array<long>")
+    at = F.struct("doc_id", "line", "row_key")
     signed = stored(signed, "lines")
-    sets = stored(signed.groupBy("set_key").agg(F.min(at).alias("first"), F.first("words").alias("words"), F.first("prefix").alias("prefix")), "sets")
+    sets = stored(signed.groupBy("set_key").agg(F.min(at).alias("first"), *(F.first(c).alias(c) for c in ("words", "sketch", "keys"))), "sets")
     late = _late_sets(documents, sets, percent)
-    marked = sets.select("set_key", "first", F.lit(False).alias("late")) if late is None else sets.select("set_key", "first").join(
-        late.distinct().withColumn("late", F.lit(True)), "set_key", "left")
+    marked = sets.select("set_key", "first").join(late.withColumn("late", F.lit(True)), "set_key", "left")
     repeats = signed.select("set_key", "row_key", "line", at.alias("at")).join(marked, "set_key").where(F.coalesce("late", F.lit(False)) | (F.col("at") > F.col("first")))
     return repeats.groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 

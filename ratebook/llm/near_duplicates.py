@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.components import components
+from ratebook.llm.sieve import matching
 from ratebook.llm.storage import stored
 from ratebook.llm.words import blocks, mix, shingles, split_words
 
 BANDS, ROWS = 22, 6
 BLOCK_WORDS = 400_000
-SIEVE_SLOTS = 1 << 24
 STEP_BITS = np.uint64(56)
 
 
@@ -125,15 +125,8 @@ def _linked(length: int, percent: int):
 
 
 def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts of the wanted row_keys, one row for each.
-
-    A bitmap of 2 MB, which every worker gets, keeps most other texts out of the shuffle. The
-    second join must not be a semi-join: the planner would move that one below the bitmap.
-    """
-    places = F.shiftright(F.col("row_key").bitwiseAND(SIEVE_SLOTS - 1), 6).alias("slots")
-    sieve = wanted.select(places, F.expr("shiftleft(1L, cast(row_key & 63 as int))").alias("bits")).groupBy("slots").agg(F.bit_or("bits").alias("bits"))
-    near = documents.select("row_key", "text", places).join(F.broadcast(sieve), "slots").where(F.expr("getbit(bits, cast(row_key & 63 as int)) = 1"))
-    return stored(near.select("row_key", "text").join(wanted, "row_key").dropDuplicates(["row_key"]), "compared")
+    """The texts of the wanted row_keys, one row for each."""
+    return stored(matching(documents.select("row_key", "text"), wanted, "row_key").dropDuplicates(["row_key"]), "compared")
 
 
 def _star_links(documents: DataFrame, members: DataFrame, length: int, percent: int) -> DataFrame:
