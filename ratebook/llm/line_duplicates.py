@@ -68,7 +68,8 @@ def _signed(rarity: np.ndarray, percent: int):
     """Each line with a key of its word set, a sketch of it, and the join keys of its first words.
 
     The place of a join key is the place of its word. A word that stands once in the corpus
-    has key 0, which joins nothing. Bit b of the sketch is the parity of the words with hash b.
+    has key 0, which joins nothing. Each of the 128 bits
+    of the sketch (low, high) is the parity of the words that fall on it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +83,8 @@ def _signed(rarity: np.ndarray, percent: int):
                 if not len(full):
                     continue
                 set_keys = mix(np.add.reduceat(mix(hashes), first[full]) + sizes[full].astype(np.uint64))
-                sketches = np.bitwise_xor.reduceat(np.uint64(1) << (mix(hashes) >> np.uint64(58)), first[full])
+                bits = mix(hashes) >> np.uint64(57)
+                low, high = (np.bitwise_xor.reduceat(np.where(bits >> np.uint64(6) == half, np.uint64(1) << (bits & np.uint64(63)), np.uint64(0)), first[full]) for half in (0, 1))
                 counts = rarity[_slots(hashes)]
                 common = counts > COMMON
                 prefix = sizes - -(-percent * sizes // 100) + 1
@@ -95,8 +97,9 @@ def _signed(rarity: np.ndarray, percent: int):
                 at = pa.array(owner[full])
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id").take(at), block.column("row_key").take(at), pa.array(number[full].astype(np.int32)), pa.array(sizes[full].astype(np.int32)),
-                     pa.array(set_keys.view(np.int64)), pa.array(sketches.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(joined[early].view(np.int64)))],
-                    ["doc_id", "row_key", "line", "words", "set_key", "sketch", "keys"],
+                     pa.array(set_keys.view(np.int64)), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(joined[early].view(np.int64)))],
+                    ["doc_id", "row_key", "line", "words", "set_key", "low", "high", "keys"],
                 )
 
     return run
@@ -119,12 +122,12 @@ def _alike(percent: int):
 
 
 def _fitting(percent: int) -> Column:
-    """Whether an earlier and a later set can be alike, by their lengths and sketches."""
-    both = F.col("words") + F.col("e_words")
+    """Whether the earlier set e and the later set l can be alike, by their lengths and sketches."""
+    differing = F.bit_count(F.col("l.low").bitwiseXOR(F.col("e.low"))) + F.bit_count(F.col("l.high").bitwiseXOR(F.col("e.high")))
     return (
-        (100 * F.least("words", "e_words") >= percent * F.greatest("words", "e_words"))
-        & ((100 + percent) * F.bit_count(F.col("sketch").bitwiseXOR(F.col("e_sketch"))) <= (100 - percent) * both)
-        & (F.struct("e_doc_id", "e_line", "e_set_key") < F.struct("doc_id", "line", "set_key"))
+        (100 * F.least("l.words", "e.words") >= percent * F.greatest("l.words", "e.words"))
+        & ((100 + percent) * differing <= (100 - percent) * (F.col("l.words") + F.col("e.words")))
+        & (F.struct("e.doc_id", "e.line", "e.set_key") < F.struct("l.doc_id", "l.line", "l.set_key"))
     )
 
 
@@ -134,20 +137,22 @@ def _late_sets(documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     Sets are first compared with the earliest one that drew the same key, which settles most
     members of a large group of similar lines. The others are then joined on all their keys.
     """
-    about = ["set_key", "doc_id", "line", "words", "sketch"]
-    sets = sets.select("set_key", "first.doc_id", "first.row_key", "first.line", "words", "sketch", "keys")
+    about = ["doc_id", "line", "set_key", "words", "low", "high"]
+    pair = [F.col("e.set_key").alias("earlier"), F.col("l.set_key").alias("later")]
+    sets = sets.select("set_key", "first.doc_id", "first.row_key", "first.line", "words", "low", "high", "keys")
     shared = F.filter("keys", lambda k: k != 0)
     drawn = sets.select(*about, F.explode(F.array(*(F.array_min(F.transform(shared, lambda k: F.xxhash64(k, F.lit(i)))) for i in range(2)))).alias("draw")).where("draw is not null")
-    heads = drawn.groupBy("draw").agg(F.min(F.struct("doc_id", "line", "set_key", "words", "sketch")).alias("e"), F.count("*").alias("n")).where("n > 1")
-    heads = heads.select("draw", *(F.col(f"e.{c}").alias(f"e_{c}") for c in about))
-    pairs = drawn.join(heads, "draw").where(_fitting(percent)).select(F.col("e_set_key").alias("earlier"), F.col("set_key").alias("later"))
+    heads = drawn.groupBy("draw").agg(F.min(F.struct(*about)).alias("head"), F.count("*").alias("n")).where("n > 1").select("draw", "head.*")
+    pairs = drawn.alias("l").join(heads.alias("e"), F.col("l.draw") == F.col("e.draw")).where(_fitting(percent)).select(*pair)
     late = _confirmed(documents, sets, pairs, percent)
 
-    keyed = lambda frame: frame.select(*about, F.posexplode("keys").alias("place", "key")).where("key != 0")
-    earlier = keyed(sets).select("key", *(F.col(c).alias(f"e_{c}") for c in [*about, "place"]))
-    overlap = F.least("place", "e_place") + F.least(F.col("words") - F.col("place"), F.col("e_words") - F.col("e_place"))
-    fits = _fitting(percent) & ((100 + percent) * overlap >= percent * (F.col("words") + F.col("e_words")))
-    pairs = keyed(sets.join(late, "set_key", "left_anti")).join(earlier, "key").where(fits).select(F.col("e_set_key").alias("earlier"), F.col("set_key").alias("later"))
+    # Both sides of this join are the same rows, late ones included, so that they are shuffled once.
+    flagged = sets.join(late.withColumn("late", F.lit(1)), "set_key", "left")
+    keyed = flagged.select(*about, F.coalesce("late", F.lit(0)).alias("late"), F.posexplode("keys").alias("place", "key")).where("key != 0")
+    after = lambda side: F.col(f"{side}.words") - F.col(f"{side}.place")
+    overlap = F.least("l.place", "e.place") + F.least(after("l"), after("e"))
+    fits = (2 * F.col("l.late") + F.col("e.late") < 2) & _fitting(percent) & ((100 + percent) * overlap >= percent * (F.col("l.words") + F.col("e.words")))
+    pairs = keyed.alias("l").join(keyed.alias("e"), F.col("l.key") == F.col("e.key")).where(fits).select(*pair)
     return late.union(_confirmed(documents, sets, pairs, percent))
 
 
@@ -178,10 +183,10 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     counts = documents.select("text").mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     rarity = np.zeros(1 << SLOT_BITS, dtype=np.float32)
     rarity[counts["slot"]] = counts["n"]
-    signed = documents.mapInArrow(_signed(rarity, percent), "doc_id long, row_key long, line int, words int, set_key long, sketch long, keys array<long>")
+    signed = documents.mapInArrow(_signed(rarity, percent), "doc_id long, row_key long, line int, words int, set_key long, low long, high long, keys array<long>")
     at = F.struct("doc_id", "line", "row_key")
     signed = stored(signed, "lines")
-    sets = stored(signed.groupBy("set_key").agg(F.min(at).alias("first"), *(F.first(c).alias(c) for c in ("words", "sketch", "keys"))), "sets")
+    sets = stored(signed.groupBy("set_key").agg(F.min(at).alias("first"), *(F.first(c).alias(c) for c in ("words", "low", "high", "keys"))), "sets")
     late = _late_sets(documents, sets, percent)
     marked = sets.select("set_key", "first").join(late.withColumn("late", F.lit(True)), "set_key", "left")
     repeats = signed.select("set_key", "row_key", "line", at.alias("at")).join(marked, "set_key").where(F.coalesce("late", F.lit(False)) | (F.col("at") > F.col("first")))
