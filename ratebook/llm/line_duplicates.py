@@ -180,9 +180,9 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     if percent < 75:
         raise ValueError("percent must be 75 or more")
     documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    counts = documents.select("text").mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    rarity = np.zeros(1 << SLOT_BITS, dtype=np.float32)
-    rarity[counts["slot"]] = counts["n"]
+    counts = documents.select("text").mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    rarity = np.ones(1 << SLOT_BITS, dtype=np.float32)
+    rarity[counts["slot"].to_numpy()] = counts["n"].to_numpy()
     signed = documents.mapInArrow(_signed(rarity, percent), "doc_id long, row_key long, line int, words int, set_key long, low long, high long, keys array<long>")
     at = F.struct("doc_id", "line", "row_key")
     signed = stored(signed, "lines")
