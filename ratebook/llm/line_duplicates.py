@@ -64,7 +64,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
 
-def _signed(rarity: np.ndarray, percent: int):
+def _signed(rarity: np.ndarray, percent: int, common_above: int):
     """Each line with a key of its word set, a sketch of it, and the join keys of its first words.
 
     The place of a join key is the place of its word. A word that stands once in the corpus
@@ -86,7 +86,7 @@ def _signed(rarity: np.ndarray, percent: int):
                 bits = mix(hashes) >> np.uint64(57)
                 low, high = (np.bitwise_xor.reduceat(np.where(bits >> np.uint64(6) == half, np.uint64(1) << (bits & np.uint64(63)), np.uint64(0)), first[full]) for half in (0, 1))
                 counts = rarity[_slots(hashes)]
-                common = counts > COMMON
+                common = counts > common_above
                 prefix = sizes - -(-percent * sizes // 100) + 1
                 rare = sizes - np.bincount(of[common], minlength=len(lines))
                 reach = np.where(rare >= prefix, prefix, np.minimum(prefix + (100 - percent) * sizes // percent, sizes - 1))
@@ -168,7 +168,7 @@ def _confirmed(documents: DataFrame, sets: DataFrame, pairs: DataFrame, percent:
     return stored(alike.select(F.col("later").alias("set_key")).distinct(), "late")
 
 
-def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
+def repeated_lines(documents: DataFrame, percent: int = 80, common: int = COMMON) -> DataFrame:
     """The lines whose words overlap with those of an earlier line by at least ``percent`` of their union.
 
     Earlier means a smaller doc_id or, in one document, a smaller line number; lines are numbered
@@ -176,6 +176,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     of a document. Words end at white space, A-Z count as a-z; repeats within a line don't count.
     Lines without words never repeat. All rows equal in doc_id and text are one document.
     ``percent`` is 75 or more: below, similar lines need not share a key.
+    ``common`` is the count above which a word is joined with its neighbour; it changes no result.
     """
     if percent < 75:
         raise ValueError("percent must be 75 or more")
@@ -183,7 +184,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     counts = documents.select("text").mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
     rarity = np.ones(1 << SLOT_BITS, dtype=np.float32)
     rarity[counts["slot"].to_numpy()] = counts["n"].to_numpy()
-    signed = documents.mapInArrow(_signed(rarity, percent), "doc_id long, row_key long, line int, words int, set_key long, low long, high long, keys array<long>")
+    signed = documents.mapInArrow(_signed(rarity, percent, common), "doc_id long, row_key long, line int, words int, set_key long, low long, high long, keys array<long>")
     at = F.struct("doc_id", "line", "row_key")
     signed = stored(signed, "lines")
     sets = stored(signed.groupBy("set_key").agg(F.min(at).alias("first"), *(F.first(c).alias(c) for c in ("words", "low", "high", "keys"))), "sets")
@@ -193,7 +194,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     return repeats.groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
-def without_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, percent: int = 80, common: int = COMMON) -> DataFrame:
     """``documents`` without the lines that repeat an earlier one; see ``repeated_lines``.
 
     Keeps all rows and columns and adds n_lines (before) and n_removed. A document that loses
@@ -201,7 +202,7 @@ def without_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame
     the added names are replaced.
     """
     documents = documents.drop("n_lines", "n_removed")
-    repeats = repeated_lines(documents, percent).select(F.col("row_key").alias("_row_key"), F.col("lines").alias("_lines"))
+    repeats = repeated_lines(documents, percent, common).select(F.col("row_key").alias("_row_key"), F.col("lines").alias("_lines"))
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_lines", i)), "\n")
     joined = documents.join(repeats, F.xxhash64("doc_id", "text") == F.col("_row_key"), "left")

@@ -94,7 +94,8 @@ def test_components_follow_long_chains(spark):
     assert got == {**{i: 0 for i in range(1, 61)}, 101: 100, 103: 100}
 
 
-def test_repeated_lines_equal_brute_force(documents):
+@pytest.mark.parametrize("common", [3, 256])
+def test_repeated_lines_equal_brute_force(documents, common):
     rng = random.Random(4)
     lines = [words(rng, rng.choice([1, 2, 4, 5, 9, 12, 30])) for _ in range(40)]
     texts = []
@@ -117,5 +118,5 @@ def test_repeated_lines_equal_brute_force(documents):
             if own:
                 seen.append(own)
         want.append(None if text is None else "\n".join(kept))
-    got = {r.doc_id: r.text for r in without_repeated_lines(documents(*texts)).collect()}
+    got = {r.doc_id: r.text for r in without_repeated_lines(documents(*texts), common=common).collect()}
     assert got == dict(enumerate(want))
