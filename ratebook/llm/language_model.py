@@ -3,42 +3,49 @@
 Words and word pairs are counted over the whole training text. A count is kept as its
 level on a logarithmic scale: an item of level 3 is entered as (item, 1), (item, 2) and
 (item, 3), and is read back by asking for one level after the other until one is missing.
-The filter has a fixed size, so every worker can hold it. When a corpus has more items
-than fit, the scale starts at a higher count and rarer items fall back to the smoothing.
+The filter grows with the corpus, about a byte for each entry, and leaves out nothing.
+Workers build its parts into the cluster's shared folder and map them from a local file,
+so the filter may be larger than a worker's memory.
 """
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.dataset as ds
+import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.storage import stored
 from ratebook.llm.words import blocks, mix, split_words
+from ratebook.session import scratch_path
 
-PARTS, PART_BITS, PROBES, BITS_PER_ITEM = 512, 1 << 18, 5, 8
+PART_BITS, PROBES, BITS_PER_ITEM = 1 << 18, 5, 8
 SCALE = 1.5
 PAIR_SHARE = 0.1
 FREQUENT_WORDS = 1 << 18
 END = 0x51ED270B0A1FC3D5
 LEVEL_SALT, PAIR_SALT = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
 MERGED_ITEMS = 2_000_000
+_read_filters: dict[str, np.ndarray] = {}
 
 
 class Counts(NamedTuple):
-    """What scoring needs from the corpus, of bounded size.
+    """What scoring needs from the corpus, of bounded size but for the filter, which it only names.
 
-    ``bits`` is the filter; ``means[pair][level]`` the mean count of a level's items (0 for
-    level 0). ``words`` and ``counts`` are the exact counts of the frequent words; ``tokens``
+    ``path`` is the filter's folder and ``parts`` the number of its parts;
+    ``means[pair][level]`` the mean count of a level's items (0 for level 0). ``words`` and ``counts`` are the exact counts of the frequent words; ``tokens``
     and ``kinds`` the number of tokens and of different ones.
     """
 
-    bits: np.ndarray
+    path: str
+    parts: int
     means: np.ndarray
     words: np.ndarray
     counts: np.ndarray
@@ -67,14 +74,26 @@ def _places(keys: np.ndarray, level: int | np.ndarray) -> Iterator[np.ndarray]:
         yield ((mixed + np.uint64(i) * step) % np.uint64(PART_BITS)).astype(np.int64)
 
 
-def _part(keys: np.ndarray) -> np.ndarray:
-    return ((keys >> np.uint64(1)) % np.uint64(PARTS)).astype(np.int64)
+def read_filter(path: str, parts: int) -> np.ndarray:
+    """The bits of all parts, copied from the shared folder once by each worker process."""
+    if path not in _read_filters:
+        _read_filters.clear()
+        size = PART_BITS // 8
+        with tempfile.TemporaryFile() as file:
+            bits = np.memmap(file, np.uint8, "w+", shape=(parts * size,))
+        system, folder = pyarrow.fs.FileSystem.from_uri(path)
+        for batch in ds.dataset(folder, format="parquet", filesystem=system).to_batches(batch_size=64, batch_readahead=1, fragment_readahead=1):
+            for part, data in zip(batch.column("part").to_pylist(), batch.column("bits")):
+                bits[part * size : (part + 1) * size] = np.frombuffer(data.as_buffer(), dtype=np.uint8)
+        _read_filters[path] = bits
+    return _read_filters[path]
 
 
 def levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The level of each key: probe 1, 2, 3, … until one is missing."""
     found = np.zeros(len(keys), dtype=np.int64)
-    left, starts, level = np.arange(len(keys)), _part(keys) * (PART_BITS // 8), 0
+    parts = np.uint64(len(bits) * 8 // PART_BITS)
+    left, starts, level = np.arange(len(keys)), ((keys >> np.uint64(1)) % parts).astype(np.int64) * (PART_BITS // 8), 0
 
     def has(which: np.ndarray, place: np.ndarray) -> np.ndarray:
         return bits[starts[which] + (place >> 3)] >> (place & 7).astype(np.uint8) & 1 == 1
@@ -113,63 +132,57 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _filter_part(items: pd.DataFrame) -> pd.DataFrame:
     """The bits of one part of the filter, from its items' keys and levels."""
-    part = np.zeros(PART_BITS // 8, dtype=np.uint8)
+    part = np.zeros(PART_BITS, dtype=bool)
     keys, tops = items["key"].to_numpy(np.int64).view(np.uint64), items["level"].to_numpy()
     for level in range(1, int(tops.max()) + 1):
         for place in _places(keys[tops >= level], level):
-            np.bitwise_or.at(part, place >> 3, np.uint8(1) << (place & 7).astype(np.uint8))
-    return pd.DataFrame({"part": [int(_part(keys[:1])[0])], "bits": [part.tobytes()]})
+            part[place] = True
+    return pd.DataFrame({"part": items["part"].iloc[:1], "bits": [np.packbits(part, bitorder="little").tobytes()]})
 
 
 def learn(documents: DataFrame) -> tuple[Counts, DataFrame]:
     """Count the words and pairs of all ``documents``.
 
-    Returns the bounded counts, and the exact count of every word as a table (key, n).
-    Pairs seen once are left out of the filter.
+    Returns what scoring needs, with every word and pair in the filter, and the exact counts
+    of the words that are not among the frequent ones as a table (key, n).
     """
     is_pair = F.col("key").bitwiseAND(1)
     counted = documents.select("text").mapInArrow(_counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    grade = F.floor(F.log(F.col("n") * 1.0000001) / float(np.log(SCALE))).cast("int")
-    counted = stored(counted.where((is_pair == 0) | (F.col("n") > 1)).withColumn("grade", grade), "ngrams")
-    table = counted.groupBy(is_pair.alias("pair"), "grade").agg(F.count("*").alias("items"), F.sum("n").alias("total")).toPandas()
+    level = F.floor(F.log(F.col("n") * 1.0000001) / float(np.log(SCALE))).cast("int") + 1
+    counted = stored(counted.withColumn("level", level), "ngrams")
+    table = counted.groupBy(is_pair.alias("pair"), "level").agg(F.count("*").alias("items"), F.sum("n").alias("total")).toPandas()
     words = table[table["pair"] == 0]
-    room, shift = PARTS * PART_BITS // BITS_PER_ITEM, 0
-    own_level = lambda t: (t["grade"] + 1 - shift - t["pair"]).clip(lower=0)
-    while len(table) and int((table["items"] * own_level(table)).sum()) > room:
-        shift += 1
-    table["level"] = own_level(table) if len(table) else []
     means = np.zeros((2, int(table["level"].max() if len(table) else 0) + 2))
-    for row in table[table["level"] > 0].itertuples():
+    for row in table.itertuples():
         means[row.pair, row.level] = row.total / row.items
     means[:, -1] = means.max(axis=1)
-    level = F.col("grade") + 1 - shift - is_pair
-    parts = (
-        counted.withColumn("level", level.cast("int")).where("level > 0").withColumn("part", F.shiftright("key", 1).bitwiseAND(PARTS - 1))
-        .groupBy("part").applyInPandas(_filter_part, "part int, bits binary").collect()
+    parts = -(-int((table["items"] * table["level"]).sum()) * BITS_PER_ITEM // PART_BITS) or 1
+    path = scratch_path(documents.sparkSession, "filter")
+    (
+        counted.select("key", "level", (F.shiftrightunsigned("key", 1) % parts).alias("part"))
+        .groupBy("part").applyInPandas(_filter_part, "part long, bits binary").write.parquet(path)
     )
-    bits = np.zeros(PARTS * PART_BITS // 8, dtype=np.uint8)
-    for row in parts:
-        bits[row["part"] * PART_BITS // 8 : (row["part"] + 1) * PART_BITS // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
-    least = min((g for g in words["grade"] if words.loc[words["grade"] >= g, "items"].sum() <= FREQUENT_WORDS), default=10**6)
+    least = min((g for g in words["level"] if words.loc[words["level"] >= g, "items"].sum() <= FREQUENT_WORDS), default=10**6)
     vocabulary = counted.where(is_pair == 0)
-    frequent = vocabulary.where(F.col("grade") >= int(least)).select("key", "n").toPandas().sort_values("key")
-    counts = Counts(bits, means, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), int(words["total"].sum()), int(words["items"].sum()))
-    return counts, vocabulary.where(F.col("grade") < int(least)).select("key", "n")
+    frequent = vocabulary.where(F.col("level") >= int(least)).select("key", "n").toPandas().sort_values("key")
+    counts = Counts(path, parts, means, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), int(words["total"].sum()), int(words["items"].sum()))
+    return counts, vocabulary.where(F.col("level") < int(least)).select("key", "n")
 
 
 def _scored(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counts = shared.value
         space = counts.tokens + 0.5 * (counts.kinds + 1)
+        bits = read_filter(counts.path, counts.parts)
         for batch in batches:
             for block in blocks(batch):
                 tokens, first = token_hashes(block.column("text"))
                 kinds, back = np.unique(tokens & ~np.uint64(1), return_inverse=True)
                 top = counts.means.shape[1] - 1
-                word_counts = counts.means[0, np.minimum(levels(counts.bits, kinds), top)][back]
-                pair_counts = counts.means[1, np.minimum(levels(counts.bits, pair_hashes(tokens) | np.uint64(1)), top)]
+                word_counts = counts.means[0, np.minimum(levels(bits, kinds), top)][back]
+                pair_counts = counts.means[1, np.minimum(levels(bits, pair_hashes(tokens) | np.uint64(1)), top)]
                 before = np.roll(word_counts, 1)
-                before[first[:-1]] = counts.means[0, np.minimum(levels(counts.bits, np.array([END & ~1], dtype=np.uint64)), top)]
+                before[first[:-1]] = counts.means[0, np.minimum(levels(bits, np.array([END & ~1], dtype=np.uint64)), top)]
                 single = (word_counts + 0.5) / space
                 follows = np.minimum(pair_counts / np.maximum(before, 1), 1)
                 chance = np.where(before > 0, PAIR_SHARE * follows + (1 - PAIR_SHARE) * single, single)

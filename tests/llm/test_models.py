@@ -8,7 +8,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ratebook.llm import queries
-from ratebook.llm.language_model import score_documents
+from ratebook.llm.language_model import learn, levels, pair_hashes, read_filter, score_documents, token_hashes
 from ratebook.llm.license_scan import license_matches
 from ratebook.llm.nearest_vectors import nearest_vectors
 from ratebook.llm.page_text import page_texts, visible_text
@@ -84,6 +84,18 @@ def test_base_scores_equal_exact_counts(documents, monkeypatch):
     assert all(r.n_known == 0 for r in score_documents(docs, docs.limit(0)).collect())
 
 
+def test_filter_grows_and_keeps_what_was_seen_once(documents):
+    sizes = []
+    for n in (10, 100_000):
+        text = " ".join(f"w{i}" for i in range(n))
+        counts, _ = learn(documents(text))
+        tokens, _ = token_hashes(pa.array([text]))
+        bits = read_filter(counts.path, counts.parts)
+        assert (levels(bits, tokens & ~np.uint64(1)) >= 1).all() and (levels(bits, pair_hashes(tokens) | np.uint64(1)) >= 1).all()
+        sizes.append(len(bits))
+    assert sizes[1] > 5 * sizes[0]
+
+
 def test_known_text_is_likelier_than_its_words_alone(spark, sf001):
     rows = [r for r in queries.text_probabilities(spark, sf001).collect() if r.held_out]
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
