@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from ratebook.llm.words import SYMBOLS, Words, blocks, mix, split_words
 
 SAMPLE = 20_000
+LEAST_TEXTS = 3
+SLOTS = 1 << 22
 COMMON_SHARE = 0.2
-LEAST_SURPRISE = 4.0
+CLEAR_SURPRISE, LEAST_PACE = 4.0, 0.05
 STEMS = (3, 4, 5)
 
 
 class Machine(NamedTuple):
-    """``terms``: sorted hashes; ``weights`` and ``vectors``: theirs; ``bias``: log-odds without terms."""
+    """``terms``: sorted slots of terms' hashes; ``weights`` and ``vectors``: theirs; ``bias``: log-odds without terms."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -53,6 +55,11 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owners[new], terms[new]
 
 
+def _slots(terms: np.ndarray) -> np.ndarray:
+    """One of ``SLOTS`` slots for each hash."""
+    return (terms % np.uint64(SLOTS)).astype(np.int32)
+
+
 def _margins(machine: Machine, owners: np.ndarray, places: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of each text, and the sum of its terms' vectors."""
     vectors = machine.vectors[places]
@@ -62,42 +69,41 @@ def _margins(machine: Machine, owners: np.ndarray, places: np.ndarray, texts: in
     return machine.bias + linear + 0.5 * ((sums**2).sum(axis=1) - squares), sums
 
 
-def train(texts: pa.Array, labels: np.ndarray, factors: int = 4, rounds: int = 8, seed: int = 5) -> Machine:
+def train(texts: pa.Array, labels: np.ndarray, factors: int = 4, rounds: int = 16, seed: int = 5) -> Machine:
     """Fit the machine by mini-batches with adaptive steps.
 
-    It knows the terms of many texts, which may matter in pairs, and rarer ones that are
-    clearly more or less frequent in toxic texts than chance explains.
+    It knows every term of ``LEAST_TEXTS`` texts or more, however little it tells alone: it may
+    matter in a pair. Terms share ``SLOTS`` slots, which bounds the machine.
+
+    The first half of the rounds moves terms of many texts and those clearly more or less
+    frequent in toxic texts than chance explains. In the second half the vectors of all others
+    learn from what is left unexplained, in smaller steps the less a term tells alone.
     """
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-
-    def telling(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-        surprise = np.abs(toxic - np.float32(share) * counts) / np.sqrt(np.float32(share * (1 - share)) * np.maximum(counts, 1))
-        return (counts >= 3) & ((surprise >= LEAST_SURPRISE) | (counts >= COMMON_SHARE * len(labels)))
-
-    # A first pass counts terms by a part of their hash, so that only those worth knowing are held.
-    counts, toxic = (np.zeros(1 << 24, dtype=np.float32) for _ in range(2))
-    for at in range(0, len(texts), 200):
-        o, t = hashed_terms(texts.slice(at, 200))
-        np.add.at(counts, t >> np.uint64(40), np.float32(1))
-        np.add.at(toxic, t[labels[o + at] > 0] >> np.uint64(40), np.float32(1))
-    wanted = np.concatenate([telling(c, t) for c, t in zip(np.split(counts, 16), np.split(toxic, 16))])
-    del counts, toxic
-    owners, terms = [], []
+    found, sizes = [np.zeros(0, np.int32)], [np.zeros(0, int)]
     for at in range(0, len(texts), 200):
-        o, t = hashed_terms(texts.slice(at, 200))
-        known = wanted[t >> np.uint64(40)]
-        owners.append(o[known] + at)
-        terms.append(t[known])
-    owners, hashes = np.concatenate([*owners, np.zeros(0, int)]), np.concatenate([*terms, np.zeros(0, np.uint64)])
-    kept, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    often = telling(counts, np.bincount(places, labels[owners], len(kept)))
-    owners, places = owners[often[places]], (np.cumsum(often) - 1)[places[often[places]]]
+        part = texts.slice(at, 200)
+        o, t = hashed_terms(part)
+        found.append(_slots(t))
+        sizes.append(np.bincount(o, minlength=len(part)))
+    places = np.concatenate(found)
+    del found
+    counts = np.bincount(places, minlength=SLOTS)
+    often = counts >= LEAST_TEXTS
+    known = often[places]
+    first = np.append(0, np.cumsum(known))[np.append(0, np.cumsum(np.concatenate(sizes)))]
+    places = (np.cumsum(often, dtype=np.int32) - 1)[places[known]]
+    counts = counts[often]
+    toxic = np.bincount(places, np.repeat(labels, np.diff(first)), len(counts))
+    surprise = np.abs(toxic - share * counts) / np.sqrt(share * (1 - share) * counts)
+    telling = (surprise >= CLEAR_SURPRISE) | (counts >= COMMON_SHARE * len(labels))
+    later = np.where(telling, 0.3, 1.5 * np.clip(surprise / CLEAR_SURPRISE, LEAST_PACE, 1) ** 2)
     rng = np.random.default_rng(seed)
-    size = int(often.sum())
-    machine = Machine(kept[often], np.zeros(size), rng.normal(0, 0.01, (size, factors)), float(np.log(share / (1 - share))))
+    size = len(counts)
+    machine = Machine(np.flatnonzero(often), np.zeros(size), rng.normal(0, 0.01, (size, factors)), float(np.log(share / (1 - share))))
     steps = np.full((size, factors + 1), 1e-6)
-    first = np.searchsorted(owners, np.arange(len(labels) + 1))
-    for _ in range(rounds):
+    for n in range(rounds):
+        pace = later if n >= rounds // 2 else 0.3 * telling
         order = rng.permutation(len(labels))
         for at in range(0, len(order), 100):
             chosen = order[at : at + 100]
@@ -112,14 +118,15 @@ def train(texts: pa.Array, labels: np.ndarray, factors: int = 4, rounds: int = 8
             slope += 1e-4 * np.column_stack([machine.weights[used], machine.vectors[used]])
             steps[used] += slope**2
             move = 0.1 * slope / np.sqrt(steps[used])
-            machine.weights[used] -= move[:, 0]
-            machine.vectors[used] -= 0.3 * move[:, 1:]
+            machine.weights[used] -= telling[used] * move[:, 0]
+            machine.vectors[used] -= pace[used, None] * move[:, 1:]
     return machine
 
 
 def score_texts(machine: Machine, texts: pa.Array) -> np.ndarray:
     """The probability that each text is toxic; texts without known terms get the base rate."""
     owners, terms = hashed_terms(texts)
+    terms = _slots(terms)
     if len(machine.terms):
         places = np.minimum(np.searchsorted(machine.terms, terms), len(machine.terms) - 1)
         known = machine.terms[places] == terms

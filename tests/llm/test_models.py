@@ -110,6 +110,26 @@ def test_machine_learns_a_pair_that_single_words_miss():
     assert (scores[:4] > 0.5).tolist() == [False, False, True, False] and np.isfinite(scores).all()
 
 
+def test_machine_learns_a_pair_of_rare_words_that_tell_nothing_alone():
+    # made-up texts: a tenth is toxic, mostly for another word; "muppets" and "northerners" are rare and toxic only together
+    rng = np.random.default_rng(1)
+    n, share = 20_000, 1 / np.arange(1, 3001)
+    texts = [[f"word{i}" for i in row] for row in rng.choice(3000, (n, 15), p=share / share.sum())]
+    toxic = rng.random(n) < 0.1
+    order = rng.permutation(n)
+    toxic[order[:20]] = False
+    for i in np.flatnonzero(toxic):
+        texts[i].append(f"vile{i % 5}")
+    toxic[order[:20]] = True
+    for i in order[:400]:
+        texts[i].append("muppets")
+    for i in [*order[:20], *order[400:1380]]:
+        texts[i].append("northerners")
+    machine = train(pa.array([" ".join(t) for t in texts]), toxic.astype(float))
+    scores = score_texts(machine, pa.array([f"word1 word7 {x} word20" for x in ("muppets northerners", "muppets", "northerners")]))
+    assert (scores > 0.5).tolist() == [True, False, False]
+
+
 def test_toxic_documents_of_the_held_out_part(spark, sf001):
     labels = {r.doc_id: r.toxic for r in queries.read(spark, sf001.replace("sf0.01", "sf0.1"), "labels").collect()}
     rows = [r for r in queries.toxic_documents(spark, sf001.replace("sf0.01", "sf0.1")).collect() if r.held_out and r.doc_id in labels]
