@@ -50,12 +50,13 @@ class TreeEncoder:
         """The ids of each word and the names of its tokens, each after a space.
 
         Letters with punctuation behind them are looked up apart if the tokenizer splits
-        there, since the same letters come with many endings.
+        there, since the same letters come with many endings. Letters that normalisation gives
+        marks of their own stay with the punctuation: the tokenizer may join the two.
         """
         if len(self.known) > MOST_KEPT:
             self.known = {"": (b"", b"")}
         cores = [w.rstrip(PUNCTUATION) if self.splits else "" for w in words]
-        cores = [c if c.isalpha() and len(c) <= self.leaf else "" for c in cores]
+        cores = [c if len(c) <= self.leaf and self._letters(c) else "" for c in cores]
         self._learn_letters([c for c in {*cores} - {""} if c not in self.known])
         rests = [w[len(c) :] for w, c in zip(words, cores)]
         fresh = [r for r in {*rests} - {""} if r not in self.known]
@@ -65,6 +66,11 @@ class TreeEncoder:
         both = ((self.known[c], self.known[r]) for c, r in zip(cores, rests))
         return [(a[0] + b[0], a[1] + b[1]) for a, b in both]
 
+    def _letters(self, text: str) -> bool:
+        """Whether a text consists of letters alone, also when normalised."""
+        normalizer = self.tokenizer.normalizer
+        return text.isalpha() and (text.isascii() or normalizer is None or normalizer.normalize_str(text).isalpha())
+
     def _entry(self, ids: list[int]) -> tuple[bytes, bytes]:
         return np.array(ids, dtype="<u4").tobytes(), b"".join(map(self.names.__getitem__, ids))
 

@@ -59,7 +59,7 @@ def test_mix_meets_the_targets(spark):
 
 
 def test_tokens_equal_the_library(documents):
-    texts = ["", None, "Hello, world's  best\n\ttokens!!", "x" * 3000, "añb" * 900 + "!?" * 700, "<|endoftext|>abc", "é́ İΣ ½²  字漢🙂" * 3, "12345678901" * 80]
+    texts = ["", None, "Hello, world's  best\n\ttokens!!", "x" * 3000, "añb" * 900 + "!?" * 700, "<|endoftext|>abc", "SERGİSİ. ÜNİVERSİTESİ, Straße, क़लम,", "é́ İΣ ½²  字漢🙂" * 3, "12345678901" * 80]
     tokenizer = Tokenizer.from_file(queries.tokenizer_file())
     for row in encode_documents(documents(*texts), queries.tokenizer_file(), leaf=64).collect():
         ids = tokenizer.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
