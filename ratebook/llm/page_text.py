@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-HIDDEN = {"head", "script", "style", "template", "noscript", "title", "textarea", "select", "datalist", "svg", "math", "iframe", "object", "audio", "video", "canvas"}
+HIDDEN = {"head", "script", "style", "template", "noscript", "title", "select", "datalist", "iframe", "object", "audio", "video", "canvas"}
+#: Parts of drawings and formulas that are not shown.
+UNSHOWN = {"defs", "desc", "metadata", "symbol", "annotation", "annotation-xml"}
+#: What may stand in a head; anything else ends it.
+IN_HEAD = {"head", "html", "base", "basefont", "bgsound", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}
 LINES = {"address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "fieldset", "figcaption", "footer",
-         "form", "header", "html", "legend", "li", "main", "nav", "section", "summary", "tr", "td", "th", "tbody", "thead", "tfoot"}
+         "form", "header", "html", "legend", "li", "main", "nav", "section", "summary", "tr", "td", "th", "tbody", "thead", "tfoot", "text"}
 #: What an opening tag closes, and the elements that it doesn't look beyond.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -26,7 +30,7 @@ IMPLIED_ENDS = {
     "tbody": ({"tbody", "thead", "tfoot", "tr", "td", "th", "caption"}, {"table"}), "tfoot": ({"tbody", "thead", "tr", "td", "th"}, {"table"}),
     "body": ({"head"}, set()),
 }
-CLOSES_PARAGRAPH = (PARAGRAPHS | LINES) - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "html", "body"}
+CLOSES_PARAGRAPH = (PARAGRAPHS | LINES) - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "html", "body", "text"}
 SCOPES = {"table", "td", "th", "button", "caption"}
 NO_DISPLAY = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -95,6 +99,8 @@ class Page(HTMLParser):
         self.open = [Element("", False)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._finish(self.open.pop())
         if tag in CLOSES_PARAGRAPH:
             self._close({"p"}, SCOPES)
         if tag in IMPLIED_ENDS:
@@ -108,7 +114,7 @@ class Page(HTMLParser):
         elif tag == "hr":
             top.parts.append(1)
         elif tag not in VOID:
-            hidden = top.hidden or tag in HIDDEN or "hidden" in given or bool(NO_DISPLAY.search(given.get("style") or ""))
+            hidden = top.hidden or tag in HIDDEN or self._unshown(tag) or "hidden" in given or bool(NO_DISPLAY.search(given.get("style") or ""))
             start = given.get("start") or "1"
             self.open.append(Element(tag, hidden, int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1))
 
@@ -118,10 +124,15 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, set() if tag == "table" else {"table"})
 
+    def _unshown(self, tag: str) -> bool:
+        return tag in UNSHOWN and any(e.tag in ("svg", "math") for e in self.open)
+
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._finish(self.open.pop())
         top = self.open[-1]
         if not top.hidden:
-            if any(e.tag == "pre" for e in self.open[-3:]):
+            if any(e.tag in ("pre", "textarea") for e in self.open[-3:]):
                 top.parts += [0, data.strip("\n").split("\n"), 0] if "\n" in data else [data]
             else:
                 top.parts.append(data)
@@ -147,6 +158,7 @@ class Page(HTMLParser):
         elif tag == "tr" and table:
             table.rows.append(table.cells)
             table.cells = []
+            table.parts += [0, *element.parts, 0]  # browsers show what stands outside the cells before the table
         elif tag == "table":
             around.parts += [1, *element.parts, 0, align([*element.rows, *([element.cells] if element.cells else [])]), 1]
         elif tag == "li":

@@ -174,6 +174,13 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors(few, few).count() == 20
 
 
+def test_page_parts_that_stand_in_odd_places():
+    assert visible_text("<html><head><title>t</title><meta charset=x><h1>Top</h1><p>text") == "Top\n\ntext"
+    assert visible_text("<head><title>t</title>\n<script>s</script> plain <b>text</b>") == "plain text"
+    assert visible_text("<table><tr>loose<h2>Head</h2><td>a<td>b<tr><td>c</table>") == "loose\n\nHead\n\na  b\nc"
+    assert visible_text("<p>x <svg><title>no</title><desc>no</desc><text>one</text><text>two</text></svg><math><mi>y</mi></math><p><textarea>a\nb</textarea>") == "x\none\ntwo\ny\n\na\nb"
+
+
 def test_page_layout(spark):
     page = "<title>t</title><style>p{}</style><p>One <b>two</b>\n three<p hidden>no<p>a<br>b<ul><li>x<li>y<ol start=3><li>z</ol></ul><table><tr><th>Name<th>Age<tr><td>Al<td>5<tr><td>Barbara<td>44</table>&lt;end&gt;"
     assert visible_text(page) == "One two three\n\na\nb\n\n- x\n- y\n  3. z\n\nName     Age\nAl       5\nBarbara  44\n\n<end>"
