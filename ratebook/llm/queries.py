@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.llm import exact_duplicates, language_model, license_scan, line_duplicates, near_duplicates, nearest_vectors, page_text, token_budget, tokenization, toxicity
+from ratebook.llm.license_templates import OPENINGS
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -88,11 +89,11 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("matches", lambda m: ~m["template"])
     start = F.transform(base, lambda m: m["word"])
     labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
-    full = F.exists("matches", lambda m: m["template"])
+    full = F.exists("matches", lambda m: m["template"] & ~m["label"].isin(*OPENINGS))
     return found.select(
         "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(start).alias("first_word"), F.array_max(start).alias("last_word"),
         labels(base).alias("base_labels"), labels(F.col("matches")).alias("labels"),
-        F.when(full, 1.0).when(F.size("matches") > 0, 0.5).otherwise(0.0).alias("score"),  # whole notice, name of a licence, nothing
+        F.when(full, 1.0).when(F.size("matches") > 0, 0.5).otherwise(0.0).alias("score"),  # whole notice, name or opening of a licence, nothing
     )
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ratebook.llm import queries
+from ratebook.llm import license_templates, queries
 from ratebook.llm.language_model import learn, levels, pair_hashes, read_filter, score_documents, token_hashes
 from ratebook.llm.license_scan import license_matches
 from ratebook.llm.nearest_vectors import nearest_vectors
@@ -149,6 +149,23 @@ def test_license_templates_and_phrases(documents):
     assert got[6] == (1, []) and got[7] == (2, []) and ("cc-by-4.0", 0, 6, True) in got[8][1]
 
 
+def test_changed_licences_are_not_whole_ones(spark, tmp_path):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal
+    in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of
+    the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+    The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+    PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION
+    OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    plain = lambda *names: re.sub(r"<<var;words=1-20>>", "the Example Project", re.sub(r"<<(begin|end)Optional>>", "", "".join(getattr(license_templates, n) for n in names)))
+    texts = [mit, mit.replace("THE SOFTWARE IS PROVIDED", "The Software shall be used for Good, not Evil. THE SOFTWARE IS PROVIDED"),
+             plain("BSD_CONDITIONS", "BSD_DISCLAIMER"), plain("BSD_CONDITIONS", "BSD_NAMES", "BSD_DISCLAIMER"), plain("BSD_CONDITIONS")]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.labels, r.score) for r in queries.license_notices(spark, str(tmp_path)).collect()}
+    assert got == {0: ("mit-opening,mit-text", 1.0), 1: ("mit-opening", 0.5), 2: ("bsd-2-clause,bsd-opening", 1.0),
+                   3: ("bsd-3-clause,bsd-opening", 1.0), 4: ("bsd-opening", 0.5)}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1500, 24)).astype(np.float32))]
