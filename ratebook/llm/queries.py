@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import exact_duplicates, language_model, license_scan, line_duplicates, near_duplicates, nearest_vectors, page_text, token_budget, tokenization, toxicity
+from ratebook.llm import exact_duplicates, language_model, license_scan, line_duplicates, near_duplicates, nearest_vectors, page_text, token_alignment, token_budget, tokenization, toxicity
 from ratebook.llm.license_templates import OPENINGS
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL_RANKS, PIECE_MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 #: The rows of duplicate_documents, for tests.
 DUPLICATE_DOCUMENTS_SQL = """
@@ -25,9 +26,9 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The tokenizer's definition in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(doc_id: Column) -> Column:
@@ -106,3 +107,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier line of the corpus."""
     return line_duplicates.without_repeated_lines(read(spark, folder, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, and how usual these overlaps are."""
+    aligned = token_alignment.align_tokenizers(read(spark, folder, "documents"), tokenizer_file(BYTE_LEVEL_RANKS), tokenizer_file(PIECE_MODEL))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = token_alignment.link_frequencies(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared")
