@@ -5,23 +5,18 @@ variables) and a sequence of algorithms. Each algorithm holds steps
 (``<i>``) and dependency variables (``<d>``); a dependency holds its own
 steps, table criteria (``<q>``) and dependencies, to any depth.
 
-Spark has no recursive type, so the document is read with a schema nested
-``max_depth`` levels deep and flattened in one pass with nested
-``transform``: no per-level re-parse and no per-row Python. ``max_depth`` is
-the deepest nesting that the documents at hand have, so nothing is lost.
+All readers take ``elements``, the flat rows of ``sources.program_xml``.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratebook.functions import xml
 from ratebook.functions.dates import as_date, effective_day
-from ratebook.sources.members import ROLE_PROGRAM, member_text
+from ratebook.sources import program_xml as E
 
 # <export> attribute -> column, in output order.
 EXPORT_ATTRS = [
@@ -42,186 +37,65 @@ DEP_ATTRS = [("t", "ib_type"), ("i", "index"), ("cid", "calc_index"), ("d", "des
              ("alg", "alg_type"), ("dt", "data_type"), ("u", "universal"), ("level", "level_id"), ("sys", "system_var"),
              ("processed", "processed"), ("pk", "prog_key"), ("rk", "revision_key"), ("p", "program_id"),
              ("v", "version"), ("dlm", "date_last_modified")]
-STEP_ATTRS = ["n", "t", "ins", "ins_tar", "seq_t", "seq_f"]
-QUAL_ATTRS = ["i", "v", "c", "t", "m"]
 
 # ib_type codes of each dependency kind.
 KIND_CODES = [("calculated", ["10", "3"]), ("table", ["6", "9"]), ("result", ["8", "16"]), ("input", ["4"])]
 
 
-def _struct_ddl(attrs: list[str], extra: str = "") -> str:
-    body = ", ".join(f"_{a}: string" for a in attrs)
-    return f"struct<{body}{', ' + extra if extra else ''}>"
+INTEGERS = {"index", "calc_index"}
 
 
-STEP_DDL = _struct_ddl(STEP_ATTRS)
-QUAL_DDL = _struct_ddl(QUAL_ATTRS)
+def _of_kind(elements: DataFrame, kind: str) -> DataFrame:
+    return elements.filter(F.col("kind") == kind)
 
 
-def _dep_ddl(levels: int) -> str:
-    kids = f"q: array<{QUAL_DDL}>, i: array<{STEP_DDL}>"
-    if levels > 1:
-        kids += f", d: array<{_dep_ddl(levels - 1)}>"
-    return _struct_ddl([a for a, _ in DEP_ATTRS], kids)
+def _attribute(name: str) -> Column:
+    return F.col("attributes")[name]
 
 
-def program_ddl(max_depth: int) -> str:
-    export = ", ".join(f"_{a} string" for a, _ in EXPORT_ATTRS)
-    cats = _struct_ddl([a for a, _ in CATEGORY_ATTRS])
-    ivs = _struct_ddl([a for a, _ in INPUT_ATTRS])
-    item = _struct_ddl([a for a, _ in ITEM_ATTRS], f"d: array<{_dep_ddl(max_depth)}>, i: array<{STEP_DDL}>")
-    return (
-        f"{export}, schema struct<categories: struct<c: array<{cats}>>, inputs: struct<iv: array<{ivs}>>>, "
-        f"seq array<struct<_n: string, _u: string, item: array<{item}>>>"
-    )
-
-
-def _s(col: Column, attr: str) -> Column:
-    return col[f"_{attr}"]
-
-
-def _step_records(steps: Column, owner: Column, kind: str) -> Column:
-    return F.transform(
-        F.coalesce(steps, F.array().cast(f"array<{STEP_DDL}>")),
-        lambda s, k: F.struct(owner.alias("owner_path"), F.lit(kind).alias("owner_kind"), k.alias("pos"),
-                              *[_s(s, a).alias(a) for a in STEP_ATTRS]),
-    )
-
+def _renamed(attributes: list[tuple[str, str]], integers: set[str] = frozenset()) -> list[Column]:
+    return [(_attribute(a).try_cast("int") if n in integers else _attribute(a)).alias(n) for a, n in attributes]
 
-def _qual_records(quals: Column, owner: Column) -> Column:
-    return F.transform(
-        F.coalesce(quals, F.array().cast(f"array<{QUAL_DDL}>")),
-        lambda q, k: F.struct(owner.alias("node_path"), k.alias("pos"), *[_s(q, a).alias(a) for a in QUAL_ATTRS]),
-    )
-
-
-def _walk(deps: str, parent: str, depth: int, levels: int) -> str:
-    """SQL for flattening a dependency array and all its descendants into one array, in pre-order.
-
-    Each record carries the dependency's raw steps (``_i``) and qualifiers
-    (``_q``), so steps and qualifiers are read from this one walk without
-    walking the tree again. The walk is written as one SQL expression so the
-    whole nested expression is built in a single call, however deep.
-    """
-    d, k = f"d{depth}", f"k{depth}"
-    path = f"concat({parent}, '/', cast({k} AS STRING))"
-    fields = [f"'node_path', {path}", f"'parent_path', {parent}", f"'depth', {depth}", f"'pos', {k}"]
-    fields += [f"'{name}', {d}.`_{attr}`" for attr, name in DEP_ATTRS]
-    fields += [f"'_i', {d}.i", f"'_q', {d}.q"]
-    own = f"array(named_struct({', '.join(fields)}))"
-    body = f"concat({own}, {_walk(f'{d}.d', path, depth + 1, levels - 1)})" if levels > 1 else own
-    return f"flatten(transform(coalesce({deps}, CAST(array() AS array<{_dep_ddl(levels)}>)), ({d}, {k}) -> {body}))"
-
-
-def dependency_depth(members: DataFrame) -> int:
-    """How deep dependencies nest in the deepest program, at least 1."""
-    text = xml.strip_comments(member_text(members))
-    marks = F.regexp_extract_all(text, F.lit(xml.tag_pattern("d") + r"|</d\s*>"), F.lit(0))
-    level = F.aggregate(
-        marks,
-        F.struct(F.lit(0).alias("now"), F.lit(0).alias("deepest")),
-        lambda at, mark: F.struct(
-            (at["now"] + F.when(mark.startswith("</"), -1).when(mark.endswith("/>"), 0).otherwise(1)).alias("now"),
-            F.greatest(at["deepest"], at["now"] + F.when(mark.startswith("</"), 0).otherwise(1)).alias("deepest"),
-        ),
-    )
-    return max(1, members.filter(F.col("role") == ROLE_PROGRAM).select(F.max(level["deepest"])).first()[0] or 0)
 
-
-def parse_programs(members: DataFrame, max_depth: int) -> DataFrame:
-    """Parse each package's program member.
-
-    Returns package_id, member_path, ``p`` (the parsed document) and ``ok``.
-    """
-    rows = members.filter(F.col("role") == ROLE_PROGRAM)
-    text = xml.strip_comments(member_text(rows))
-    out = rows.select(
-        "package_id",
-        "member_path",
-        xml.parse(text, program_ddl(max_depth)).alias("p"),
-        text.rlike(r"^\s*(<\?xml[^>]*\?>)?\s*<export(?=[\s/>])").alias("_is_export"),
-    )
-    ok = F.col("p").isNotNull() & F.col(f"p.{xml.CORRUPT}").isNull() & F.col("_is_export")
-    return out.withColumn("ok", F.coalesce(ok, F.lit(False))).drop("_is_export")
-
-
-def algorithm_items(parsed: DataFrame) -> DataFrame:
-    """One row per algorithm item: package_id, node_path, seq struct, item struct."""
-    seqs = parsed.filter("ok").select("package_id", F.posexplode("p.seq").alias("spos", "s"))
-    items = seqs.select("package_id", "spos", "s", F.posexplode("s.item").alias("ipos", "it"))
-    path = F.when(F.col("ipos") == 0, F.col("spos").cast("string")).otherwise(
-        F.concat_ws(".", F.col("spos").cast("string"), F.col("ipos").cast("string"))
-    )
-    return items.select("package_id", path.alias("node_path"), "s", "it")
-
-
-def flat_program_arrays(parsed: DataFrame, max_depth: int) -> DataFrame:
-    """Per algorithm: arrays of all its dependencies, steps and qualifiers."""
-    items = algorithm_items(parsed)
-    nodes = items.select("package_id", F.col("node_path").alias("alg_path"), F.col("it.i").alias("alg_steps"),
-                         F.expr(_walk("it.d", "node_path", 1, max_depth)).alias("nodes"))
-    return nodes.select(
-        "package_id",
-        "alg_path",
-        F.transform("nodes", lambda n: n.dropFields("_i", "_q")).alias("deps"),
-        F.concat(
-            _step_records(F.col("alg_steps"), F.col("alg_path"), "algorithm"),
-            F.flatten(F.transform("nodes", lambda n: _step_records(n["_i"], n["node_path"], "dependency"))),
-        ).alias("steps"),
-        F.flatten(F.transform("nodes", lambda n: _qual_records(n["_q"], n["node_path"]))).alias("quals"),
-    )
+def unreadable_programs(elements: DataFrame) -> DataFrame:
+    """Programs that are not well-formed export documents: package_id, member_path."""
+    return _of_kind(elements, E.UNREADABLE).select("package_id", "member_path")
 
 
-def read_programs(parsed: DataFrame) -> DataFrame:
+def read_programs(elements: DataFrame) -> DataFrame:
     """One row per program with its fifteen export attributes renamed."""
-    return parsed.filter("ok").select("package_id", *[F.col(f"p._{a}").alias(n) for a, n in EXPORT_ATTRS])
+    return _of_kind(elements, E.EXPORT).select("package_id", *_renamed(EXPORT_ATTRS))
 
 
-def read_categories(parsed: DataFrame) -> DataFrame:
+def read_categories(elements: DataFrame) -> DataFrame:
     """One row per ``schema/categories/c`` at its 0-based position."""
-    c = parsed.filter("ok").select("package_id", F.posexplode("p.schema.categories.c").alias("pos", "c"))
-    return c.select("package_id", F.col("pos").cast("int"), *[F.col(f"c._{a}").alias(n) for a, n in CATEGORY_ATTRS])
+    return _of_kind(elements, E.CATEGORY).select("package_id", "pos", *_renamed(CATEGORY_ATTRS))
 
 
-def read_inputs(parsed: DataFrame) -> DataFrame:
+def read_inputs(elements: DataFrame) -> DataFrame:
     """One row per ``schema/inputs/iv``; ``index`` is an int (null if not one)."""
-    iv = parsed.filter("ok").select("package_id", F.posexplode("p.schema.inputs.iv").alias("pos", "iv"))
-    cols = []
-    for a, n in INPUT_ATTRS:
-        c = F.col(f"iv._{a}")
-        cols.append((c.try_cast("int") if n == "index" else c).alias(n))
-    return iv.select("package_id", F.col("pos").cast("int"), *cols)
+    return _of_kind(elements, E.INPUT).select("package_id", "pos", *_renamed(INPUT_ATTRS, INTEGERS))
 
 
-def read_algorithms(parsed: DataFrame) -> DataFrame:
+def read_algorithms(elements: DataFrame) -> DataFrame:
     """One row per algorithm with its sequence number."""
-    items = algorithm_items(parsed)
-    cols = []
-    for a, n in ITEM_ATTRS:
-        if n == "qual_type":
-            continue
-        c = F.col(f"it._{a}")
-        cols.append((c.try_cast("int") if n == "index" else c).alias(n))
-    return items.select(
+    return _of_kind(elements, E.ALGORITHM).select(
         "package_id",
-        "node_path",
-        F.col("s._n").try_cast("int").alias("sequence_number"),
-        F.col("s._u").alias("universal"),
-        F.col("s._n").alias("sequence_number_text"),
-        F.col("it._i").alias("index_text"),
-        *cols,
+        F.col("path").alias("node_path"),
+        _attribute("seq.n").try_cast("int").alias("sequence_number"),
+        _attribute("seq.u").alias("universal"),
+        _attribute("seq.n").alias("sequence_number_text"),
+        _attribute("i").alias("index_text"),
+        *_renamed([(a, n) for a, n in ITEM_ATTRS if n != "qual_type"], INTEGERS),
     )
 
 
-def flatten_dependencies(flat: DataFrame) -> DataFrame:
+def flatten_dependencies(elements: DataFrame) -> DataFrame:
     """One row per dependency at any depth, with node_path, parent_path and depth."""
-    d = flat.select("package_id", F.inline("deps"))
-    return d.select(
-        "package_id", "node_path", "parent_path", "depth", F.col("pos").cast("int"),
-        *[(F.col(n).try_cast("int") if n in ("index", "calc_index") else
-           (F.coalesce(F.col(n), F.lit("0")) if n == "universal" else F.col(n))).alias(n) for _, n in DEP_ATTRS],
-        F.col("index").alias("index_text"),
+    out = _of_kind(elements, E.DEPENDENCY).select(
+        "package_id", F.col("path").alias("node_path"), "parent_path", "depth", "pos", *_renamed(DEP_ATTRS, INTEGERS), _attribute("i").alias("index_text")
     )
+    return out.withColumn("universal", F.coalesce("universal", F.lit("0")))
 
 
 def classify_dependencies(deps: DataFrame) -> DataFrame:
@@ -242,28 +116,25 @@ def next_dependency(deps: DataFrame) -> DataFrame:
     )
 
 
-def read_qualifiers(flat: DataFrame) -> DataFrame:
+def read_qualifiers(elements: DataFrame) -> DataFrame:
     """One row per ``<q>`` criterion of a dependency."""
-    q = flat.select("package_id", F.inline("quals"))
-    return q.select(
-        "package_id", "node_path", F.col("pos").cast("int"),
-        F.col("i").try_cast("int").alias("i"), "v", "c", F.col("t").try_cast("int").alias("t"), "m",
+    return _of_kind(elements, E.QUALIFIER).select(
+        "package_id", F.col("parent_path").alias("node_path"), "pos",
+        _attribute("i").try_cast("int").alias("i"), _attribute("v").alias("v"), _attribute("c").alias("c"), _attribute("t").try_cast("int").alias("t"), _attribute("m").alias("m"),
     )
 
 
-def read_steps(flat: DataFrame) -> DataFrame:
+def read_steps(elements: DataFrame) -> DataFrame:
     """One row per step of an algorithm or dependency, with its owner."""
-    s = flat.select("package_id", F.inline("steps"))
-    return s.select(
-        "package_id", "owner_path", F.col("pos").cast("int"), "owner_kind",
-        F.col("n").try_cast("int").alias("n"), F.col("t").try_cast("int").alias("t"),
-        "ins", "ins_tar",
-        F.col("seq_t").try_cast("int").alias("seq_t"), F.col("seq_f").try_cast("int").alias("seq_f"),
-        F.col("n").alias("n_text"), F.col("t").alias("t_text"),
+    return _of_kind(elements, E.STEP).select(
+        "package_id", F.col("parent_path").alias("owner_path"), "pos", F.col("parent_kind").alias("owner_kind"),
+        _attribute("n").try_cast("int").alias("n"), _attribute("t").try_cast("int").alias("t"), _attribute("ins").alias("ins"), _attribute("ins_tar").alias("ins_tar"),
+        _attribute("seq_t").try_cast("int").alias("seq_t"), _attribute("seq_f").try_cast("int").alias("seq_f"),
+        _attribute("n").alias("n_text"), _attribute("t").alias("t_text"),
     )
 
 
-def validate_programs(parsed: DataFrame, algorithms: DataFrame, deps: DataFrame, steps: DataFrame) -> DataFrame:
+def validate_programs(programs: DataFrame, algorithms: DataFrame, deps: DataFrame, steps: DataFrame) -> DataFrame:
     """Every validation failure, one row per broken rule per element.
 
     Rules: the export has all fifteen attributes; algorithms have integer
@@ -272,10 +143,9 @@ def validate_programs(parsed: DataFrame, algorithms: DataFrame, deps: DataFrame,
     depth 1 also need prog_key, revision_key, program_id, version and
     date_last_modified.
     """
-    ok = parsed.filter("ok")
-    export = ok.select(
+    export = programs.select(
         "package_id",
-        F.explode(F.array(*[F.when(F.col(f"p._{a}").isNull(), F.lit(n)) for a, n in EXPORT_ATTRS])).alias("field"),
+        F.explode(F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for _, n in EXPORT_ATTRS])).alias("field"),
     ).filter(F.col("field").isNotNull()).select("package_id", F.lit("export").alias("element_path"), F.lit("required").alias("rule"), "field")
 
     def int_rule(df: DataFrame, path: Column, checks: list[tuple[str, str]]) -> DataFrame:

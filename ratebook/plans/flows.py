@@ -145,7 +145,7 @@ def export_plan(candidates: DataFrame, run_date, password: str | None = None):
     quarantine = (
         _q(broken, "unpack", "bad_archive")
         .unionByName(_q(opened.join(has_prog, "package_id", "left_anti"), "program", "missing_program"))
-        .unionByName(_q(p.parsed.filter(~F.col("ok")), "program", "bad_xml", F.col("member_path")))
+        .unionByName(_q(p.unreadable, "program", "bad_xml", F.col("member_path")))
         .unionByName(_q(bad, "validation", "invalid_program"))
     )
     return rows, docs, quarantine

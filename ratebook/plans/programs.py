@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratebook.operators import programs as G
 from ratebook.plans.common import inbox_members
 from ratebook.session import shared_dir
+from ratebook.sources.program_xml import read_elements
 
 DEFAULT_RUN_DATE = _dt.date(2026, 1, 1)
 
@@ -20,8 +20,7 @@ DEFAULT_RUN_DATE = _dt.date(2026, 1, 1)
 class Programs:
     """The flat program tables of one set of members."""
 
-    parsed: DataFrame
-    flat: DataFrame
+    unreadable: DataFrame
     programs: DataFrame
     categories: DataFrame
     inputs: DataFrame
@@ -32,27 +31,17 @@ class Programs:
 
 
 def programs_of(members: DataFrame) -> Programs:
-    """Parse each program once and derive its flat tables.
-
-    The flattened arrays are checkpointed to the shared folder: the walk over
-    all levels of dependencies is a very large expression, and cutting
-    the lineage there keeps every downstream plan small to analyze and lets a
-    lost executor resume from the written arrays instead of re-parsing.
-    """
-    shared_dir(members.sparkSession)
-    max_depth = G.dependency_depth(members)
-    parsed = G.parse_programs(members, max_depth).persist(StorageLevel.MEMORY_AND_DISK)
-    flat = G.flat_program_arrays(parsed, max_depth).checkpoint(eager=True)
+    """Read each program once and derive its flat tables; they share the persisted elements."""
+    elements = read_elements(members).persist(StorageLevel.MEMORY_AND_DISK)
     return Programs(
-        parsed=parsed,
-        flat=flat,
-        programs=G.read_programs(parsed),
-        categories=G.read_categories(parsed),
-        inputs=G.read_inputs(parsed),
-        algorithms=G.read_algorithms(parsed),
-        dependencies=G.classify_dependencies(G.flatten_dependencies(flat)),
-        qualifiers=G.read_qualifiers(flat),
-        steps=G.read_steps(flat),
+        unreadable=G.unreadable_programs(elements),
+        programs=G.read_programs(elements),
+        categories=G.read_categories(elements),
+        inputs=G.read_inputs(elements),
+        algorithms=G.read_algorithms(elements),
+        dependencies=G.classify_dependencies(G.flatten_dependencies(elements)),
+        qualifiers=G.read_qualifiers(elements),
+        steps=G.read_steps(elements),
     )
 
 
@@ -61,7 +50,7 @@ def inbox_programs(spark: SparkSession, root: str) -> Programs:
 
 
 def violations_of(p: Programs) -> DataFrame:
-    return G.validate_programs(p.parsed, p.algorithms, p.dependencies, p.steps)
+    return G.validate_programs(p.programs, p.algorithms, p.dependencies, p.steps)
 
 
 def valid_programs(p: Programs) -> DataFrame:
@@ -132,7 +121,5 @@ def program_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def category_paths(spark: SparkSession, root: str) -> DataFrame:
     """Each category's chain of ancestors up to its root."""
-    from ratebook.session import shared_dir
-
     shared_dir(spark)
     return G.category_paths(spark, inbox_programs(spark, root).categories)

@@ -26,10 +26,27 @@ def test_deep_dependencies_are_kept(spark):
     text = f'<export sub="s"><seq n="1"><item i="1">{nested}</item></seq></export>'
     found = programs_of(members_df(spark, {"deep": {"1.xml": text}}))
     assert found.dependencies.count() == 24 and found.steps.count() == 1
-    failures = validate_programs(found.parsed, found.algorithms, found.dependencies, found.steps).select("rule").distinct().collect()
+    failures = validate_programs(found.programs, found.algorithms, found.dependencies, found.steps).select("rule").distinct().collect()
     assert {r.rule for r in failures} <= {"required", "integer"}
 
 
+def test_a_thousand_levels_leave_other_packages_alone(spark):
+    nested = "".join(f'<d i="{n}" t="6"><q i="{n}" c="c{n}"/>' for n in range(1000)) + '<i n="1" t="0" ins="GI_1"/>' + "</d>" * 1000
+    texts = {
+        "deep": f'<export sub="s"><seq n="1"><item i="1">{nested}</item></seq></export>',
+        "flat": '<export sub="s"><seq n="1"><item i="1"><d i="5" t="4"/></item><item i="2"/></seq><other><seq n="9"><item/></seq></other></export>',
+        "cut": f'<export sub="s"><seq n="1"><item i="1">{nested[:5000]}',
+    }
+    found = programs_of(members_df(spark, {p: {"1.xml": t} for p, t in texts.items()}))
+    deep = {r.depth: r for r in found.dependencies.filter("package_id = 'deep'").collect()}
+    assert sorted(deep) == list(range(1, 1001)) and all(deep[n].parent_path == deep[n - 1].node_path for n in range(2, 1001))
+    assert found.qualifiers.filter("package_id = 'deep'").count() == 1000
+    assert [r.owner_path for r in found.steps.collect()] == [deep[1000].node_path]
+    assert [(r.node_path, r["index"]) for r in found.dependencies.filter("package_id = 'flat'").collect()] == [("0/0", 5)]
+    assert sorted(r.node_path for r in found.algorithms.filter("package_id = 'flat'").collect()) == ["0", "0.1"]
+    assert [r.package_id for r in found.unreadable.collect()] == ["cut"]
+
+
 def test_long_instructions_decode(spark):
     terms = rules.step_terms(steps(spark, rules.O.TERMS, "GI_10" * 20_000 + "+{5}", "-GI_10+{5}"))
     got = {(r.step_pos, r.pos): (r.operand, r.op) for r in terms.filter("step_pos = 1").collect()}

@@ -44,7 +44,7 @@ def test_nested_dependencies_are_read_to_their_full_depth(spark):
     m = members_df(spark, {"pkg": {"p.xml": deep}})
     p = programs_of(m)
     assert sorted(r.depth for r in p.dependencies.collect()) == [1, 2, 3]
-    assert G.validate_programs(p.parsed, p.algorithms, p.dependencies, p.steps).collect() == []
+    assert G.validate_programs(p.programs, p.algorithms, p.dependencies, p.steps).collect() == []
 
 
 def test_effective_dates(spark):
