@@ -26,6 +26,7 @@ from ratebook.sinks import archive as S
 from ratebook.sinks import exports as X
 from ratebook.sinks import files as W
 from ratebook.sinks import rate_tables as RT
+from ratebook.sinks.objects import one_per_key, write_objects
 from ratebook.sources import inbox as I
 from ratebook.sources import manifests as M
 from ratebook.sources.members import ROLE_PROGRAM, ROLE_TABLE, classify_members
@@ -96,17 +97,16 @@ def run_archive(spark: SparkSession, plan: ArchivePlan, root: str, prefix: str =
     tags = H.object_tags(records, TAG_KEYS)
     objects = S.archive_members(plan.members, plan.archived, tags, prefix)
     objects = W.date_folders(objects, "bucket_date")
-    new_objects = W.append_new(spark, objects, f"{root}/objects", "object_key", "parquet", ["year", "month", "day"])
+    W.append_new(spark, objects, f"{root}/objects", "object_key", "parquet", ["year", "month", "day"])
     manifest = S.package_manifest(records, plan.archived, objects.select("package_id", "object_key"))
     manifest = W.date_folders(manifest.withColumn("bucket_date", F.col("bucket_date").cast("string")), "bucket_date")
-    W.append_new(spark, manifest, f"{root}/manifest", "package_id", "json", ["year", "month", "day"])
+    W.merge_records(spark, manifest, f"{root}/manifest", "package_id", ["year", "month", "day"])
     W.append_new(spark, plan.quarantine.withColumn("_k", F.concat_ws("|", "package_id", F.coalesce("member_path", F.lit("")),
                                                                       "stage", "reason")),
                  f"{root}/quarantine", "_k", "parquet")
     result = plan.archived.select(*ARCHIVED_COLUMNS)
-    W.append_new(spark, result, f"{root}/archived", "package_id", "parquet")
-    new_objects.unpersist()
-    return spark.read.parquet(f"{root}/archived")
+    W.merge_records(spark, W.date_folders(result, "bucket_date"), f"{root}/archived", "package_id", ["year", "month", "day"], "parquet")
+    return spark.read.parquet(f"{root}/archived").select(*ARCHIVED_COLUMNS)
 
 
 def archive_packages_job(spark: SparkSession, inbox: DataFrame, root: str, password: str | None = None) -> DataFrame:
@@ -162,19 +162,22 @@ def run_export(spark: SparkSession, rows: DataFrame, docs: DataFrame, quarantine
     """
     shared_dir(spark)
     rows = rows.checkpoint(eager=True)
-    keyed = docs.join(rows.select("package_id", "s3_key", "effective_day"), "package_id")
-    keyed = W.date_folders(keyed, "effective_day").drop("effective_day")
-    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month", "day", "s3_key").json(f"{root}/documents"))
-    man = X.version_records(rows).withColumn("day", F.date_format(F.to_date(F.regexp_extract("s3_key", r"([0-9]{4}/[0-9]{2}/[0-9]{2})", 1), "yyyy/MM/dd"), "yyyy-MM-dd"))
-    W.append_new(spark, man, f"{root}/version_manifest", "s3_key", "json", ["day"])
+    filed = one_per_key(rows, "s3_key")
+    write_objects(docs.join(filed.select("package_id", F.col("s3_key").alias("key")), "package_id").withColumnRenamed("doc", "content"), root)
+    merge_version_records(spark, X.version_records(filed), root)
     W.append_new(spark, quarantine.withColumn("_k", F.concat_ws("|", "package_id", F.coalesce("member_path", F.lit("")),
                                                                "stage", "reason")), f"{root}/quarantine", "_k", "parquet")
-    W.append_new(spark, rows.select(*EXPORT_COLUMNS), f"{root}/exports", "package_id", "parquet")
+    W.merge_records(spark, W.date_folders(rows.select(*EXPORT_COLUMNS), "effective_day"), f"{root}/exports", "package_id", ["year", "month", "day"], "parquet")
     W.append_new(spark, X.markers(rows, suffix), f"{root}/ledger", "marker_path", "parquet")
     return rows.select(*EXPORT_COLUMNS)
 
 
+def merge_version_records(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """One manifest line for each exported document, in the folder of its day; a new export replaces the line."""
+    day = F.regexp_replace(F.regexp_extract("s3_key", r"([0-9]{4}/[0-9]{2}/[0-9]{2})", 1), "/", "-")
+    return W.merge_records(spark, records.withColumn("day", day), f"{root}/version_manifest", "s3_key", ["day"])
+
+
 def ledger(spark: SparkSession, marks: DataFrame, root: str) -> DataFrame:
     """Processed markers: the given ledger plus markers this job recorded under ``root``."""
     mine = W.existing(spark, f"{root}/ledger", "parquet", "marker_path string")
@@ -269,33 +272,46 @@ def export_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repackage_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Each package rebuilt as a flat export archive, stored as rows by export path."""
+    """Each package rebuilt as a flat export archive, written at its export path.
+
+    Of packages with the same path, the one with the greatest package_id is written.
+    """
     members = common.inbox_members(spark, root)
     headers = H.read_headers(members)
     files = S.flat_export_members(members, S.export_headers(headers))
-    out = S.repackage_exports(files, S.export_path(headers))
-    target = output_root(spark, "exports")
-    out.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    shared_dir(spark)
+    out = S.repackage_exports(files, S.export_path(headers)).checkpoint(eager=True)
+    write_objects(one_per_key(out, "export_path").withColumnRenamed("export_path", "key"), output_root(spark, "exports"))
+    return out
 
 
 def export_programs(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """One nested program document per package with a valid program."""
+    """One nested program document per package with a valid program, written at its key.
+
+    Of packages with the same key, the document of the greatest package_id is written.
+    """
     packages = common.inbox_packages(spark, root)
     rows, docs, _ = export_plan(packages.select("package_id", "file_name", "content"), run_date)
-    return docs.join(rows.select("package_id", F.col("s3_key").alias("key")), "package_id").select(
-        "package_id", "key", "rating_table_count", "doc")
+    shared_dir(spark)
+    keyed = docs.join(rows.select("package_id", F.col("s3_key").alias("key")), "package_id")
+    out = keyed.select("package_id", "key", "rating_table_count", "doc").checkpoint(eager=True)
+    write_objects(one_per_key(out, "key").withColumnRenamed("doc", "content"), output_root(spark, "export"))
+    return out
 
 
 def version_manifest(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """The version manifest record of every export, flagged new unless already listed."""
+    """The version manifest record of every export, flagged new unless already listed.
+
+    Packages of one name and day share a key; the record is that of the greatest package_id.
+    """
     packages = common.inbox_packages(spark, root)
     rows, _, _ = export_plan(packages.select("package_id", "file_name", "content"), run_date)
-    recs = X.version_records(rows)
+    recs = X.version_records(one_per_key(rows, "s3_key"))
     listed = M.parse_manifests(common.manifest_lines(spark, root), M.VERSION).select(F.col("r.s3_key").alias("s3_key")).distinct()
     flagged = recs.join(listed.withColumn("_listed", F.lit(True)), "s3_key", "left")
-    out = flagged.select(*recs.columns, F.col("_listed").isNull().alias("new"))
-    out.filter("new").drop("new").write.mode("append").json(output_root(spark, "version-manifest"))
+    shared_dir(spark)
+    out = flagged.select(*recs.columns, F.col("_listed").isNull().alias("new")).checkpoint(eager=True)
+    merge_version_records(spark, out.filter("new").drop("new"), output_root(spark, "version-manifest"))
     return out
 
 

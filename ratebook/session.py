@@ -64,10 +64,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def output_root(spark: SparkSession, name: str) -> str:
     """Where a named job writes when the caller gives no root.
 
-    ``ratebook.output.root`` in the session conf wins; otherwise a fresh
-    folder under the shared checkpoint folder.
+    ``ratebook.output.root`` in the session conf wins: a job always finds its
+    earlier output there. Without it, each call gets a fresh folder under the
+    shared checkpoint folder.
     """
     root = spark.conf.get("ratebook.output.root", None)
     if root:
-        return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+        return os.path.join(root, name)
     return scratch_path(spark, name)
