@@ -38,8 +38,29 @@ def _with_parent(df: DataFrame, scope: str) -> DataFrame:
 # ---------------------------------------------------------------- lookups
 
 
-# Most bands one program version may hold for the array lookup in rate_lookup.
-BAND_ARRAY_LIMIT = 10_000
+VERSION = ["program_id", "program_version"]
+
+
+def band_grid(bands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spread each program version's bands over a grid with as many cells as it has bands.
+
+    ``bands`` has program_id, program_version, band_low, band_high, row_pos and factor. Returns the
+    grids (start and width of the cells) and the bands of each cell, in row order. A band
+    stands in every cell that it touches, so whoever knows a value's cell finds all bands that
+    may hold it. Bands without both bounds hold nothing.
+    """
+    bands = bands.filter(F.col("band_low") < F.col("band_high"))
+    width = (F.max("band_high").cast("double") - F.min("band_low").cast("double")) / F.count("*")
+    grids = bands.groupBy(*VERSION).agg(F.min("band_low").alias("_start"), width.alias("_width"))
+    touched = F.sequence(grid_cell(F.col("band_low")), grid_cell(F.col("band_high")))
+    placed = bands.join(grids, VERSION).select(*VERSION, "row_pos", "band_low", "band_high", "factor", F.explode(touched).alias("_cell"))
+    band = F.struct("row_pos", "band_low", "band_high", "factor")
+    return grids, placed.groupBy(*VERSION, "_cell").agg(F.array_sort(F.collect_list(band)).alias("_bands"))
+
+
+def grid_cell(value: Column) -> Column:
+    """The cell of a value; greater values never have smaller cells."""
+    return F.floor((value.cast("double") - F.col("_start").cast("double")) / F.col("_width"))
 
 
 def rate_lookup(policies: DataFrame, factors: DataFrame, territory_table: str = "territory_factor",
@@ -52,48 +73,27 @@ def rate_lookup(policies: DataFrame, factors: DataFrame, territory_table: str =
     band_high`` where value is the roof age read as a number. Among matches
     the smallest ``row_pos`` wins; no match gives 1.000000 and matched false.
 
-    Equality lookups are reduced to one row per key before the join, so the
-    join never multiplies policies. Bands are gathered per program version
-    into one array in row order when the largest group holds at most
-    ``BAND_ARRAY_LIMIT`` rows (measured first), so the book is never shuffled;
-    larger band tables use a range join and a per-policy minimum instead.
+    All lookups are joins on equal keys with at most one partner for each
+    policy: territories by their text, bands by the cell of a grid
+    (``band_grid``). So policies are never multiplied, and small rate tables
+    are sent to the policies instead of shuffling the book.
     ``keep`` names policy columns to carry through, so callers that need them
     do not join the book back to the factors.
     """
     value = band_value if band_value is not None else F.col("roof_age_text").try_cast(DEC)
-    keys = ["program_id", "program_version"]
     terr = (
         factors.filter((F.col("table_name") == territory_table) & F.col("territory").isNotNull())
-        .groupBy(*keys, "territory")
+        .groupBy(*VERSION, "territory")
         .agg(F.min_by("factor", "row_pos").alias("territory_factor"))
     )
-    keep = [c for c in (keep or []) if c not in ("policy_id", *keys, "territory")]
-    p = policies.select("policy_id", *keys, "territory", *keep, value.alias("_band_value"))
-    with_terr = p.join(terr, [*keys, "territory"], "left")
-    bands = factors.filter(F.col("table_name") == band_table).select(
-        F.col("program_id").alias("_bp"), F.col("program_version").alias("_bv"), "band_low", "band_high", "row_pos",
-        F.col("factor").alias("_bf"),
-    )
-    cond = (
-        (F.col("program_id") == F.col("_bp")) & (F.col("program_version") == F.col("_bv"))
-        & (F.col("band_low") <= F.col("_band_value")) & (F.col("_band_value") < F.col("band_high"))
-    )
-    largest = bands.groupBy("_bp", "_bv").count().agg(F.max("count")).first()[0] or 0
-    if largest <= BAND_ARRAY_LIMIT:
-        # Each program version's bands as one array in row order: the policies
-        # join it on equality keys (at most one row each, no shuffle of the
-        # book) and take the first band holding their value.
-        per_key = bands.groupBy("_bp", "_bv").agg(
-            F.array_sort(F.collect_list(F.struct("row_pos", "band_low", "band_high", "_bf"))).alias("_bands"))
-        joined = with_terr.join(per_key, (F.col("program_id") == F.col("_bp")) & (F.col("program_version") == F.col("_bv")),
-                                "left")
-        holding = F.filter("_bands", lambda b: (b["band_low"] <= F.col("_band_value")) & (F.col("_band_value") < b["band_high"]))
-        out = joined.withColumn("roof_factor", F.try_element_at(holding, F.lit(1))["_bf"])
-    else:
-        hits = with_terr.select("policy_id", *keys, "_band_value").join(bands, cond).groupBy("policy_id").agg(
-            F.min_by("_bf", "row_pos").alias("roof_factor")
-        )
-        out = with_terr.join(hits, "policy_id", "left")
+    keep = [c for c in (keep or []) if c != "policy_id"]
+    carried = [c for c in keep if c not in (*VERSION, "territory")]
+    p = policies.select("policy_id", *VERSION, "territory", *carried, value.alias("_band_value"))
+    grids, cells = band_grid(factors.filter(F.col("table_name") == band_table))
+    out = p.join(terr, [*VERSION, "territory"], "left").join(grids, VERSION, "left")
+    out = out.withColumn("_cell", grid_cell(F.col("_band_value"))).join(cells, [*VERSION, "_cell"], "left")
+    holding = F.filter("_bands", lambda b: (b["band_low"] <= F.col("_band_value")) & (F.col("_band_value") < b["band_high"]))
+    out = out.withColumn("roof_factor", F.try_element_at(holding, F.lit(1))["factor"])
     return out.select(
         "policy_id",
         *keep,
@@ -104,6 +104,18 @@ def rate_lookup(policies: DataFrame, factors: DataFrame, territory_table: str =
     )
 
 
+def factor_coverage(policies: DataFrame, factors: DataFrame) -> DataFrame:
+    """Per program version, how many policies find no territory factor, no roof-age factor, or lack either."""
+    age = F.col("roof_age_text").try_cast("decimal(38,18)")
+    found = rate_lookup(policies, factors, band_value=age, keep=VERSION)
+    return found.groupBy(*VERSION).agg(
+        F.count("*").alias("policy_count"),
+        F.count_if(~F.col("territory_matched")).alias("territory_misses"),
+        F.count_if(~F.col("roof_matched")).alias("roof_misses"),
+        F.count_if(~F.col("territory_matched") | ~F.col("roof_matched")).alias("missed_policies"),
+    )
+
+
 # ---------------------------------------------------------------- arithmetic
 
 
@@ -442,19 +454,52 @@ def check_input_types(policies: DataFrame) -> DataFrame:
     )
 
 
+def premium(vehicle_rate: str) -> Column:
+    """Coverage / 1000 * territory factor * roof factor, plus ``vehicle_rate`` times the vehicle total, half up to 2 places."""
+    base = F.col("coverage_amount").cast("decimal(20,2)") / F.lit(1000) * F.col("territory_factor") * F.col("roof_factor")
+    extra = F.lit(vehicle_rate).cast("decimal(4,2)") * F.coalesce(F.col("_veh"), F.lit(0).cast("decimal(38,2)"))
+    return F.round(base + extra, 2).try_cast("decimal(18,2)")
+
+
+def vehicle_totals(items: DataFrame) -> DataFrame:
+    return category_totals(items, "vehicle", "all").select("policy_id", F.col("total").alias("_veh"))
+
+
 def price_policies(policies: DataFrame, items: DataFrame, factors: DataFrame, vehicle_rate: str = "0.01") -> DataFrame:
     """Price the book: factors, arithmetic with rounding, item totals and failures.
 
-    premium = round half up to 2 places of coverage / 1000 * territory factor
-    * roof factor, plus ``vehicle_rate`` times the policy's vehicle total.
     failed when the roof band matched nothing or the term ends before it
     starts.
     """
     f = rate_lookup(policies, factors, keep=["coverage_amount", "effective_date", "expiry_date"])
-    veh = category_totals(items, "vehicle", "all").select("policy_id", F.col("total").alias("_veh"))
-    j = f.join(veh, "policy_id", "left")
-    base = F.col("coverage_amount").cast("decimal(20,2)") / F.lit(1000) * F.col("territory_factor") * F.col("roof_factor")
-    extra = F.lit(vehicle_rate).cast("decimal(4,2)") * F.coalesce(F.col("_veh"), F.lit(0).cast("decimal(38,2)"))
-    premium = F.round(base + extra, 2).try_cast("decimal(18,2)")
+    j = f.join(vehicle_totals(items), "policy_id", "left")
     failed = (~F.col("roof_matched")) | F.coalesce(F.col("expiry_date") < F.col("effective_date"), F.lit(False))
-    return j.select("policy_id", premium.alias("premium"), failed.alias("failed"))
+    return j.select("policy_id", premium(vehicle_rate).alias("premium"), failed.alias("failed"))
+
+
+def newest_versions(factors: DataFrame) -> DataFrame:
+    """The greatest version, as a number, that each program has factors for; other texts never count."""
+    number = F.col("program_version").try_cast("decimal(38,18)")
+    newest = F.max(F.when(number.isNotNull(), F.struct(number.alias("number"), F.col("program_version").alias("text"))))
+    return factors.groupBy("program_id").agg(newest["text"].alias("new_version"))
+
+
+def rate_change_impact(policies: DataFrame, items: DataFrame, factors: DataFrame, vehicle_rate: str = "0.01") -> DataFrame:
+    """How premiums move when every program takes its newest factors.
+
+    Each policy is priced twice in one pass over the book, under its own version's factors and
+    under the newest; without newer factors its premium stays. One row for each program version
+    of the policies. Totals and movements count policies that have a premium.
+    """
+    looked_up = ["coverage_amount", "territory", "roof_age_text"]
+    book = policies.join(newest_versions(factors), "program_id", "left").join(vehicle_totals(items), "policy_id", "left")
+    now = rate_lookup(book, factors, keep=[*VERSION, *looked_up, "new_version", "_veh"]).withColumn("current", premium(vehicle_rate))
+    under_new = now.select("policy_id", "program_id", F.col("program_version").alias("own_version"), F.col("new_version").alias("program_version"), *looked_up, "_veh", "current")
+    then = rate_lookup(under_new, factors, keep=[*VERSION, "own_version", "coverage_amount", "_veh", "current"])
+    priced = then.withColumn("new", F.when(F.col("program_version").isNull(), F.col("current")).otherwise(premium(vehicle_rate)))
+    return priced.groupBy("program_id", F.col("own_version").alias("program_version"), F.col("program_version").alias("new_version")).agg(
+        F.count("*").alias("policy_count"), F.count("current").alias("priced_count"),
+        F.sum("current").cast("decimal(38,2)").alias("current_total"), F.sum("new").cast("decimal(38,2)").alias("new_total"),
+        F.count_if(F.col("new") > F.col("current")).alias("increased"), F.count_if(F.col("new") < F.col("current")).alias("decreased"),
+        F.count_if(F.col("new") == F.col("current")).alias("unchanged"),
+    )

@@ -114,6 +114,16 @@ def price_policies(spark: SparkSession, root: str) -> DataFrame:
     return V.price_policies(policies(spark, root), policy_items(spark, root), rate_factors(spark, root))
 
 
+def factor_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per program version, how many policies would find no factor."""
+    return V.factor_coverage(policies(spark, root), rate_factors(spark, root))
+
+
+def rate_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How the book's premiums move under each program's newest factors."""
+    return V.rate_change_impact(policies(spark, root), policy_items(spark, root), rate_factors(spark, root))
+
+
 # Reference SQL for the queries above, over the same tables as DuckDB views.
 # Each states the result independently of the Spark operators.
 
@@ -272,3 +282,34 @@ SELECT p.policy_id,
        (NOT f.roof_matched) OR COALESCE(p.expiry_date < p.effective_date, FALSE) AS failed
 FROM policies p JOIN f ON f.policy_id = p.policy_id LEFT JOIN veh v ON v.policy_id = p.policy_id
 """
+
+FACTOR_COVERAGE_SQL = f"""
+WITH f AS ({RATE_LOOKUP_SQL})
+SELECT p.program_id, p.program_version, count(*) AS policy_count,
+       count(*) FILTER (NOT f.territory_matched) AS territory_misses,
+       count(*) FILTER (NOT f.roof_matched) AS roof_misses,
+       count(*) FILTER (NOT f.territory_matched OR NOT f.roof_matched) AS missed_policies
+FROM policies p JOIN f USING (policy_id)
+GROUP BY p.program_id, p.program_version
+"""
+
+_BOOK_UNDER_NEW = """
+SELECT p.* REPLACE (n.new_version AS program_version)
+FROM main.policies p LEFT JOIN newest n USING (program_id)
+"""
+
+RATE_CHANGE_IMPACT_SQL = f"""
+WITH newest AS (
+  SELECT program_id, arg_max(program_version, (TRY_CAST(program_version AS DECIMAL(38,18)), program_version)) AS new_version
+  FROM rate_factors WHERE TRY_CAST(program_version AS DECIMAL(38,18)) IS NOT NULL GROUP BY program_id),
+own AS ({PRICE_POLICIES_SQL}),
+changed AS (WITH policies AS ({_BOOK_UNDER_NEW}) {PRICE_POLICIES_SQL.strip().replace("WITH ", ", ", 1)}),
+moved AS (
+  SELECT p.program_id, p.program_version, n.new_version, own.premium AS now,
+         CASE WHEN n.new_version IS NULL THEN own.premium ELSE changed.premium END AS later
+  FROM main.policies p LEFT JOIN newest n USING (program_id) JOIN own USING (policy_id) JOIN changed USING (policy_id))
+SELECT program_id, program_version, new_version, count(*) AS policy_count, count(now) AS priced_count,
+       sum(now) AS current_total, sum(later) AS new_total, count(*) FILTER (later > now) AS increased,
+       count(*) FILTER (later < now) AS decreased, count(*) FILTER (later = now) AS unchanged
+FROM moved GROUP BY ALL
+"""

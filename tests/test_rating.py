@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ from ratebook.plans import rating as P
 
 QUERIES = ["rate_lookup", "apply_factors", "apply_rules", "category_conditions", "category_totals", "rank_items",
            "rank_by_usage", "get_item", "set_item", "derive_dates", "derive_strings", "derive_numbers",
-           "check_input_types", "price_policies"]
+           "check_input_types", "price_policies", "factor_coverage", "rate_change_impact"]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,7 @@ def test_matches_reference_sql(spark, sf001, con, name):
     assert oracle.diff(got, con, getattr(P, name.upper() + "_SQL")) == []
 
 
-@pytest.mark.parametrize("name", ["rank_items", "category_conditions", "get_item", "price_policies"])
+@pytest.mark.parametrize("name", ["rank_items", "category_conditions", "get_item", "price_policies", "rate_lookup", "factor_coverage", "rate_change_impact"])
 def test_odd_rows_match_reference_sql(spark, data_dir, name):
     import os
 
@@ -74,12 +75,18 @@ def test_month_difference_rule(spark):
     assert r.term_months == 0 and r.term_days == 29 and r.insured_age_years is None
 
 
-def test_band_lookup_paths_agree(spark, sf001, monkeypatch):
-    from ratebook.operators import rating as V
-    from ratebook.plans import rating as P
-
-    by_array = P.rate_lookup(spark, sf001)
-    monkeypatch.setattr(V, "BAND_ARRAY_LIMIT", 0)
-    by_join = P.rate_lookup(spark, sf001)
-    assert by_array.count() == by_join.count()
-    assert by_array.exceptAll(by_join).count() == 0
+def test_bands_of_any_number_and_overlap(spark):
+    rng = random.Random(6)
+    bands = [(rng.randrange(1000), rng.choice([1, 5, 40, 3000])) for _ in range(400)] + [(5, 0), (9, -3)]
+    factors = [(i, "roof_age_factor", "p", "1", i, None, Decimal(low) / 10, Decimal(low + size) / 10, Decimal(i)) for i, (low, size) in enumerate(bands)]
+    factors += [(900, "roof_age_factor", "p", "1", 900, None, None, Decimal(9), Decimal(1)), (901, "roof_age_factor", "q", "1", 1, None, Decimal(0), Decimal(1), Decimal(7))]
+    schema = "factor_id bigint, table_name string, program_id string, program_version string, row_pos int, territory string, band_low decimal(18,2), band_high decimal(18,2), factor decimal(18,6)"
+    ages = [*(str(n / 20) for n in range(0, 9000, 7)), "-1", "x", None, "1e300"]
+    policies = [(None if i % 5 else 1, "p" if i % 9 else "r", "1", None, age) for i, age in enumerate(ages)]  # ids repeat or are missing
+    book = spark.createDataFrame(policies, "policy_id bigint, program_id string, program_version string, territory string, roof_age_text string")
+    got = V.rate_lookup(book, spark.createDataFrame(factors, schema), keep=["program_id", "roof_age_text"]).collect()
+    assert len(got) == len(policies)
+    for r in got:
+        age = float(r.roof_age_text) * 10 if r.roof_age_text not in ("x", None, "1e300") and r.program_id == "p" else None
+        first = next((i for i, (low, size) in enumerate(bands) if age is not None and low <= age < low + size), None)
+        assert (r.roof_matched, r.roof_factor) == (first is not None, Decimal(1 if first is None else first))
