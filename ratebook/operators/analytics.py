@@ -32,6 +32,32 @@ def changed_tables(catalog: DataFrame) -> DataFrame:
     return prev.select(*keys, "program_version", "previous_version", status.alias("status"))
 
 
+def rate_table_changes(catalog: DataFrame, merged_rows: DataFrame) -> DataFrame:
+    """Rate-table rows added or removed between consecutive versions of a program.
+
+    Rows compare by their cells as written, repeats counted: a row that stood three times and now
+    stands once was removed twice. Each row counts for its own version and against the
+    next one, so one aggregation compares all versions. Tables without a name, with a malformed
+    file or with a version that is not a number are left out; of packages that repeat a version
+    the greatest counts.
+    """
+    keys = ["carrier_id", "line_of_business", "program_id", "table_name"]
+    usable = catalog.filter((F.col("table_name") != "") & F.col("all_well_formed") & version_number("program_version").isNotNull())
+    chosen = usable.groupBy(*keys, "program_version").agg(F.max(F.struct("package_id", "table_index")).alias("table"))
+    w = Window.partitionBy(*keys).orderBy(version_number("program_version"), "program_version")
+    versions = chosen.select(
+        *keys, "table.*", "program_version", F.lag("program_version").over(w).alias("previous_version"), F.lead("program_version").over(w).alias("next_version")
+    )
+    here = F.when(F.col("previous_version").isNotNull(), F.struct("program_version", "previous_version", F.lit(1).alias("copies")))
+    then = F.when(F.col("next_version").isNotNull(), F.struct(
+        F.col("next_version").alias("program_version"), F.col("program_version").alias("previous_version"), F.lit(-1).alias("copies")))
+    rows = merged_rows.join(versions, ["package_id", "table_index"]).select(
+        *keys, F.coalesce("values_raw", F.lit("")).alias("row_text"), F.explode(F.array_compact(F.array(here, then))).alias("v"))
+    moved = rows.groupBy(*keys, "v.program_version", "v.previous_version", "row_text").agg(F.sum("v.copies").alias("copies")).filter("copies != 0")
+    change = F.when(F.col("copies") > 0, F.lit("added")).otherwise(F.lit("removed"))
+    return moved.select(*keys, "program_version", "previous_version", "row_text", change.alias("change"), F.abs("copies").alias("copies"))
+
+
 def element_signatures(algorithms: DataFrame, deps: DataFrame, steps: DataFrame) -> DataFrame:
     """(package_id, kind, node_path, sig) for every algorithm and dependency.
 

@@ -66,7 +66,7 @@ BARE_AMPERSAND_RE = r"&(?!(amp|lt|gt|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)"
 
 
 def table_file_tags(members: DataFrame) -> DataFrame:
-    """Each table file with its header tag, row tags and a well-formed flag.
+    """Each table file with its header tag, its text, a count of its rows and a well-formed flag.
 
     A file is well formed when, comments removed, it has a ``lkupvars``
     root that is closed at the end, every ``<r`` opening is a complete tag,
@@ -86,7 +86,8 @@ def table_file_tags(members: DataFrame) -> DataFrame:
     out = out.select(
         *[c for c in out.columns if c != "_text"],
         xml.first_tag(F.col("_text"), "l").alias("header_tag"),
-        xml.tags(F.col("_text"), "r").alias("row_tags"),
+        F.regexp_count(F.col("_text"), F.lit(xml.tag_pattern("r"))).alias("n_rows"),
+        F.col("_text").alias("text"),
         xml.count_openings(F.col("_text"), "r").alias("_openings"),
         F.col("_text").rlike(BARE_AMPERSAND_RE).alias("_bare"),
         (body.rlike(r"^<lkupvars(?=[\s/>])") & (F.col("_text").rlike(r"</lkupvars>\s*$") | body.rlike(r"^<lkupvars[^>]*/>\s*$"))).alias("_rooted"),
@@ -95,26 +96,33 @@ def table_file_tags(members: DataFrame) -> DataFrame:
     out = out.withColumn("header", hdr)
     ok = (
         F.col("_rooted")
-        & (F.col("_openings") == F.size("row_tags"))
+        & (F.col("_openings") == F.col("n_rows"))
         & ~F.col("_bare")
         & F.coalesce(F.col(f"header.{xml.CORRUPT}").isNull(), F.lit(True))
     )
     return out.withColumn("well_formed", F.coalesce(ok, F.lit(False))).drop("_openings", "_rooted", "_bare")
 
 
+def _cells(v: Column) -> Column:
+    return F.when(v.isNull() | (v == ""), F.array().cast("array<string>")).otherwise(F.split(v, CELL_SEPARATOR, -1))
+
+
 def read_table_files(file_tags: DataFrame) -> DataFrame:
     """One row per table file with its nine header attributes and counted rows.
 
-    ``row_count`` counts ``<r>`` elements, never the header's table_count.
+    ``row_count`` counts ``<r>`` elements, never the header's table_count;
+    ``first_width`` is the cell count of the first one. Rows are not parsed.
     A file that is not well formed has null attributes and row count.
     """
     wf = F.col("well_formed")
+    first_row = xml.parse(xml.self_closed(xml.first_tag(F.col("text"), "r")), ROW_DDL)
     attrs = [F.when(wf, F.coalesce(F.col(f"header._{a}"), F.lit(""))).alias(a) for a in FILE_HEADER_ATTRS]
     return file_tags.select(
         *FILE_KEY,
         "member_path",
         *attrs,
-        F.when(wf, F.size("row_tags").cast("long")).alias("row_count"),
+        F.when(wf, F.col("n_rows").cast("long")).alias("row_count"),
+        F.when(wf & (F.col("n_rows") > 0), F.size(_cells(first_row["_v"]))).alias("first_width"),
         wf,
     )
 
@@ -127,7 +135,7 @@ def read_table_rows(file_tags: DataFrame) -> DataFrame:
     cells and spaces, and an empty or missing ``v`` gives ``[]``. ``d`` and
     ``q`` stay text. ``bad_row`` marks a tag that does not parse.
     """
-    rows = file_tags.filter("well_formed").select(*FILE_KEY, F.posexplode("row_tags").alias("pos", "tag"))
+    rows = file_tags.filter("well_formed").select(*FILE_KEY, F.posexplode(xml.tags(F.col("text"), "r")).alias("pos", "tag"))
     rows = rows.select(*FILE_KEY, "pos", xml.parse(xml.self_closed(F.col("tag")), ROW_DDL).alias("r"))
     v = F.col("r._v")
     return rows.select(
@@ -135,9 +143,7 @@ def read_table_rows(file_tags: DataFrame) -> DataFrame:
         "pos",
         F.coalesce(F.col("r._i"), F.lit("")).alias("row_id"),
         v.alias("values_raw"),
-        F.when(v.isNull() | (v == ""), F.array().cast("array<string>")).otherwise(F.split(v, CELL_SEPARATOR, -1)).alias(
-            "values_split"
-        ),
+        _cells(v).alias("values_split"),
         F.col("r._d").alias("dlm_timestamp"),
         F.col("r._q").alias("qualifier_data"),
         F.col(f"r.{xml.CORRUPT}").isNotNull().alias("bad_row"),
@@ -187,12 +193,15 @@ def normalize_table_names(table_index: DataFrame) -> DataFrame:
     return named.withColumn("collides", F.count("*").over(w) > 1).withColumn("empty", F.col("table_name") == "")
 
 
-def first_row_width(merged_rows: DataFrame) -> DataFrame:
-    """Cell count of each table's first row by ordinal."""
-    return merged_rows.groupBy(*TABLE_KEY).agg(F.min_by(F.size("values_split"), "ordinal").alias("width"))
+def first_row_width(table_files: DataFrame) -> DataFrame:
+    """Cell count of the first row of each table that has a base file and rows."""
+    based = table_files.groupBy(*TABLE_KEY).agg(
+        F.bool_or(F.col("part_no") == 0).alias("based"), F.min_by("first_width", F.when(F.col("first_width").isNotNull(), F.col("part_no"))).alias("width")
+    )
+    return based.filter(F.col("based") & F.col("width").isNotNull()).select(*TABLE_KEY, "width")
 
 
-def infer_table_columns(merged_rows: DataFrame, qualifiers: DataFrame | None = None, tables: DataFrame | None = None) -> DataFrame:
+def infer_table_columns(table_files: DataFrame, qualifiers: DataFrame | None = None, tables: DataFrame | None = None) -> DataFrame:
     """Each table's columns, from its qualifiers or its first row.
 
     ``qualifiers`` (package_id, table_index, pos, c, m), when given, names
@@ -200,7 +209,7 @@ def infer_table_columns(merged_rows: DataFrame, qualifiers: DataFrame | None = N
     w is the first row's cell count; w = 0 gives no columns. All columns are
     nullable strings.
     """
-    widths = first_row_width(merged_rows)
+    widths = first_row_width(table_files)
     if tables is not None:
         widths = tables.select(*TABLE_KEY).distinct().join(widths, TABLE_KEY, "left").fillna(0, ["width"])
     q_cols = None
@@ -391,3 +400,40 @@ def widen_table(merged_rows: DataFrame, catalog: DataFrame, width: int) -> DataF
         F.col("program_version").alias("version"),
         (F.size("values_split") > F.coalesce(F.col("column_count"), F.lit(0))).alias("surplus"),
     )
+
+
+def widening_losses(catalog: DataFrame, table_files: DataFrame, table_rows: DataFrame) -> DataFrame:
+    """Per catalog table, the rows that lose or lack cells when it is widened to its first row's width."""
+    broken = table_files.groupBy(*TABLE_KEY).agg(F.count_if(~F.col("well_formed")).alias("malformed_files"))
+    tables = catalog.select(*TABLE_KEY, "table_name").join(first_row_width(table_files), TABLE_KEY, "left").join(broken, TABLE_KEY)
+    tables = tables.withColumn("column_count", F.coalesce("width", F.lit(0)))
+    beyond = F.size("values_split") - F.col("column_count")
+    counted = table_rows.join(tables.select(*TABLE_KEY, "column_count"), TABLE_KEY).groupBy(*TABLE_KEY).agg(
+        F.count("*").alias("row_count"), F.count_if(beyond > 0).alias("surplus_rows"),
+        F.sum(F.greatest(beyond, F.lit(0)).cast("long")).alias("lost_cells"), F.count_if(beyond < 0).alias("short_rows"),
+    )
+    none = F.lit(0).cast("long")
+    counts = [F.coalesce(c, none).alias(c) for c in ("row_count", "surplus_rows", "lost_cells", "short_rows")]
+    return tables.join(counted, TABLE_KEY, "left").select(*TABLE_KEY, "table_name", "column_count", *counts, "malformed_files")
+
+
+def table_usage(catalog: DataFrame, table_files: DataFrame, algorithms: DataFrame, deps: DataFrame, qualifiers: DataFrame) -> DataFrame:
+    """Which algorithms and dependencies read each rate table, and by which criteria.
+
+    A table variable stands for the tables of its package whose base file names the variable's
+    index in its header. Its parent in the program reads them. ``criteria`` are the columns
+    that the variable's ``<q>`` elements name, in document order.
+    """
+    headers = table_files.filter((F.col("part_no") == 0) & F.col("well_formed")).select(*TABLE_KEY, F.col("i").try_cast("int").alias("index"))
+    tables = catalog.select(*TABLE_KEY, "table_name", "program_id", "program_version").join(headers, TABLE_KEY)
+    variables = deps.filter(F.col("kind") == "table").select("package_id", "index", "node_path", F.col("parent_path").alias("reader_path"))
+    readers = deps.select("package_id", F.col("node_path").alias("reader_path"), F.lit("dependency").alias("reader_kind"), F.col("description").alias("reader_name"))
+    readers = readers.unionByName(algorithms.select(
+        "package_id", F.col("node_path").alias("reader_path"), F.lit("algorithm").alias("reader_kind"), F.col("description").alias("reader_name")))
+    named = F.array_sort(F.collect_list(F.when(F.col("c").isNotNull(), F.struct("pos", "c"))))
+    criteria = qualifiers.groupBy("package_id", "node_path").agg(named["c"].alias("criteria"))
+    found = variables.join(tables, ["package_id", "index"]).join(readers, ["package_id", "reader_path"]).join(criteria, ["package_id", "node_path"], "left")
+    return found.select(
+        "package_id", "program_id", "program_version", "table_index", "table_name", "node_path", "reader_path", "reader_kind", "reader_name",
+        F.coalesce("criteria", F.array().cast("array<string>")).alias("criteria"),
+    )

@@ -45,9 +45,9 @@ def inbox_members(spark: SparkSession, root: str, password: str | None = None) -
     return classify_members(unpack_packages(inbox_packages(spark, root, password), password)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def staged_members(spark: SparkSession, root: str) -> DataFrame:
+def staged_members(spark: SparkSession, root: str, table: str = "staged_members") -> DataFrame:
     """Classified members of every staged package folder with rate tables."""
-    return classify_members(scan_extracted(read_staged(spark, table_path(root, "staged_members")))).persist(
+    return classify_members(scan_extracted(read_staged(spark, table_path(root, table)))).persist(
         StorageLevel.MEMORY_AND_DISK
     )
 

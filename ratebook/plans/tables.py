@@ -8,8 +8,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.operators import analytics as A
 from ratebook.operators import tables as T
 from ratebook.plans.common import staged_members
+from ratebook.plans.programs import programs_of
 
 
 @dataclass
@@ -28,11 +30,11 @@ class RateTables:
 
 def rate_tables(members: DataFrame, qualifiers: DataFrame | None = None) -> RateTables:
     index = T.read_table_index(members)
-    file_tags = T.table_file_tags(members).persist(StorageLevel.MEMORY_AND_DISK)
-    files = T.read_table_files(file_tags)
+    file_tags = T.table_file_tags(members)
+    files = T.read_table_files(file_tags).persist(StorageLevel.MEMORY_AND_DISK)  # one small row for each file
     rows = T.read_table_rows(file_tags)
     merged = T.merge_continuations(rows, files)
-    columns = T.infer_table_columns(merged, qualifiers)
+    columns = T.infer_table_columns(files, qualifiers)
     catalog = T.table_catalog(index, files, columns)
     return RateTables(members, index, file_tags, files, rows, merged, columns, catalog)
 
@@ -53,7 +55,7 @@ def read_table_index(spark: SparkSession, root: str) -> DataFrame:
 
 def read_table_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per rate-table file with its header attributes and counted rows."""
-    return staged_rate_tables(spark, root).files.drop("member_path")
+    return staged_rate_tables(spark, root).files.drop("member_path", "first_width")
 
 
 def read_table_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -108,3 +110,22 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 def row_audit_fields(spark: SparkSession, root: str) -> DataFrame:
     """Serial change stamps as timestamps and qualifier data as lists."""
     return T.row_audit_fields(staged_rate_tables(spark, root).rows)
+
+
+def widening_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Per rate table, the rows that lose or lack cells when it is widened."""
+    rt = staged_rate_tables(spark, root)
+    return T.widening_losses(rt.catalog, rt.files, rt.rows)
+
+
+def table_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Which algorithms and dependencies of each program version read each rate table."""
+    members = staged_members(spark, root, "linked_members")
+    rt, p = rate_tables(members), programs_of(members)
+    return T.table_usage(rt.catalog, rt.files, p.algorithms, p.dependencies, p.qualifiers)
+
+
+def rate_table_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every rate-table row added or removed between consecutive versions of a program."""
+    rt = staged_rate_tables(spark, root)
+    return A.rate_table_changes(rt.catalog, rt.merged)

@@ -1,6 +1,8 @@
 from conftest import members_df
 from fixtures import PACKAGE_ID, package_files
 
+from ratebook.operators.analytics import rate_table_changes
+from ratebook.plans.programs import programs_of
 from ratebook.plans.tables import rate_tables
 from ratebook.operators import tables as T
 
@@ -92,3 +94,36 @@ def test_schema_rows_order(spark):
     s = sorted(T.table_schemas(rt.catalog, rt.columns).collect(), key=lambda r: r.position)
     assert [r.column_name for r in s] == ["Q0", "Q1", "Q2", "row_id", "dlm_timestamp", "qualifier_data", "program_id", "version"]
     assert s[-1].is_partition and s[0].table_comment == "RTD table: territorygroup_lt (dlm: 44824.58750)"
+
+
+def test_changes_count_repeated_rows(spark):
+    table = lambda *rows: '<lkupvars><l i="1"/>' + "".join(f'<r i="{i}" v="{r}"/>' for i, r in enumerate(rows)) + "</lkupvars>"
+    index = '<rt_info><rtd><f name="rtd.dt0" desc="Base"/></rtd></rt_info>'
+    versions = {
+        "9.0000": {"rtd/rtd.dt0": table("a", "a", "a", "b", "x&amp;y")},
+        "10.0000": {"rtd/rtd.dt0": table("c", "b"), "rtd/rtd.dt0.1": table("a", "x&amp;y", "")},
+        "11.0000": {"rtd/rtd.dt0": table("", "a", "b", "c", "x&amp;y")},
+        "12.0000": {"rtd/rtd.dt0": "<lkupvars><r"},
+        "draft": {"rtd/rtd.dt0": table("z")},
+    }
+    rt = rate_tables(members_df(spark, {f"s/extracted_1_118_0_611_{v}": {"rt_summary.xml": index, **files} for v, files in versions.items()}))
+    got = {(r.program_version, r.previous_version, r.row_text, r.change, r.copies) for r in rate_table_changes(rt.catalog, rt.merged).collect()}
+    assert got == {("10.0000", "9.0000", "a", "removed", 2), ("10.0000", "9.0000", "c", "added", 1), ("10.0000", "9.0000", "", "added", 1)}
+
+
+def test_losses_of_widening(spark):
+    rt = _rt(spark)
+    (row,) = T.widening_losses(rt.catalog, rt.files, rt.rows).collect()
+    assert (row.table_index, row.column_count, row.row_count, row.surplus_rows, row.lost_cells, row.short_rows, row.malformed_files) == (0, 3, 5, 1, 1, 2, 0)
+
+
+def test_usage_finds_the_readers_of_a_table(spark):
+    files = package_files()[PACKAGE_ID]
+    again = files["AB12000001.xml"].replace('<d t="8" i="30"', '<d t="9" i="040" d="Again"><q c="b"/><q/><q c="b"/><q c="a"/></d><d t="9"/><d t="8" i="30"')
+    members = members_df(spark, {PACKAGE_ID: {**files, "AB12000001.xml": again}})
+    rt, p = rate_tables(members), programs_of(members)
+    got = T.table_usage(rt.catalog, rt.files, p.algorithms, p.dependencies, p.qualifiers).collect()
+    assert {(r.table_index, r.node_path, r.reader_path, r.reader_kind, r.reader_name, tuple(r.criteria)) for r in got} == {
+        (0, "0/0/0", "0/0", "dependency", "Roof Factor", ("territory",)),
+        (0, "0/1", "0", "algorithm", "Base Premium", ("b", "b", "a")),
+    }
