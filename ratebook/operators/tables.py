@@ -379,29 +379,6 @@ def row_audit_fields(table_rows: DataFrame) -> DataFrame:
     )
 
 
-def widen_table(merged_rows: DataFrame, catalog: DataFrame, width: int) -> DataFrame:
-    """Cells of one table as columns ``Q0..Q(width-1)``.
-
-    Empty and missing cells become null; cells beyond the width are dropped
-    and ``surplus`` marks such rows so they can be counted.
-    """
-    cells = [F.nullif(F.try_element_at("values_split", F.lit(i + 1)), F.lit("")).alias(f"Q{i}") for i in range(width)]
-    joined = merged_rows.join(catalog, TABLE_KEY)
-    return joined.select(
-        "package_id",
-        "table_index",
-        "table_name",
-        "ordinal",
-        *cells,
-        "row_id",
-        "dlm_timestamp",
-        "qualifier_data",
-        F.col("program_id"),
-        F.col("program_version").alias("version"),
-        (F.size("values_split") > F.coalesce(F.col("column_count"), F.lit(0))).alias("surplus"),
-    )
-
-
 def widening_losses(catalog: DataFrame, table_files: DataFrame, table_rows: DataFrame) -> DataFrame:
     """Per catalog table, the rows that lose or lack cells when it is widened to its first row's width."""
     broken = table_files.groupBy(*TABLE_KEY).agg(F.count_if(~F.col("well_formed")).alias("malformed_files"))

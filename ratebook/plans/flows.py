@@ -211,12 +211,16 @@ def publish_rate_tables(spark: SparkSession, rt, root: str, base_name: str, run_
     winners = RT.winning_packages(statused)
     staged = RT.stage_rows(rt.merged, winners, scratch_path(spark, "staged-rows"))
     widths = RT.table_widths(winners)
-    written = RT.write_rate_tables(spark, staged, widths, f"{root}/tables").persist()
+    written, failed = RT.write_rate_tables(spark, staged, widths, f"{root}/tables")
+    written = written.persist()
+    statused = statused.withColumn("status", F.when((F.col("status") == "published") & F.col("table_name").isin(list(failed)), F.lit("failed")).otherwise(F.col("status")))
+    widths = {name: width for name, width in widths.items() if name not in failed}
     latest = statused.filter(F.col("status") == "published").groupBy("table_name").agg(
         F.max_by("dlm_hash", F.struct(F.col("program_version").try_cast("decimal(18,4)"), F.col("package_id"))).alias("dlm"))
     comments = {r.table_name: f"RTD table: {r.table_name} (dlm: {r.dlm or ''})" for r in latest.collect()}
     if register:
-        registered = RT.register_tables(spark, widths, comments, f"{root}/tables", base_name, run_date)
+        partitions = {r.table_name: r["count"] for r in written.groupBy("table_name").count().collect()}  # one row for each table
+        registered = RT.register_tables(spark, widths, comments, f"{root}/tables", base_name, run_date, partitions)
     else:
         registered = spark.createDataFrame([], "database_name string, table_name string, location string, "
                                                 "registered boolean, error string, comment string")

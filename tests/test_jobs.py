@@ -8,10 +8,12 @@ import os
 import zipfile
 
 import pytest
+from conftest import members_df
 from fixtures import HEADER, PROGRAM
 
 from ratebook.operators.headers import read_headers
 from ratebook.plans import flows
+from ratebook.plans.tables import rate_tables
 from ratebook.sinks import archive
 from ratebook.sinks.files import merge_records
 from ratebook.sinks.objects import write_objects
@@ -96,3 +98,19 @@ def test_merge_touches_only_changed_folders(spark, tmp_path, fmt):
     got = spark.read.schema(schema).format(fmt).load(path).collect()
     assert sorted(map(tuple, got)) == [("a", "2", "x"), ("b", None, "x"), ("c", "3", "y"), ("d", "4", "z")]
     assert {f for f in glob.glob(f"{path}/day=y/*")} == files
+
+
+def test_one_failing_rate_table_leaves_the_others_published(spark, tmp_path):
+    rows = lambda *values: '<lkupvars><l i="1"/>' + "".join(f'<r i="{v}" v="{v}~x"/>' for v in values) + "</lkupvars>"
+    index = '<rt_info><rtd><f name="rtd.dt0" desc="good"/><f name="rtd.dt1" desc="bad"/></rtd></rt_info>'
+    packages = {f"s/extracted_1_118_0_611_{v}": {"rt_summary.xml": index, "rtd/rtd.dt0": rows("a", v), "rtd/rtd.dt1": rows("b")} for v in ("1.0000", "2.0000")}
+    (tmp_path / "tables").mkdir()
+    (tmp_path / "tables" / "bad").write_text("a file stands where the table's folder should be")
+    published = flows.publish_rate_tables(spark, rate_tables(members_df(spark, packages)), str(tmp_path), f"made_up_{tmp_path.name}".replace("-", "_"), "2026-01-01")
+    assert {(r.table_name, r.status) for r in published.statused.collect()} == {("good", "published"), ("bad", "failed")}
+    assert [(r.table_name, r.registered, r.error) for r in published.registered.collect()] == [("good", True, None)]
+    (summary,) = published.summary.collect()
+    assert (summary.tables_total, summary.tables_succeeded, summary.tables_failed, summary.tables_registered, summary.rows_written) == (4, 2, 2, 1, 4)
+    back = spark.read.parquet(str(tmp_path / "tables" / "good")).orderBy("version", "ordinal").collect()
+    assert [(r.version, r.ordinal, r.Q0, r.Q1, r.package_id[-6:]) for r in back] == [
+        ("1.0000", 0, "a", "x", "1.0000"), ("1.0000", 1, "1.0000", "x", "1.0000"), ("2.0000", 0, "a", "x", "2.0000"), ("2.0000", 1, "2.0000", "x", "2.0000")]

@@ -5,6 +5,7 @@ from ratebook.operators.analytics import rate_table_changes
 from ratebook.plans.programs import programs_of
 from ratebook.plans.tables import rate_tables
 from ratebook.operators import tables as T
+from ratebook.sinks.rate_tables import widen_table
 
 
 def _rt(spark):
@@ -67,7 +68,7 @@ def test_columns_from_first_row_and_catalog(spark):
 
 def test_widen_drops_surplus_and_nulls_empty(spark):
     rt = _rt(spark)
-    wide = {r.row_id: r for r in T.widen_table(rt.merged, rt.catalog, 3).collect()}
+    wide = {r.row_id: r for r in widen_table(rt.merged, rt.catalog, "territorygroup_lt").collect()}
     assert (wide["10001"].Q0, wide["10001"].Q1, wide["10001"].Q2) == ("008", None, "0.95")
     assert (wide["10002"].Q0, wide["10002"].Q1) == (" 009", None)
     assert wide["10003"].Q1 == "A&B" and wide["10003"].surplus
