@@ -75,8 +75,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_machine(spark: SparkSession, documents: DataFrame, folder: str) -> toxicity.Machine:
     """Train on the labelled documents outside the held-out part."""
-    labels = read(spark, folder, "labels").select("doc_id", "toxic")
-    return toxicity.fit(documents.select("doc_id", "text").join(labels, "doc_id").where(fold(F.col("doc_id")) != 0))
+    labels = read(spark, folder, "labels")
+    return toxicity.fit(documents, labels.where(fold(F.col("doc_id")) != 0))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

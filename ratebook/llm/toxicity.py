@@ -136,13 +136,17 @@ def score_texts(machine: Machine, texts: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> Machine:
-    """Train on ``labelled`` (doc_id, text, toxic), or on ``sample`` seeded rows of it if there are more.
+def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Machine:
+    """Train on the ``documents`` (doc_id, text) that have ``labels`` (doc_id, toxic), or on ``sample`` seeded ones if there are more.
 
-    Rows with a null label are ignored. Without any row the machine answers 0.5.
+    The sample is drawn by ids alone; only its texts are read, beside its at most ``sample``
+    ids in every task. Rows with a null label are ignored. Without any row the machine answers 0.5.
     """
-    rows = labelled.where("toxic is not null").select("text", "toxic", F.xxhash64("doc_id").alias("draw"), "doc_id")
-    table = rows.orderBy("draw", "doc_id").limit(sample).select("text", F.col("toxic").cast("int").alias("toxic")).toArrow()
+    labelled = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    ids = documents.select("doc_id").join(labelled, "doc_id").withColumn("draw", F.xxhash64("doc_id"))
+    drawn = ids.orderBy("draw", "doc_id").limit(sample).distinct()
+    rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    table = rows.orderBy("draw", "doc_id").select("text", "toxic").toArrow()
     return train(table.column("text").combine_chunks(), table.column("toxic").to_numpy().astype(float))
 
 
