@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from tokenizers import Tokenizer
 
 from ratebook.llm.words import blocks, split_words
 
+BLOCK_BYTES = 1 << 18
 LEAF = 512
 MOST_KEPT = 100_000
 PUNCTUATION = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"  # not those of contractions and special tokens
@@ -34,7 +36,7 @@ class TreeEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "added_tokens": [], "truncation": None, "padding": None}))
+        self.parts = parts
         self.leaf, self.ending = leaf, parts["model"].get("end_of_word_suffix") or ""
         ids = self.tokenizer.get_vocab()
         self.names = [b""] * (max(ids.values()) + 1)
@@ -42,10 +44,15 @@ class TreeEncoder:
         for name, i in ids.items():
             self.names[i] = b" " + name.encode()
             self.final[i] = bool(self.ending) and name.endswith(self.ending)
-        self.splits = bool(self.ending) and self.plain.pre_tokenizer is not None and len(self.plain.pre_tokenizer.pre_tokenize_str("ab,.")) == 2
+        self.splits = bool(self.ending) and self.tokenizer.pre_tokenizer is not None and len(self.tokenizer.pre_tokenizer.pre_tokenize_str("ab,.")) == 2
         self.known: dict[str, tuple[bytes, bytes]] = {"": (b"", b"")}
         self.special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or r"(?!)")
 
+    @cached_property
+    def plain(self) -> Tokenizer:
+        """The tokenizer for text that is normalised already; only long stretches need it."""
+        return Tokenizer.from_str(json.dumps(self.parts | {"normalizer": None, "added_tokens": [], "truncation": None, "padding": None}))
+
     def encode(self, words: list[str]) -> list[tuple[bytes, bytes]]:
         """The ids of each word and the names of its tokens, each after a space.
 
@@ -163,7 +170,7 @@ def _encoded(definition: str, leaf: int) -> Callable[[Iterator[pa.RecordBatch]],
         text_of: list[bytes] = []
         whole = encoder.tokenizer.decoder is not None  # else decoding joins the tokens' names with spaces
         for batch in batches:
-            for block in blocks(batch):
+            for block in blocks(batch, size=BLOCK_BYTES):
                 words = split_words(block.column("text"))
                 hashes, where, back = np.unique(words.hashes(lower=False), return_index=True, return_inverse=True)
                 if len(slots) > MOST_KEPT:
