@@ -36,7 +36,7 @@ class TreeEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.parts = parts
+        self.definition = definition
         self.leaf, self.ending = leaf, parts["model"].get("end_of_word_suffix") or ""
         ids = self.tokenizer.get_vocab()
         self.names = [b""] * (max(ids.values()) + 1)
@@ -51,7 +51,7 @@ class TreeEncoder:
     @cached_property
     def plain(self) -> Tokenizer:
         """The tokenizer for text that is normalised already; only long stretches need it."""
-        return Tokenizer.from_str(json.dumps(self.parts | {"normalizer": None, "added_tokens": [], "truncation": None, "padding": None}))
+        return Tokenizer.from_str(json.dumps(json.loads(self.definition) | {"normalizer": None, "added_tokens": [], "truncation": None, "padding": None}))
 
     def encode(self, words: list[str]) -> list[tuple[bytes, bytes]]:
         """The ids of each word and the names of its tokens, each after a space.
