@@ -22,6 +22,7 @@ from ratebook.llm.sieve import matching
 from ratebook.llm.storage import stored
 from ratebook.llm.words import blocks, mix, shingles, split_words
 
+BLOCK_BYTES = 1 << 19
 BANDS, ROWS = 22, 6
 BLOCK_WORDS = 400_000
 STEP_BITS = np.uint64(56)
@@ -65,7 +66,7 @@ def _signed(length: int, bands: int, rows: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch):
+            for block in blocks(batch, size=BLOCK_BYTES):
                 sets = shingles(split_words(block.column("text")), length)
                 sizes = np.array([len(s) for s in sets])
                 owners = np.repeat(np.arange(len(sets)), sizes)
@@ -88,7 +89,7 @@ def _alike(length: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text_a"):
+            for block in blocks(batch, "text_a", BLOCK_BYTES):
                 left, right = (shingles(split_words(block.column(c)), length) for c in ("text_a", "text_b"))
                 common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right)])
                 union = np.array([len(x) + len(y) for x, y in zip(left, right)]) - common

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ratebook.llm.words import SYMBOLS, Words, blocks, mix, split_words
 
+BLOCK_BYTES = 1 << 19
 SAMPLE = 20_000
 LEAST_TEXTS = 3
 SLOTS = 1 << 22
@@ -163,6 +164,6 @@ def toxicity(documents: DataFrame, machine: Machine) -> DataFrame:
     def scored(texts: pd.Series) -> pd.Series:
         column = pa.array(texts, pa.string())
         batch = pa.RecordBatch.from_arrays([column], ["text"])
-        return pd.Series(np.concatenate([score_texts(shared.value, b.column("text")) for b in blocks(batch)] or [np.zeros(0)]))
+        return pd.Series(np.concatenate([score_texts(shared.value, b.column("text")) for b in blocks(batch, size=BLOCK_BYTES)] or [np.zeros(0)]))
 
     return documents.withColumn("toxicity", scored("text"))

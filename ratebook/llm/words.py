@@ -51,7 +51,7 @@ class Words(NamedTuple):
 def _power(name: str, size: int, base: int) -> np.ndarray:
     """base ** 0, base ** 1, … modulo 2 ** 64, kept for the next block."""
     if len(_powers[name]) < size:
-        factors = np.full(max(size, BLOCK_BYTES), base, dtype=np.uint64)
+        factors = np.full(max(size, BLOCK_BYTES // 4), base, dtype=np.uint64)
         factors[0] = 1
         _powers[name] = np.cumprod(factors)
     return _powers[name][:size]
