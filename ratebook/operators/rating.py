@@ -424,6 +424,22 @@ def derive_numbers(policies: DataFrame, column: str = "coverage_amount") -> Data
     )
 
 
+def derive_trigonometry(policies: DataFrame) -> DataFrame:
+    """Trigonometric functions of the coverage in millions, the factorial of the deductible in thousands, and an odd test.
+
+    What has no real finite value is null, as are factorials that don't fit a bigint.
+    """
+    x = F.col("coverage_amount").cast("double") / F.lit(1e6)
+    functions = [F.cos, F.cosh, F.acos, F.acosh, F.sin, F.sinh, F.asin, F.asinh, F.tan, F.tanh, F.atan, F.atanh, F.degrees, F.radians]
+    finite = lambda y: F.when(~F.isnan(y) & (F.abs(y) < float("inf")), y)
+    thousands = (F.col("deductible") / F.lit(1000)).cast("long")
+    return policies.select(
+        "policy_id", *[finite(f(x)).alias(f.__name__) for f in functions],
+        F.when(thousands.between(0, 20), F.factorial(F.when(thousands.between(0, 20), thousands).cast("int"))).alias("factorial"),
+        (F.pmod(F.col("coverage_amount").cast("long"), F.lit(2)) == 1).alias("is_odd"),
+    )
+
+
 NUMERIC_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 ALPHA_RE = r"^\p{L}+$"
 
@@ -465,16 +481,30 @@ def vehicle_totals(items: DataFrame) -> DataFrame:
     return category_totals(items, "vehicle", "all").select("policy_id", F.col("total").alias("_veh"))
 
 
-def price_policies(policies: DataFrame, items: DataFrame, factors: DataFrame, vehicle_rate: str = "0.01") -> DataFrame:
+def price_policies(policies: DataFrame, items: DataFrame, factors: DataFrame, vehicle_rate: str = "0.01", keep: Sequence[str] = ()) -> DataFrame:
     """Price the book: factors, arithmetic with rounding, item totals and failures.
 
     failed when the roof band matched nothing or the term ends before it
-    starts.
+    starts. Columns of the policies named in ``keep`` follow.
     """
-    f = rate_lookup(policies, factors, keep=["coverage_amount", "effective_date", "expiry_date"])
+    f = rate_lookup(policies, factors, keep=list(dict.fromkeys(["coverage_amount", "effective_date", "expiry_date", *keep])))
     j = f.join(vehicle_totals(items), "policy_id", "left")
     failed = (~F.col("roof_matched")) | F.coalesce(F.col("expiry_date") < F.col("effective_date"), F.lit(False))
-    return j.select("policy_id", premium(vehicle_rate).alias("premium"), failed.alias("failed"))
+    return j.select("policy_id", premium(vehicle_rate).alias("premium"), failed.alias("failed"), *keep)
+
+
+def renewal_changes(policies: DataFrame, items: DataFrame, factors: DataFrame) -> DataFrame:
+    """Each renewed policy's premium against that of its previous term, and the days without cover between them.
+
+    Terms of one policy_no follow each other by effective_date, then policy_id. Policies without a
+    number renew nothing. The book is priced once.
+    """
+    priced = price_policies(policies.filter("policy_no is not null"), items, factors, keep=["policy_no", "effective_date", "expiry_date"])
+    before = F.lag(F.struct("policy_id", "premium", "expiry_date")).over(Window.partitionBy("policy_no").orderBy("effective_date", "policy_id"))
+    return priced.withColumn("before", before).filter("before is not null").select(
+        "policy_id", "policy_no", F.col("before.policy_id").alias("previous_policy_id"), "premium", F.col("before.premium").alias("previous_premium"),
+        (F.col("premium") - F.col("before.premium")).cast("decimal(18,2)").alias("change"), F.date_diff("effective_date", "before.expiry_date").alias("gap_days"),
+    )
 
 
 def newest_versions(factors: DataFrame) -> DataFrame:

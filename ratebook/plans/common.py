@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.sources.inbox import explode_releases, read_inbox, scan_packages, unpack_packages
+from ratebook.sources.inbox import INBOX_SCHEMA, explode_releases, read_inbox, scan_packages, unpack_packages
 from ratebook.sources.members import classify_members, read_staged, scan_extracted
 
 
@@ -31,6 +31,15 @@ def inbox(spark: SparkSession, root: str) -> DataFrame:
     return read_inbox(spark, table_path(root, "inbox_files"))
 
 
+def arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Packages and releases of the inbox, with arrival times as stored: without a time zone."""
+    return scan_packages(read_table(spark, root, "inbox_files", INBOX_SCHEMA.replace("timestamp", "timestamp_ntz")))
+
+
+def archive_log(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "archive_log", "log_id bigint, outcome string, package_id string, reason string, logged_at timestamp_ntz")
+
+
 def inbox_packages(spark: SparkSession, root: str, password: str | None = None) -> DataFrame:
     """Every package of the inbox with releases opened one level."""
     return explode_releases(scan_packages(inbox(spark, root)), password)

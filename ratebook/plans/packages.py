@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.names import package_context as context_of
 from ratebook.operators import headers as H
-from ratebook.plans.common import inbox, inbox_members, inbox_packages, processed_marks, staged_members
+from ratebook.plans.common import archive_log, arrivals, inbox, inbox_members, inbox_packages, processed_marks, staged_members
+from ratebook.sources import deliveries as D
 from ratebook.sources import inbox as I
 from ratebook.sources.members import classify_members
 
@@ -103,6 +104,21 @@ def stale_markers(spark: SparkSession, root: str) -> DataFrame:
     return I.stale_markers(inbox(spark, root), processed_marks(spark, root))
 
 
+def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Packages delivered more than once with equal bytes, or sent again."""
+    return D.duplicate_deliveries(arrivals(spark, root))
+
+
+def archive_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Packages that are in neither the archive manifest nor the quarantine."""
+    return D.archive_reconcile(arrivals(spark, root), archive_log(spark, root))
+
+
+def daily_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day, how many packages were archived, rejected, exported or still wait."""
+    return D.daily_deliveries(arrivals(spark, root), archive_log(spark, root), processed_marks(spark, root))
+
+
 # Reference SQL for stale_markers: markers without the suffix, or naming a path not in the inbox.
 STALE_MARKERS_SQL = """
 SELECT m.mark_id, m.marker_path,
@@ -114,3 +130,12 @@ FROM processed_marks m
 WHERE NOT suffix(m.marker_path, '.version_processed')
    OR left(m.marker_path, length(m.marker_path) - 18) NOT IN (SELECT path FROM inbox_files)
 """
+
+# Reference SQL for duplicate_deliveries.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT sha256(content) AS content_hash, count(*) AS deliveries,
+       count(*) FILTER (list_has_any(string_split(path, '/')[:-2], ['resend', 'retry'])) AS resent,
+       min(arrived_at) AS first_arrived, max(arrived_at) AS last_arrived, list_sort(list(path)) AS paths
+FROM inbox_files WHERE lower(file_name) LIKE '%.srp' AND content IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1 OR resent > 0
+"""

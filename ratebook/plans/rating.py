@@ -124,6 +124,16 @@ def rate_change_impact(spark: SparkSession, root: str) -> DataFrame:
     return V.rate_change_impact(policies(spark, root), policy_items(spark, root), rate_factors(spark, root))
 
 
+def renewal_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Premium of each renewed policy against its previous term, with gaps in cover."""
+    return V.renewal_changes(policies(spark, root), policy_items(spark, root), rate_factors(spark, root))
+
+
+def derive_trigonometry(spark: SparkSession, root: str) -> DataFrame:
+    """Trigonometric functions, factorial and odd test of policy amounts."""
+    return V.derive_trigonometry(policies(spark, root))
+
+
 # Reference SQL for the queries above, over the same tables as DuckDB views.
 # Each states the result independently of the Spark operators.
 
@@ -313,3 +323,23 @@ SELECT program_id, program_version, new_version, count(*) AS policy_count, count
        count(*) FILTER (later < now) AS decreased, count(*) FILTER (later = now) AS unchanged
 FROM moved GROUP BY ALL
 """
+
+RENEWAL_CHANGES_SQL = f"""
+WITH priced AS ({PRICE_POLICIES_SQL}),
+t AS (SELECT p.policy_id, p.policy_no, p.effective_date, priced.premium, lag(p.policy_id) OVER w AS previous_policy_id,
+             lag(priced.premium) OVER w AS previous_premium, lag(p.expiry_date) OVER w AS expired
+      FROM main.policies p JOIN priced USING (policy_id) WHERE p.policy_no IS NOT NULL
+      WINDOW w AS (PARTITION BY p.policy_no ORDER BY p.effective_date, p.policy_id))
+SELECT policy_id, policy_no, previous_policy_id, premium, previous_premium, premium - previous_premium AS change,
+       CAST(effective_date - expired AS INTEGER) AS gap_days
+FROM t WHERE previous_policy_id IS NOT NULL
+"""
+
+DERIVE_TRIGONOMETRY_SQL = """
+WITH p AS (SELECT policy_id, CAST(coverage_amount AS DOUBLE) / 1e6 AS x, CAST(trunc(deductible / 1000) AS BIGINT) AS n, trunc(coverage_amount) AS whole FROM policies)
+SELECT policy_id, cos(x) AS cos, cosh(x) AS cosh, CASE WHEN abs(x) <= 1 THEN acos(x) END AS acos, CASE WHEN x >= 1 THEN acosh(x) END AS acosh,
+       sin(x) AS sin, sinh(x) AS sinh, CASE WHEN abs(x) <= 1 THEN asin(x) END AS asin, asinh(x) AS asinh,
+       tan(x) AS tan, tanh(x) AS tanh, atan(x) AS atan, CASE WHEN abs(x) < 1 THEN atanh(x) END AS atanh, degrees(x) AS degrees, radians(x) AS radians,
+       CASE WHEN n BETWEEN 0 AND 20 THEN CAST(factorial(CAST(n AS INTEGER)) AS BIGINT) END AS factorial, CAST(whole AS BIGINT) % 2 <> 0 AS is_odd
+FROM p
+"""

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = [
-    "inbox_files", "staged_members", "policies", "policy_items", "rate_factors", "processed_marks", "manifest_lines",
+    "inbox_files", "staged_members", "policies", "policy_items", "rate_factors", "processed_marks", "manifest_lines", "archive_log",
 ]
 
 

@@ -10,7 +10,7 @@ from ratebook.plans import rating as P
 
 QUERIES = ["rate_lookup", "apply_factors", "apply_rules", "category_conditions", "category_totals", "rank_items",
            "rank_by_usage", "get_item", "set_item", "derive_dates", "derive_strings", "derive_numbers",
-           "check_input_types", "price_policies", "factor_coverage", "rate_change_impact"]
+           "check_input_types", "price_policies", "factor_coverage", "rate_change_impact", "renewal_changes", "derive_trigonometry"]
 
 
 @pytest.fixture(scope="module")
