@@ -92,17 +92,58 @@ def diff_versions(programs: DataFrame, algorithms: DataFrame, deps: DataFrame, s
     ).filter(F.col("old_pkg").isNotNull()).select(
         *keys, "old_version", F.col("version").alias("new_version"), "old_pkg", F.col("package_id").alias("new_pkg")
     )
-    sig = element_signatures(algorithms, deps, steps)
-    pk = [*keys, "old_version", "new_version"]
-    new = pairs.join(sig.withColumnRenamed("package_id", "new_pkg"), "new_pkg").select(
-        *pk, "kind", "node_path", F.col("sig").alias("new_sig"))
-    old = pairs.join(sig.withColumnRenamed("package_id", "old_pkg"), "old_pkg").select(
-        *pk, "kind", "node_path", F.col("sig").alias("old_sig"))
-    j = new.join(old, [*pk, "kind", "node_path"], "full_outer")
+    changes = element_changes(pairs, element_signatures(algorithms, deps, steps))
+    return changes.select("program_id", "line", "subscriber", "old_version", "new_version", "kind", "node_path", "change")
+
+
+def element_changes(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Elements added, removed or changed from ``old_pkg`` to ``new_pkg``, with the other columns of each pair."""
+    columns = [c for c in pairs.columns if c not in ("old_pkg", "new_pkg")]
+    old = pairs.join(signatures.withColumnRenamed("package_id", "old_pkg"), "old_pkg").withColumnRenamed("sig", "old_sig")
+    new = pairs.join(signatures.withColumnRenamed("package_id", "new_pkg"), "new_pkg").withColumnRenamed("sig", "new_sig")
+    both = old.unionByName(new, allowMissingColumns=True).groupBy(*pairs.columns, "kind", "node_path").agg(
+        F.max("old_sig").alias("old_sig"), F.max("new_sig").alias("new_sig"))
     change = (
         F.when(F.col("old_sig").isNull(), F.lit("added"))
         .when(F.col("new_sig").isNull(), F.lit("removed"))
         .when(F.col("old_sig") != F.col("new_sig"), F.lit("changed"))
     )
-    return j.select("program_id", "line", "subscriber", "old_version", "new_version", "kind", "node_path",
-                    change.alias("change")).filter(F.col("change").isNotNull())
+    return both.select(*columns, "new_pkg", "kind", "node_path", change.alias("change")).filter(F.col("change").isNotNull())
+
+
+def table_signatures(catalog: DataFrame, rows: DataFrame) -> DataFrame:
+    """(package_id, kind, node_path, sig) for every usable rate table; ``node_path`` is its name.
+
+    The signature covers the cells of all rows, repeats counted, in any order. Tables without a
+    name or with a malformed file are left out; of equal names the greatest table_index counts.
+    """
+    usable = catalog.filter((F.col("table_name") != "") & F.col("all_well_formed"))
+    chosen = usable.groupBy("package_id", "table_name").agg(F.max("table_index").alias("table_index"))
+    text = F.coalesce("values_raw", F.lit(""))
+    sums = [F.sum(F.xxhash64(text, F.lit(seed)).cast("decimal(38,0)")).cast("string").alias(f"h{seed}") for seed in (1, 2)]
+    content = rows.groupBy("package_id", "table_index").agg(*sums)
+    return chosen.join(content, ["package_id", "table_index"], "left").select(
+        "package_id", F.lit("table").alias("kind"), F.col("table_name").alias("node_path"), F.concat_ws("|", "h1", "h2").alias("sig"))
+
+
+def release_review(packages: DataFrame, programs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """How many rules and rate tables each package of a release changes against the version before.
+
+    ``packages`` has package_id and release_path, ``signatures`` those of elements and rate tables.
+    The version before is the greatest number below the package's own among all programs of the same
+    subscriber, line and program_id, null equal to null; of repeated ones the greatest package_id
+    counts. Without one the counts are null.
+    """
+    keys = ["subscriber", "line", "program_id"]
+    numbered = programs.select("package_id", *keys, "version", F.col("version").try_cast("decimal(38,18)").alias("number"))
+    versions = numbered.filter("number is not null").groupBy(*keys, "number").agg(F.max(F.struct("package_id", "version")).alias("package"))
+    before = versions.select(*keys, "number", F.lag("package").over(Window.partitionBy(*keys).orderBy("number")).alias("before")).toDF("_s", "_l", "_p", "_n", "before")
+    same = F.col("subscriber").eqNullSafe(F.col("_s")) & F.col("line").eqNullSafe(F.col("_l")) & F.col("program_id").eqNullSafe(F.col("_p")) & (F.col("number") == F.col("_n"))
+    released = packages.filter("release_path is not null").join(numbered, "package_id").join(before, same, "left").select(
+        "package_id", "release_path", "program_id", "version", F.col("before.version").alias("previous_version"), F.col("before.package_id").alias("old_pkg"))
+    pairs = released.filter("old_pkg is not null").select("old_pkg", F.col("package_id").alias("new_pkg"))
+    rule = F.col("kind") != "table"
+    counted = element_changes(pairs, signatures).groupBy(F.col("new_pkg").alias("package_id")).agg(
+        *[F.count_if(rule & (F.col("change") == c)).alias(f"rules_{c}") for c in ("added", "removed", "changed")], F.count_if(~rule).alias("tables_changed"))
+    counts = [F.when(F.col("old_pkg").isNotNull(), F.coalesce(c, F.lit(0))).alias(c) for c in ("rules_added", "rules_removed", "rules_changed", "tables_changed")]
+    return released.join(counted, "package_id", "left").select("package_id", "release_path", "program_id", "version", "previous_version", *counts)

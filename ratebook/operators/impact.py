@@ -1,4 +1,4 @@
-"""What changes when an input or a rate table changes."""
+"""What changes when an input or a rate table changes, and what is read before it is set."""
 
 from __future__ import annotations
 
@@ -51,3 +51,20 @@ def variable_impact(references: DataFrame) -> DataFrame:
         "package_id", F.col("source.prefix").alias("source_prefix"), F.col("source.id").alias("source_id"),
         F.col("affected.prefix").alias("affected_prefix"), F.col("affected.id").alias("affected_id"), "distance",
     )
+
+
+def read_before_write(references: DataFrame, algorithms: DataFrame) -> DataFrame:
+    """Calculated variables that an algorithm reads though neither it nor one that runs before or with it sets them.
+
+    Algorithms run by sequence number, those without one last; equal numbers run together. Steps of
+    an algorithm's dependencies belong to it. ``written`` is ``later`` if only later algorithms set
+    the variable, ``never`` if none does.
+    """
+    turn = F.coalesce(F.col("sequence_number").cast("long"), F.lit(1 << 40)).alias("turn")
+    used = references.filter((F.col("prefix") == "PC") & F.col("var_id").isNotNull()).select(
+        "package_id", F.substring_index("owner_path", "/", 1).alias("node_path"), "var_id", (F.col("source") == "target").alias("writes"))
+    placed = used.join(algorithms.select("package_id", "node_path", turn), ["package_id", "node_path"])
+    written = placed.filter("writes").groupBy("package_id", "var_id").agg(F.min("turn").alias("first_written"))
+    read = placed.filter("not writes").drop("writes").distinct().join(written, ["package_id", "var_id"], "left")
+    return read.filter("first_written is null or first_written > turn").select(
+        "package_id", "node_path", "var_id", F.when(F.col("first_written").isNull(), "never").otherwise("later").alias("written"))

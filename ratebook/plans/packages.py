@@ -10,7 +10,7 @@ from ratebook.operators import headers as H
 from ratebook.plans.common import archive_log, arrivals, inbox, inbox_members, inbox_packages, processed_marks, staged_members
 from ratebook.sources import deliveries as D
 from ratebook.sources import inbox as I
-from ratebook.sources.members import classify_members
+from ratebook.sources.members import classify_members as members_of
 
 # Header fields tagged onto archived objects, in order.
 TAG_KEYS = [
@@ -27,7 +27,7 @@ def scan_packages(spark: SparkSession, root: str, glob: str | None = None) -> Da
 def unpack_packages(spark: SparkSession, root: str) -> DataFrame:
     """One row per file inside each package or release archive, errors included."""
     pk = I.scan_packages(inbox(spark, root)).select(F.col("path").alias("package_id"), "content")
-    return I.unpack_packages(pk)
+    return I.unpack_packages(pk).drop("entry")
 
 
 def explode_releases(spark: SparkSession, root: str) -> DataFrame:
@@ -44,8 +44,8 @@ def assign_unique_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_members(spark: SparkSession, root: str) -> DataFrame:
-    """The role of every package file."""
-    return inbox_members(spark, root).select("package_id", "member_path", "role")
+    """The role of every package file; releases count as archives and aren't opened."""
+    return members_of(unpack_packages(spark, root)).select("package_id", "member_path", "role")
 
 
 def package_context(spark: SparkSession, root: str) -> DataFrame:

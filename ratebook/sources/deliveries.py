@@ -25,7 +25,7 @@ MARKER_SUFFIX = ".version_processed"
 def _package_entries(content: bytes | None) -> list[str] | None:
     """Paths of the packages in a release, or None if it can't be opened."""
     try:
-        return [e.filename for e in zipfile.ZipFile(io.BytesIO(content)).infolist() if e.filename.lower().endswith(".srp")]
+        return [name for name in dict.fromkeys(zipfile.ZipFile(io.BytesIO(content)).namelist()) if name.lower().endswith(".srp")]
     except Exception:  # what zipfile raises for damaged directories has no common type
         return None
 

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ratebook.functions.names import glob_to_regex, last_path_element
+from ratebook.sources import zip_aes
 
 INBOX_SCHEMA = "file_id bigint, path string, file_name string, arrived_at timestamp, size_bytes bigint, content binary"
 
-MEMBER_SCHEMA = "package_id string, member_path string, size bigint, error string, content binary"
+MEMBER_SCHEMA = "package_id string, entry int, member_path string, size bigint, error string, content binary"
 
 RELEASE_MARK = "_REL_"
 
@@ -73,37 +74,40 @@ def scan_packages(inbox: DataFrame, glob: str | None = None) -> DataFrame:
     return inbox.filter(match).withColumn("is_release", F.col("file_name").contains(RELEASE_MARK))
 
 
-def _unpack_archive(package_id: str, blob: bytes | None, password: bytes | None, max_member_bytes: int):
-    """Yield (package_id, member_path, size, error, content) for one archive."""
+def _unpack_archive(package_id: str, blob: bytes | None, password: bytes | None, max_member_bytes: int, repeats: bool):
+    """Yield (package_id, entry, member_path, size, error, content) for one archive."""
     if blob is None:
-        yield (package_id, None, None, "no content", None)
+        yield (package_id, None, None, None, "no content", None)
         return
     try:
         archive = zipfile.ZipFile(io.BytesIO(blob))
         infos = archive.infolist()
     except Exception as exc:  # not a ZIP, truncated directory, ...
-        yield (package_id, None, None, f"bad_archive: {type(exc).__name__}: {exc}", None)
+        yield (package_id, None, None, None, f"bad_archive: {type(exc).__name__}: {exc}", None)
         return
-    for info in infos:
-        if info.is_dir():
+    last = {info.filename: entry for entry, info in enumerate(infos)}
+    for entry, info in enumerate(infos):
+        if info.is_dir() or not (repeats or last[info.filename] == entry):
             continue
         if info.file_size > max_member_bytes:
-            yield (package_id, info.filename, info.file_size, "member too large", None)
+            yield (package_id, entry, info.filename, info.file_size, "member too large", None)
             continue
         try:
-            data = archive.read(info, pwd=password)
-            yield (package_id, info.filename, len(data), None, data)
+            data = zip_aes.read_entry(blob, info, password) if info.compress_type == zip_aes.METHOD else archive.read(info, pwd=password)
+            yield (package_id, entry, info.filename, len(data), None, data)
         except Exception as exc:  # bad CRC, wrong password, unsupported method
-            yield (package_id, info.filename, info.file_size, f"bad_member: {type(exc).__name__}: {exc}", None)
+            yield (package_id, entry, info.filename, info.file_size, f"bad_member: {type(exc).__name__}: {exc}", None)
 
 
-def _unpacker(password: str | None, max_member_bytes: int):
+def _unpacker(password: str | None, max_member_bytes: int, repeats: bool):
     # Ship this module's code with the task so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(zip_aes)
     pwd = password.encode("utf-8") if password else None
     schema = pa.schema(
         [
             ("package_id", pa.string()),
+            ("entry", pa.int32()),
             ("member_path", pa.string()),
             ("size", pa.int64()),
             ("error", pa.string()),
@@ -112,19 +116,19 @@ def _unpacker(password: str | None, max_member_bytes: int):
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cols: list[list] = [[], [], [], [], []]
+        cols: list[list] = [[] for _ in schema]
         held = 0
         for batch in batches:
             ids = batch.column("package_id").to_pylist()
             blobs = batch.column("content").to_pylist()
             for pid, blob in zip(ids, blobs):
-                for row in _unpack_archive(pid, blob, pwd, max_member_bytes):
+                for row in _unpack_archive(pid, blob, pwd, max_member_bytes, repeats):
                     for c, v in zip(cols, row):
                         c.append(v)
-                    held += len(row[4]) if row[4] else 0
+                    held += len(row[-1] or b"")
                     if len(cols[0]) >= _BATCH_ROWS or held >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema)
-                        cols = [[], [], [], [], []]
+                        cols = [[] for _ in schema]
                         held = 0
         if cols[0]:
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema)
@@ -137,25 +141,40 @@ def unpack_packages(
     password: str | None = None,
     id_col: str = "package_id",
     max_member_bytes: int = (1 << 31) - 1,
+    repeats: bool = True,
 ) -> DataFrame:
     """One row per file inside each archive.
 
     ``packages`` needs an id column (``package_id`` by default, else ``path``)
     and ``content``. Folders give no rows. An archive that cannot be opened
     gives one row with a null ``member_path`` and an ``error``; a damaged
-    entry of a readable archive gives a row with that entry's error.
+    entry of a readable archive gives a row with that entry's error. ``entry``
+    is the place among all entries, folders counted. Entries may be protected
+    with AES or the traditional ZIP encryption; a wrong password is an error of
+    that entry. Without ``repeats`` only the last entry of each path counts.
     """
     if id_col not in packages.columns:
         id_col = "path"
     src = packages.select(F.col(id_col).alias("package_id"), F.col("content"))
-    return src.mapInArrow(_unpacker(password, max_member_bytes), MEMBER_SCHEMA)
+    return src.mapInArrow(_unpacker(password, max_member_bytes, repeats), MEMBER_SCHEMA)
+
+
+def open_packages(packages: DataFrame, password: str | None = None) -> DataFrame:
+    """Size and digest of every file in each archive: file_id, entry, member_path, size, sha256, error.
+
+    Releases count as archives. A file that can't be read, and an archive that can't be opened, has
+    an ``error`` instead of a digest.
+    """
+    opened = unpack_packages(packages.select(F.col("file_id").cast("string").alias("package_id"), "content"), password)
+    return opened.select(F.col("package_id").cast("bigint").alias("file_id"), "entry", "member_path", "size", F.sha2("content", 256).alias("sha256"), "error")
 
 
 def explode_releases(packages: DataFrame, password: str | None = None) -> DataFrame:
     """Regular packages plus the packages inside each readable release.
 
     A release entry whose name ends in ``.srp`` in any case, at any folder
-    depth, becomes a package with id ``<release path>!<entry path>``. Nested
+    depth, becomes a package with id ``<release path>!<entry path>``; the last of
+    equal paths counts. Nested
     packages are not opened further. A damaged entry keeps its row with null
     content, so it is rejected later as a bad archive rather than lost.
 
@@ -170,7 +189,7 @@ def explode_releases(packages: DataFrame, password: str | None = None) -> DataFr
         F.col("content"),
     )
     releases = packages.filter(F.col("is_release")).select(F.col("path").alias("package_id"), "content")
-    entries = unpack_packages(releases, password).filter(
+    entries = unpack_packages(releases, password, repeats=False).filter(
         F.col("member_path").isNotNull() & F.lower(F.col("member_path")).endswith(".srp")
     )
     nested = entries.select(

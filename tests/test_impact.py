@@ -1,7 +1,7 @@
 import random
 from collections import deque
 
-from ratebook.operators.impact import variable_impact
+from ratebook.operators.impact import read_before_write, variable_impact
 
 REFERENCES = "package_id string, owner_path string, step_pos int, source string, prefix string, var_id int"
 
@@ -42,3 +42,16 @@ def test_impact_equals_a_search(spark):
 def test_nothing_is_affected(spark):
     rows = [("a", "0", 0, "term", "GI", 1), ("a", "0", 1, "target", "PC", 1)]
     assert variable_impact(spark.createDataFrame(rows, REFERENCES)).collect() == []
+
+
+def test_variables_read_before_they_are_set(spark):
+    algorithms = spark.createDataFrame([("a", "0", 2), ("a", "1", 1), ("a", "2", 2), ("a", "3", None), ("b", "0", 1)], "package_id string, node_path string, sequence_number int")
+    uses = [
+        ("0", "term", "PC", 1), ("0/4/1", "target", "PC", 1),  # sets it itself, in a dependency
+        ("1", "left", "PC", 1), ("1", "left", "PC", 1), ("1/0", "term", "PC", 2), ("3", "target", "PC", 2),  # only later
+        ("2", "term", "PC", 1), ("2", "operand", "PC", 9), ("3", "term", "PC", 1),  # level, never, earlier
+        ("1", "term", "GC", 5), ("1", "term", None, None), ("0", "target", "GC", 9),
+    ]
+    rows = [("a", owner, n, *use) for n, (owner, *use) in enumerate(uses)] + [("b", "0", 0, "term", "PC", 1)]
+    got = {tuple(r) for r in read_before_write(spark.createDataFrame(rows, REFERENCES), algorithms).collect()}
+    assert got == {("a", "1", 1, "later"), ("a", "1", 2, "later"), ("a", "2", 9, "never"), ("b", "0", 1, "never")}
