@@ -86,16 +86,15 @@ class Automaton:
         return longest
 
 
-def _scanned(templates: dict[str, str], phrases: dict[str, str]):
+def _scanned(templates: dict[str, str | tuple[str, ...]], phrases: dict[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automata = {label: Automaton(text) for label, text in templates.items()}
-        if any(ANY in a.first_words() for a in automata.values()):
+        automata = [(label, Automaton(text)) for label, texts in templates.items() for text in ([texts] if isinstance(texts, str) else texts)]
+        if any(ANY in a.first_words() for _, a in automata):
             raise ValueError("a template must start with a mandatory word")
-        starters: dict[int, list[str]] = {}
-        for label, automaton in automata.items():
+        starters: dict[int, list[tuple[str, Automaton]]] = {}
+        for label, automaton in automata:
             for word in automaton.first_words():
-                starters.setdefault(word, []).append(label)
-        reach = {label: len(a.steps) for label, a in automata.items()}
+                starters.setdefault(word, []).append((label, automaton))
         wanted = np.array(list(starters), dtype=np.uint64)
         base = [(np.array(word_hashes(p), dtype=np.uint64), label) for p, label in phrases.items()]
         for batch in batches:
@@ -117,8 +116,8 @@ def _scanned(templates: dict[str, str], phrases: dict[str, str]):
                         add(start, len(phrase), label, False)
                 for start in np.flatnonzero(np.isin(hashes, wanted)).tolist():
                     end = int(first[np.searchsorted(first, start, side="right")])
-                    for label in starters[int(hashes[start])]:
-                        if length := automata[label].match(hashes[start : min(end, start + reach[label])].tolist()):
+                    for label, automaton in starters[int(hashes[start])]:
+                        if length := automaton.match(hashes[start : min(end, start + len(automaton.steps))].tolist()):
                             add(start, length, label, True)
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(rows, MATCHES)], ["doc_id", "n_words", "matches"]
@@ -130,7 +129,7 @@ def _scanned(templates: dict[str, str], phrases: dict[str, str]):
 MATCHES = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64()), ("words", pa.int64()), ("template", pa.bool_())]))
 
 
-def license_matches(documents: DataFrame, templates: Mapping[str, str] = TEMPLATES, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
+def license_matches(documents: DataFrame, templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
     """Find every licence notice and licence phrase in whole texts.
 
     Returns doc_id, n_words and matches, one row for each row of ``documents``. A match has its

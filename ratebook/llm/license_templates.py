@@ -2,7 +2,7 @@
 
 ``<<beginOptional>>`` … ``<<endOptional>>`` encloses words that may be absent.
 ``<<var;words=1-8>>`` stands for that many words of any kind, such as a name or a year.
-Capitals, punctuation and line breaks don't count.
+Capitals, punctuation and line breaks don't count. A label may have several wordings.
 """
 
 BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
@@ -46,7 +46,10 @@ TEMPLATES = {
     "bsd-3-clause": BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER,
     "bsd-4-clause": BSD_CONDITIONS + BSD_ADVERTISING + BSD_NAMES + BSD_DISCLAIMER,
     "bsd-opening": BSD_OPENING,
-    "cc-by-4.0": "Licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>Creative Commons<<endOptional>> <<beginOptional>>CC BY<<endOptional>> <<beginOptional>>Attribution<<endOptional>> 4.0",
+    "cc-by-4.0": (
+        "Licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>Creative Commons<<endOptional>> CC BY 4.0",
+        "Licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>the<<endOptional>> Creative Commons Attribution 4.0",
+    ),
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0 <<beginOptional>>International<<endOptional>>",
     "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0 <<beginOptional>>International<<endOptional>>",
     "copyright": "Copyright <<beginOptional>>(c)<<endOptional>> <<var;words=1-8>> All rights reserved",

@@ -174,7 +174,8 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, ba
 
     Words end at ASCII white space, A-Z count as a-z, and a shingle is ``length`` words.
     Returns doc_id, n_shingles, component_id (the smallest doc_id of the group) and kept
-    (doc_id = component_id), one row for each row of ``documents``.
+    (doc_id = component_id), one row for each row of ``documents``, then row_key (xxhash64 of
+    doc_id and text) and group_key, which tell rows and groups apart whatever their ids.
 
     Equal shingle sets form one item first, so copies cost nothing later. Within a band
     key, members are compared with the most central one; then those that are still apart
@@ -204,9 +205,21 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, ba
     groups = components(stars.union(links))
     rooted = items.select("set_key", "node", "first_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("group_id"), F.count("*").alias("sets"))
-    keys = rooted.join(named, "root").select(F.col("set_key").alias("key"), "group_id")
+    keys = rooted.join(named, "root").select(F.col("set_key").alias("key"), "group_id", "root")
     return signed.join(keys, F.col("set_key") == F.col("key"), "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("component_id"),
         (F.col("key").isNull() | F.col("doc_id").eqNullSafe(F.col("group_id"))).alias("kept"),
+        "row_key", F.coalesce("root", "row_key").alias("group_key"),
     )
+
+
+def distinct_documents(documents: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns.
+
+    It is the one with the smallest doc_id; rows without doc_id come last. Rows that share a
+    doc_id but not their text are judged each for itself. Repeated rows stay together.
+    """
+    groups = near_duplicates(documents)
+    first = groups.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("first_key"))
+    return documents.join(first, F.xxhash64(documents["doc_id"], documents["text"]) == first["first_key"], "left_semi")

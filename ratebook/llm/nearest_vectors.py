@@ -76,8 +76,8 @@ def _bucketed(tables: int):
                 for table in range(tables):
                     buckets = axis_scores(vectors, table).argmax(axis=1)
                     fixed = [pa.array(np.full(len(rows), x), pa.int32()) for x in (vectors.shape[1], table)]
-                    yield pa.RecordBatch.from_arrays([*fixed, pa.array(buckets, pa.int32()), part.column("item"), part.column("vector")],
-                                                     ["length", "table", "bucket", "item", "vector"])
+                    yield pa.RecordBatch.from_arrays([*fixed, pa.array(buckets, pa.int32()), part.column("item"), part.column("vec_id"), part.column("vector")],
+                                                     ["length", "table", "bucket", "item", "vec_id", "vector"])
 
     return run
 
@@ -122,6 +122,7 @@ def _compared(most: int):
         if held.empty or queries.empty:
             return empty
         data, asked = unpacked(held["vector"]), unpacked(queries["vector"])
+        lengths, longest = np.linalg.norm(asked, axis=1), np.linalg.norm(data, axis=1).max()
         owner = np.repeat(np.arange(len(queries)), queries["buckets"].map(len))
         bucket = np.concatenate(queries["buckets"].to_list())
         found = []
@@ -130,16 +131,17 @@ def _compared(most: int):
             if not len(who):
                 continue
             scores = asked[who] @ data[rows].T
-            take = min(most + 4, scores.shape[1])  # a few more, as sums differ in the last digit
-            best = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-            found.append((np.repeat(who, take), rows[best].ravel()))
+            take = min(most + 1, scores.shape[1])
+            least = np.partition(scores, -take, axis=1)[:, -take] - 1e-12 * lengths[who] * longest  # sums differ in the last digits
+            query, place = np.nonzero(scores >= least[:, None])
+            found.append((who[query], rows[place]))
         if not found:
             return empty
         who, which = (np.concatenate(x) for x in zip(*found))
         exact = np.concatenate([(asked[who[i : i + 10_000]] * data[which[i : i + 10_000]]).sum(axis=1) for i in range(0, len(who), 10_000)])
-        order = np.lexsort((-exact, who))
+        order = np.lexsort((held["vec_id"].to_numpy()[which], -exact, who))
         who, which, exact = who[order], which[order], exact[order]
-        kept = np.arange(len(who)) - np.searchsorted(who, who) < most + 4
+        kept = np.arange(len(who)) - np.searchsorted(who, who) < most + 1
         return pd.DataFrame({"query": queries["query"].to_numpy()[who[kept]], "item": held["item"].to_numpy()[which[kept]], "score": exact[kept]})
 
     return run
@@ -162,8 +164,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, most: int = 20, tabl
     packed = stored(vectors.select("vec_id", "embedding").mapInArrow(_packed, "vec_id long, vector binary").select("vec_id", "vector", item), "vectors")
     place = F.row_number().over(Window.partitionBy("item").orderBy("vec_id"))
     first = packed.select("item", "vec_id").withColumn("place", place).where(F.col("place") <= most + 1).select("item", "vec_id")
-    distinct = packed.select("item", "vector").distinct()
-    hashed = stored(distinct.mapInArrow(_bucketed(tables), "length int, table int, bucket int, item long, vector binary"), "buckets")
+    distinct = packed.groupBy("item", "vector").agg(F.min("vec_id").alias("vec_id"))
+    hashed = stored(distinct.mapInArrow(_bucketed(tables), "length int, table int, bucket int, item long, vec_id long, vector binary"), "buckets")
 
     plan = hashed.groupBy("length", "table", "bucket").agg(F.count("*").alias("vectors")).orderBy("length", "table", "bucket").toPandas()
     plan["block"] = (plan.groupby(["length", "table"])["vectors"].cumsum() // BLOCK_VECTORS).astype("int32") if len(plan) else 0

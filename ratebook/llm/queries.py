@@ -81,7 +81,7 @@ def toxicity_machine(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose shingles of five words overlap by 85 percent or more."""
-    return near_duplicates.near_duplicates(read(spark, folder, "documents"), percent=85)
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"), percent=85).drop("row_key", "group_key")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ratebook.llm import queries
 from ratebook.llm.components import components
 from ratebook.llm.exact_duplicates import duplicate_groups, unique_documents
 from ratebook.llm.line_duplicates import without_repeated_lines
-from ratebook.llm.near_duplicates import near_duplicates, super_minhash
+from ratebook.llm.near_duplicates import distinct_documents, near_duplicates, super_minhash
 
 
 def words(rng, n):
@@ -79,6 +79,15 @@ def test_near_duplicates_of_odd_tables(spark):
     assert sorted((r.component_id, r.kept) for r in near_duplicates(rows).collect()) == [(3, False), (3, True), (3, True), (4, True)]
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    text = "a b c d e f g"
+    rows = [(None, text, "x"), (None, text.upper(), "y"), (7, "h i j k l m n", "z"), (7, "o p q r s t u", "z"), (5, "o p q r s  t u", "z"), (8, None, "z"), (None, "", "z")]
+    got = distinct_documents(spark.createDataFrame(rows, "doc_id long, text string, row_key string"))
+    kept = [tuple(r) for r in got.collect()]
+    assert len(kept) == 5 and sum((r[1] or "").lower() == text for r in kept) == 1
+    assert {rows[2], rows[4], rows[5], rows[6]} <= set(kept)
+
+
 def test_signatures_estimate_the_overlap():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**63, 900, dtype=np.uint64)

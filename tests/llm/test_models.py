@@ -1,6 +1,7 @@
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -140,13 +141,14 @@ def test_toxic_documents_of_the_held_out_part(spark, sf001):
 
 def test_license_templates_and_phrases(documents):
     texts = ["Licensed under the Apache License, Version 2.0.", "licensed under an apache license version 2.0", "x CC-BY y cc by", None, "Copyright (c) 2020 Ann Lee. All rights reserved!",
-             "GNU General Public License, version 3", "cc", "by cc", "Licensed under CC BY 4.0"]
+             "GNU General Public License, version 3", "cc", "by cc", "Licensed under CC BY 4.0", "Licensed under 4.0", "licensed under a Creative Commons Attribution 4.0 license"]
     got = {r.doc_id: (r.n_words, sorted((m.label, m.word, m.words, m.template) for m in r.matches)) for r in license_matches(documents(*texts)).collect()}
     assert got[0] == (8, [("apache-2.0", 0, 8, True)]) and got[1] == (8, [])
     assert got[2] == (6, [("cc-by", 1, 2, False), ("cc-by", 4, 2, False)]) and got[3] == (0, [])
     assert got[4][1] == [("copyright", 0, 8, True), ("reserved", 5, 3, False)]
     assert got[5][1] == [("gpl", 1, 3, False), ("gpl-3.0", 0, 6, True)]
     assert got[6] == (1, []) and got[7] == (2, []) and ("cc-by-4.0", 0, 6, True) in got[8][1]
+    assert got[9] == (4, []) and got[10][1] == [("cc-by-4.0", 0, 8, True)]
 
 
 def test_changed_licences_are_not_whole_ones(spark, tmp_path):
@@ -187,6 +189,8 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert sorted(near) == list(range(1, 21))
     assert hits >= 0.9 * 20 * len(found)
     assert list(found[0].values())[:20] == list(range(2000, 2020))
+    equal = spark.createDataFrame([(0, [1.0, 0.0, 0.0])] + [(i, [1.0, float(i), 0.5]) for i in range(300, 0, -1)], "vec_id long, embedding array<float>")
+    assert [r.vec_id for r in nearest_vectors(equal, equal.where("vec_id = 0")).orderBy("rank").collect()] == list(range(1, 21))
     few = vectors.where("vec_id < 5")
     assert nearest_vectors(few, few).count() == 20
 
@@ -198,6 +202,20 @@ def test_page_parts_that_stand_in_odd_places():
     assert visible_text("<p>x <svg><title>no</title><desc>no</desc><text>one</text><text>two</text></svg><math><mi>y</mi></math><p><textarea>a\nb</textarea>") == "x\none\ntwo\ny\n\na\nb"
 
 
+def test_preformatted_text_and_spanning_cells():
+    assert visible_text("<p>x<pre>\n<b><i><span>def</span></i></b> f():\n    return  1\n\n\tend\n</pre>y") == "x\n\ndef f():\n    return  1\n\n\tend\n\ny"
+    table = "<table><tr><td colspan=2>wide<td>c<tr><td rowspan=2>a<td>b<td>c2<tr><td colspan=x>d<td>e</table>"
+    assert visible_text(table) == "wide  c\na  b  c2\n   d  e"
+    assert visible_text("<table><tr><td colspan=2>a long heading<td>z<tr><td>a<td>b<td>c</table>") == "a long heading  z\na  b            c"
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    start = time.time()
+    assert visible_text("<div>a" * 100_000) == "\n".join("a" * 100_000)
+    assert visible_text("<div>" * 100_000 + "deep") == "deep"
+    assert time.time() - start < 30
+
+
 def test_page_layout(spark):
     page = "<title>t</title><style>p{}</style><p>One <b>two</b>\n three<p hidden>no<p>a<br>b<ul><li>x<li>y<ol start=3><li>z</ol></ul><table><tr><th>Name<th>Age<tr><td>Al<td>5<tr><td>Barbara<td>44</table>&lt;end&gt;"
     assert visible_text(page) == "One two three\n\na\nb\n\n- x\n- y\n  3. z\n\nName     Age\nAl       5\nBarbara  44\n\n<end>"
