@@ -25,8 +25,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_anti").select(*docs.columns)
+    return near_duplicates.distinct_documents(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
