@@ -180,18 +180,19 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, most: int = 20, tabl
     probing = asked.select("item", "vector").distinct().mapInArrow(
         _probed(plan, tables, probes, least), "length int, table int, block int, query long, vector binary, buckets array<int>"
     )
+    # Only the lists of blocks are broadcast: the vectors and probes grow with the data, however small their files look.
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     groups = -(-asked.count() // BLOCK_VECTORS) or 1
-    queried = probing.join(parts, ["length", "table", "block"]).select("*", part).withColumn("group", F.pmod("query", F.lit(groups)))
-    held = hashed.join(blocks, ["length", "table", "bucket"]).withColumn("part", F.pmod(F.xxhash64("item"), F.col("parts")).cast("int"))
+    queried = probing.join(F.broadcast(parts), ["length", "table", "block"]).select("*", part).withColumn("group", F.pmod("query", F.lit(groups)))
+    held = hashed.join(F.broadcast(blocks), ["length", "table", "bucket"]).withColumn("part", F.pmod(F.xxhash64("item"), F.col("parts")).cast("int"))
     held = held.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).withColumn("group", F.col("group").cast("long"))
     keys = ["length", "table", "block", "part", "group"]
     found = held.groupBy(*keys).cogroup(queried.groupBy(*keys)).applyInPandas(_compared(most), "query long, item long, score double").distinct()
 
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    best = found.join(first, "item").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most + 1)
+    best = found.join(first.hint("merge"), "item").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most + 1)
     best = best.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("best"))
-    ranked = asked.join(best, asked["item"] == best["query"]).select(
+    ranked = asked.join(best.hint("merge"), asked["item"] == best["query"]).select(
         "query_id", F.posexplode(F.slice(F.filter("best", lambda x: x["vec_id"] != F.col("query_id")), 1, most)).alias("at", "near")
     )
     return ranked.select("query_id", (F.col("at") + 1).alias("rank"), F.col("near.vec_id").alias("vec_id"), F.col("near.score").alias("score"))

@@ -195,6 +195,14 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors(few, few).count() == 20
 
 
+def test_nearest_vectors_broadcast_no_stored_table(spark):
+    vectors = spark.range(200).selectExpr("id AS vec_id", "array(float(id + 1), float(1), float(id % 7)) AS embedding")
+    plan = nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("BuildRight" in line for line in joins if "BroadcastHashJoin" in line)
+    assert [line.split("Join")[0].split()[-1] for line in joins].count("BroadcastHash") == 2  # the two lists of blocks
+
+
 def test_page_parts_that_stand_in_odd_places():
     assert visible_text("<html><head><title>t</title><meta charset=x><h1>Top</h1><p>text") == "Top\n\ntext"
     assert visible_text("<head><title>t</title>\n<script>s</script> plain <b>text</b>") == "plain text"
