@@ -15,7 +15,7 @@ from ratebook.operators.headers import read_headers
 from ratebook.plans import flows
 from ratebook.plans.tables import rate_tables
 from ratebook.sinks import archive
-from ratebook.sinks.files import merge_records
+from ratebook.sinks.files import append_new, merge_records
 from ratebook.sinks.objects import write_objects
 from ratebook.sources.inbox import INBOX_SCHEMA, unpack_packages
 from ratebook.sources.members import classify_members
@@ -114,3 +114,14 @@ def test_one_failing_rate_table_leaves_the_others_published(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "tables" / "good")).orderBy("version", "ordinal").collect()
     assert [(r.version, r.ordinal, r.Q0, r.Q1, r.package_id[-6:]) for r in back] == [
         ("1.0000", 0, "a", "x", "1.0000"), ("1.0000", 1, "1.0000", "x", "1.0000"), ("2.0000", 0, "a", "x", "2.0000"), ("2.0000", 1, "2.0000", "x", "2.0000")]
+
+
+def test_few_files_however_many_tasks_write(spark, tmp_path):
+    """The tasks share the folders: not every task adds a file to every folder."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    records = spark.range(400).selectExpr("CAST(id AS string) AS id", "CAST(id % 5 AS string) AS day").repartition(16)
+    append_new(spark, records, str(tmp_path / "appended"), "id", "parquet", ["day"])
+    merge_records(spark, records, str(tmp_path / "merged"), "id", ["day"])
+    for name, kind in (("appended", "parquet"), ("merged", "json")):
+        assert 5 <= len(glob.glob(f"{tmp_path}/{name}/day=*/*.{kind}")) < 5 + tasks
+        assert spark.read.format(kind).load(str(tmp_path / name)).count() == 400
