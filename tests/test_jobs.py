@@ -9,12 +9,14 @@ import zipfile
 
 import pytest
 from conftest import members_df
-from fixtures import HEADER, PROGRAM
+from fixtures import HEADER, PROGRAM, package_files
 
 from ratebook.operators.headers import read_headers
 from ratebook.plans import flows
+from ratebook.plans.programs import programs_of
 from ratebook.plans.tables import rate_tables
 from ratebook.sinks import archive
+from ratebook.sinks.exports import program_documents
 from ratebook.sinks.files import append_new, merge_records
 from ratebook.sinks.objects import write_objects
 from ratebook.sources.inbox import INBOX_SCHEMA, unpack_packages
@@ -125,3 +127,12 @@ def test_few_files_however_many_tasks_write(spark, tmp_path):
     for name, kind in (("appended", "parquet"), ("merged", "json")):
         assert 5 <= len(glob.glob(f"{tmp_path}/{name}/day=*/*.{kind}")) < 5 + tasks
         assert spark.read.format(kind).load(str(tmp_path / name)).count() == 400
+
+
+def test_document_lists_are_not_broadcast(spark):
+    members = members_df(spark, package_files())
+    p = programs_of(members)
+    plain = [spark.createDataFrame(x.collect(), x.schema) for x in (p.programs, p.categories, p.inputs, p.algorithms, p.dependencies, p.steps, members)]
+    documents = program_documents(*plain)
+    assert "BroadcastHashJoin" not in documents._jdf.queryExecution().sparkPlan().toString()
+    assert len(json.loads(documents.first().doc)["algorithms"][0]["steps"]) == 2
