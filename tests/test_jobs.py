@@ -19,6 +19,7 @@ from ratebook.sinks import archive
 from ratebook.sinks.exports import program_documents
 from ratebook.sinks.files import append_new, merge_records
 from ratebook.sinks.objects import write_objects
+from ratebook.sinks.rate_tables import write_rate_tables
 from ratebook.sources.inbox import INBOX_SCHEMA, unpack_packages
 from ratebook.sources.members import classify_members
 
@@ -129,6 +130,15 @@ def test_few_files_however_many_tasks_write(spark, tmp_path):
         assert spark.read.format(kind).load(str(tmp_path / name)).count() == 400
 
 
+def test_each_rate_table_version_is_written_to_few_files(spark, tmp_path):
+    rows = spark.range(400).selectExpr("'t' AS table_name", "'p' AS package_id", "id AS ordinal", "array('x') AS values_split", "'' AS row_id", "'' AS dlm_timestamp",
+                                       "'' AS qualifier_data", "'611' AS program_id", "CAST(id % 5 AS string) AS version", "1 AS column_count").repartition(16)
+    written, failed = write_rate_tables(spark, rows, {"t": 1}, str(tmp_path))
+    assert not failed and sorted((r.version, r.row_count) for r in written.collect()) == [(str(i), 80) for i in range(5)]
+    assert 5 <= len(glob.glob(f"{tmp_path}/t/program_id=611/version=*/*.parquet")) < 5 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 400
+
+
 def test_document_lists_are_not_broadcast(spark):
     members = members_df(spark, package_files())
     p = programs_of(members)
