@@ -2,6 +2,8 @@ import datetime as dt
 import io
 import zipfile
 
+import pyarrow as pa
+
 from ratebook.operators import headers as H
 from ratebook.sources import inbox as I
 from ratebook.sources.members import classify_members
@@ -105,3 +107,10 @@ def test_stale_markers_oracle(spark, data_dir):
     for sub in ("sf0.01", "odd"):
         root = os.path.join(data_dir, sub)
         assert oracle.diff(P.stale_markers(spark, root), oracle.duck(root), P.STALE_MARKERS_SQL) == []
+
+
+def test_unpacked_files_leave_in_small_batches():
+    package = _zip({f"rtd/rtd.dt{i}": bytes(1 << 20) for i in range(12)})
+    packages = pa.RecordBatch.from_pydict({"package_id": ["a.srp", "b.srp"], "content": [package] * 2})
+    batches = list(I._unpacker(None, 1 << 30, True)(iter([packages])))
+    assert sum(b.num_rows for b in batches) == 24 and max(b.nbytes for b in batches) < 6 << 20
