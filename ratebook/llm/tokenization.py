@@ -17,6 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -25,6 +26,7 @@ from ratebook.llm.words import blocks, split_words
 BLOCK_BYTES = 1 << 18
 LEAF = 512
 MOST_KEPT = 100_000
+MOST_AT_ONCE = 4096
 PUNCTUATION = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"  # not those of contractions and special tokens
 
 
@@ -32,36 +34,36 @@ class TreeEncoder:
     """Encodes single words, and joins the halves of long ones."""
 
     def __init__(self, definition: str, leaf: int = LEAF) -> None:
-        parts = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.definition = definition
-        self.leaf, self.ending = leaf, parts["model"].get("end_of_word_suffix") or ""
+        self.leaf, self.ending = leaf, getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
         ids = self.tokenizer.get_vocab()
-        self.names = [b""] * (max(ids.values()) + 1)
-        self.final = np.zeros(len(self.names), dtype=bool)
+        names = [b""] * (max(ids.values()) + 1)
+        self.final = np.zeros(len(names), dtype=bool)
         for name, i in ids.items():
-            self.names[i] = b" " + name.encode()
+            names[i] = b" " + name.encode()
             self.final[i] = bool(self.ending) and name.endswith(self.ending)
+        self.names = pa.array(names, pa.large_binary())
         self.splits = bool(self.ending) and self.tokenizer.pre_tokenizer is not None and len(self.tokenizer.pre_tokenizer.pre_tokenize_str("ab,.")) == 2
-        self.known: dict[str, tuple[bytes, bytes]] = {"": (b"", b"")}
-        self.special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or r"(?!)")
+        self.known: dict[str, bytes] = {"": b""}
+        self.special = re.compile("|".join(re.escape(t.content) for _, t in sorted(self.tokenizer.get_added_tokens_decoder().items())) or r"(?!)")
 
     @cached_property
     def plain(self) -> Tokenizer:
         """The tokenizer for text that is normalised already; only long stretches need it."""
         return Tokenizer.from_str(json.dumps(json.loads(self.definition) | {"normalizer": None, "added_tokens": [], "truncation": None, "padding": None}))
 
-    def encode(self, words: list[str]) -> list[tuple[bytes, bytes]]:
-        """The ids of each word and the names of its tokens, each after a space.
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word.
 
         Letters with punctuation behind them are looked up apart if the tokenizer splits
         there, since the same letters come with many endings. Letters that normalisation gives
         marks of their own stay with the punctuation: the tokenizer may join the two.
         """
         if len(self.known) > MOST_KEPT:
-            self.known = {"": (b"", b"")}
+            self.known = {"": b""}
         cores = [w.rstrip(PUNCTUATION) if self.splits else "" for w in words]
         cores = [c if len(c) <= self.leaf and self._letters(c) else "" for c in cores]
         self._learn_letters([c for c in {*cores} - {""} if c not in self.known])
@@ -69,18 +71,23 @@ class TreeEncoder:
         fresh = [r for r in {*rests} - {""} if r not in self.known]
         short = self.tokenizer.encode_batch_fast([r if len(r) <= self.leaf else "" for r in fresh], add_special_tokens=False)
         for rest, found in zip(fresh, short):
-            self.known[rest] = self._entry(found.ids if len(rest) <= self.leaf else self._long(rest))
-        both = ((self.known[c], self.known[r]) for c, r in zip(cores, rests))
-        return [(a[0] + b[0], a[1] + b[1]) for a, b in both]
+            self.known[rest] = _packed(found.ids if len(rest) <= self.leaf else self._long(rest))
+        return [self.known[c] + self.known[r] for c, r in zip(cores, rests)]
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text that each row of ids stands for."""
+        if self.tokenizer.decoder is not None:
+            return pa.array([self.tokenizer.decode(np.frombuffer(x, dtype="<u4").tolist(), skip_special_tokens=False) for x in ids.to_pylist()], pa.string())
+        starts, data = _buffers(ids)  # without a decoder, decoding joins the tokens' names with spaces
+        borders, names = _buffers(self.names.take(pa.array(np.frombuffer(data, dtype="<u4"))))
+        borders, names = borders[starts // 4].tolist(), bytes(names)
+        return pa.array([names[a + 1 : b] for a, b in zip(borders, borders[1:])], pa.binary()).cast(pa.string())
 
     def _letters(self, text: str) -> bool:
         """Whether a text consists of letters alone, also when normalised."""
         normalizer = self.tokenizer.normalizer
         return text.isalpha() and (text.isascii() or normalizer is None or normalizer.normalize_str(text).isalpha())
 
-    def _entry(self, ids: list[int]) -> tuple[bytes, bytes]:
-        return np.array(ids, dtype="<u4").tobytes(), b"".join(map(self.names.__getitem__, ids))
-
     def _learn_letters(self, runs: list[str]) -> None:
         """Encode runs of letters, many in a text; each ends with the only token that has an ending."""
         groups = [runs[i : i + 64] for i in range(0, len(runs), 64)]
@@ -88,11 +95,11 @@ class TreeEncoder:
             ids = np.array(found.ids, dtype="<u4")
             ends = (np.flatnonzero(self.final[ids]) + 1).tolist()
             if len(ends) != len(group):
-                self.known.update((r, self._entry(self.tokenizer.encode(r, add_special_tokens=False).ids)) for r in group)
+                self.known.update((r, _packed(self.tokenizer.encode(r, add_special_tokens=False).ids)) for r in group)
                 continue
-            data, names = ids.tobytes(), [self.names[i] for i in ids.tolist()]
+            data = ids.tobytes()
             for run, a, b in zip(group, [0, *ends], ends):
-                self.known[run] = data[4 * a : 4 * b], b"".join(names[a:b])
+                self.known[run] = data[4 * a : 4 * b]
 
     def _long(self, text: str) -> list[int]:
         out, at = [], 0
@@ -162,37 +169,59 @@ def _aligned(data: bytes, at: int) -> int:
     return at
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, dtype="<u4").tobytes()
+
+
+def _buffers(values: pa.Array) -> tuple[np.ndarray, bytes | pa.Buffer]:
+    """Where each value starts, with the end of the last one, and the bytes of all."""
+    _, starts, data = values.cast(pa.large_binary()).buffers()
+    return np.frombuffer(starts, dtype=np.int64)[values.offset : values.offset + len(values) + 1], data or b""
+
+
+def _binary(starts: np.ndarray, data: bytes | pa.Buffer) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).cast(pa.binary())
+
+
+class WordTable:
+    """The ids of the words met so far, in a few arrays instead of an object for each word."""
+
+    def __init__(self, encoder: TreeEncoder) -> None:
+        self.encoder = encoder
+        self._clear()
+
+    def _clear(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.places = np.zeros(0, dtype=np.int64)
+        self.ids = pa.array([], pa.large_binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, those of its words one after another."""
+        words = split_words(texts)
+        hashes, where, back = np.unique(words.hashes(lower=False), return_index=True, return_inverse=True)
+        if len(self.hashes) > MOST_KEPT:
+            self._clear()
+        at = np.searchsorted(self.hashes, hashes)
+        fresh = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        for some in np.split(fresh, range(MOST_AT_ONCE, len(fresh), MOST_AT_ONCE)):
+            spans = zip(words.starts[where[some]].tolist(), words.ends[where[some]].tolist())
+            found = self.encoder.encode([words.data[a:b].tobytes().decode(errors="replace") for a, b in spans])
+            self.ids = pa.concat_arrays([self.ids, pa.array(found, pa.large_binary())])
+        self.places = np.insert(self.places, at[fresh], np.arange(len(self.ids) - len(fresh), len(self.ids)))
+        self.hashes = np.insert(self.hashes, at[fresh], hashes[fresh])
+        starts, data = _buffers(self.ids.take(pa.array(self.places[np.searchsorted(self.hashes, hashes)][back])))
+        return _binary(starts[words.first], data)
+
+
 def _encoded(definition: str, leaf: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TreeEncoder(definition, leaf)
-        slots: dict[int, int] = {}
-        ids_of: list[bytes] = []
-        text_of: list[bytes] = []
-        whole = encoder.tokenizer.decoder is not None  # else decoding joins the tokens' names with spaces
+        table = WordTable(encoder)
         for batch in batches:
             for block in blocks(batch, size=BLOCK_BYTES):
-                words = split_words(block.column("text"))
-                hashes, where, back = np.unique(words.hashes(lower=False), return_index=True, return_inverse=True)
-                if len(slots) > MOST_KEPT:
-                    slots, ids_of, text_of = {}, [], []
-                fresh = [(h, n) for h, n in zip(hashes.tolist(), where.tolist()) if h not in slots]
-                data = words.data.tobytes()
-                spans = zip(words.starts[[n for _, n in fresh]].tolist(), words.ends[[n for _, n in fresh]].tolist()) if fresh else ()
-                for (h, _), (ids, names) in zip(fresh, encoder.encode([data[a:b].decode(errors="replace") for a, b in spans])):
-                    slots[h] = len(ids_of)
-                    ids_of.append(ids)
-                    text_of.append(names)
-                places = np.array([slots[h] for h in hashes.tolist()], dtype=np.int64)[back]
-                ids, texts = [], []
-                for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-                    own = places[a:b].tolist()
-                    ids.append(b"".join(map(ids_of.__getitem__, own)))
-                    texts.append(encoder.tokenizer.decode(np.frombuffer(ids[-1], dtype="<u4").tolist(), skip_special_tokens=False).encode() if whole
-                                 else b"".join(map(text_of.__getitem__, own))[1:])
-                yield pa.RecordBatch.from_arrays(
-                    [block.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(texts, pa.binary()).cast(pa.string())],
-                    ["doc_id", "n_tokens", "ids", "decoded"],
-                )
+                ids = table.encode(block.column("text"))
+                n_tokens = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([block.column("doc_id"), n_tokens, ids, encoder.decode(ids)], ["doc_id", "n_tokens", "ids", "decoded"])
 
     return run
 

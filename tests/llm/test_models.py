@@ -2,6 +2,7 @@ import math
 import os
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from ratebook.llm.license_scan import license_matches
 from ratebook.llm.nearest_vectors import nearest_vectors
 from ratebook.llm.page_text import page_texts, visible_text
 from ratebook.llm.token_budget import fill_budget, mix_sources, mixed_documents
-from ratebook.llm.tokenization import encode_documents
+from ratebook.llm.tokenization import _encoded, encode_documents
 from ratebook.llm.toxicity import score_texts, train
 
 
@@ -68,6 +69,21 @@ def test_tokens_equal_the_library(documents):
         assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_encoder_keeps_little_for_each_word():
+    with open(queries.tokenizer_file(), encoding="utf-8") as file:
+        definition = file.read()
+    words = [f"{'abcdefghij'[i % 10]}{i:x}z" for i in range(20_000)]
+    batches = [pa.record_batch({"doc_id": [i], "text": [text]}) for i, text in enumerate(["a", " ".join(words)])]
+    encoded = _encoded(definition, 512)(iter(batches))
+    next(encoded)
+    tracemalloc.start()
+    try:
+        assert next(encoded).num_rows == 1
+        assert tracemalloc.get_traced_memory()[0] < 800 * len(words)
+    finally:
+        tracemalloc.stop()
+
+
 def test_base_scores_equal_exact_counts(documents, monkeypatch):
     texts = ["a b a b c", "A b", None, "z z y", "", "a b a b q"]
     docs = documents(*texts)
