@@ -11,6 +11,7 @@ sequence the encoding of the whole stretch.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -215,6 +216,7 @@ class WordTable:
 
 def _encoded(definition: str, leaf: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; each further thread would keep memory
         encoder = TreeEncoder(definition, leaf)
         table = WordTable(encoder)
         for batch in batches:
