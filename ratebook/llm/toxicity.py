@@ -7,11 +7,13 @@ mean more together than apart: a word may be harmless until it meets another.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,14 +65,62 @@ def _slots(terms: np.ndarray) -> np.ndarray:
 
 def _margins(machine: Machine, owners: np.ndarray, places: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of each text, and the sum of its terms' vectors."""
-    vectors = machine.vectors[places]
-    sums = np.stack([np.bincount(owners, v, texts) for v in vectors.T], axis=1)
-    squares = np.bincount(owners, (vectors**2).sum(axis=1), texts)
+    sums = np.stack([np.bincount(owners, v[places], texts) for v in machine.vectors.T.copy()], axis=1)
+    squares = np.bincount(owners, (machine.vectors**2).sum(axis=1)[places], texts)
     linear = np.bincount(owners, machine.weights[places], texts)
     return machine.bias + linear + 0.5 * ((sums**2).sum(axis=1) - squares), sums
 
 
+def listed_terms(texts: pa.Array) -> pa.ListArray:
+    """The slots of each text's distinct terms."""
+    owners, terms = hashed_terms(texts)
+    ends = np.searchsorted(owners, np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(_slots(terms)))
+
+
+class Sample(NamedTuple):
+    """Labelled texts as the terms they hold: ``places[first[i]:first[i + 1]]`` are the terms of text i.
+
+    ``terms``: sorted slots of the terms of ``LEAST_TEXTS`` texts or more; ``counts`` and ``toxic``:
+    how many texts and toxic texts have them; ``labels``: 1 for toxic texts, else 0.
+    """
+
+    terms: np.ndarray
+    counts: np.ndarray
+    toxic: np.ndarray
+    places: np.ndarray
+    first: np.ndarray
+    labels: np.ndarray
+
+
+def known_terms(parts: list[pa.ListArray], labels: np.ndarray) -> Sample:
+    """Number the terms that stand in enough texts. Beside the result this holds one part's terms at a time."""
+    counts = np.zeros(SLOTS, np.int32)
+    for part in parts:
+        np.add.at(counts, part.flatten().to_numpy(), 1)
+    often = counts >= LEAST_TEXTS
+    numbers = np.cumsum(often, dtype=np.int32) - 1
+    counts = counts[often]
+    toxic, places, first = np.zeros(len(counts)), np.empty(counts.sum(dtype=np.int64), np.int32), np.zeros(len(labels) + 1, np.int64)
+    text = 0
+    for part in parts:
+        slots, owners = part.flatten().to_numpy(), pc.list_parent_indices(part).to_numpy()
+        known = often[slots]
+        own, owners = numbers[slots[known]], owners[known]
+        start = first[text]
+        places[start : start + len(own)] = own
+        np.add.at(toxic, own, labels[text + owners])
+        first[text + 1 : text + len(part) + 1] = start + np.cumsum(np.bincount(owners, minlength=len(part)))
+        text += len(part)
+    return Sample(np.flatnonzero(often), counts, toxic, places, first, labels)
+
+
 def train(texts: pa.Array, labels: np.ndarray, factors: int = 4, rounds: int = 16, seed: int = 5) -> Machine:
+    """Fit the machine to texts and their labels; see ``train_on``."""
+    return train_on(known_terms([listed_terms(texts.slice(at, 200)) for at in range(0, len(texts), 200)], labels), factors, rounds, seed)
+
+
+def train_on(sample: Sample, factors: int = 4, rounds: int = 16, seed: int = 5) -> Machine:
     """Fit the machine by mini-batches with adaptive steps.
 
     It knows every term of ``LEAST_TEXTS`` texts or more, however little it tells alone: it may
@@ -80,29 +130,16 @@ def train(texts: pa.Array, labels: np.ndarray, factors: int = 4, rounds: int = 1
     frequent in toxic texts than chance explains. In the second half the vectors of all others
     learn from what is left unexplained, in smaller steps the less a term tells alone.
     """
+    terms, counts, toxic, places, first, labels = sample
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    found, sizes = [np.zeros(0, np.int32)], [np.zeros(0, int)]
-    for at in range(0, len(texts), 200):
-        part = texts.slice(at, 200)
-        o, t = hashed_terms(part)
-        found.append(_slots(t))
-        sizes.append(np.bincount(o, minlength=len(part)))
-    places = np.concatenate(found)
-    del found
-    counts = np.bincount(places, minlength=SLOTS)
-    often = counts >= LEAST_TEXTS
-    known = often[places]
-    first = np.append(0, np.cumsum(known))[np.append(0, np.cumsum(np.concatenate(sizes)))]
-    places = (np.cumsum(often, dtype=np.int32) - 1)[places[known]]
-    counts = counts[often]
-    toxic = np.bincount(places, np.repeat(labels, np.diff(first)), len(counts))
     surprise = np.abs(toxic - share * counts) / np.sqrt(share * (1 - share) * counts)
     telling = (surprise >= CLEAR_SURPRISE) | (counts >= COMMON_SHARE * len(labels))
     later = np.where(telling, 0.3, 1.5 * np.clip(surprise / CLEAR_SURPRISE, LEAST_PACE, 1) ** 2)
     rng = np.random.default_rng(seed)
     size = len(counts)
-    machine = Machine(np.flatnonzero(often), np.zeros(size), rng.normal(0, 0.01, (size, factors)), float(np.log(share / (1 - share))))
+    machine = Machine(terms, np.zeros(size), rng.normal(0, 0.01, (size, factors)), float(np.log(share / (1 - share))))
     steps = np.full((size, factors + 1), 1e-6)
+    seen, number = np.zeros(size, dtype=bool), np.zeros(size, dtype=np.int64)
     for n in range(rounds):
         pace = later if n >= rounds // 2 else 0.3 * telling
         order = rng.permutation(len(labels))
@@ -111,11 +148,15 @@ def train(texts: pa.Array, labels: np.ndarray, factors: int = 4, rounds: int = 1
             sizes = first[chosen + 1] - first[chosen]
             rows = np.repeat(np.arange(len(chosen)), sizes)
             own = places[np.repeat(first[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-            margins, sums = _margins(machine, rows, own, len(chosen))
-            error = 1 / (1 + np.exp(-np.clip(margins, -30, 30))) - labels[chosen]
-            used, back = np.unique(own, return_inverse=True)
-            parts = np.column_stack([error[rows], error[rows, None] * (sums[rows] - machine.vectors[own])])
-            slope = np.stack([np.bincount(back, p, len(used)) for p in parts.T], axis=1) / len(chosen)
+            seen[own] = True
+            used = np.flatnonzero(seen)
+            seen[used], number[used] = False, np.arange(len(used))
+            own = number[own]
+            batch = Machine(used, machine.weights[used], machine.vectors[used], machine.bias)
+            margins, sums = _margins(batch, rows, own, len(chosen))
+            error = (1 / (1 + np.exp(-np.clip(margins, -30, 30))) - labels[chosen])[rows]
+            parts = (error * (s[rows] - v[own]) for s, v in zip(sums.T.copy(), batch.vectors.T.copy()))
+            slope = np.stack([np.bincount(own, p, len(used)) for p in (error, *parts)], axis=1) / len(chosen)
             slope += 1e-4 * np.column_stack([machine.weights[used], machine.vectors[used]])
             steps[used] += slope**2
             move = 0.1 * slope / np.sqrt(steps[used])
@@ -141,14 +182,23 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Machin
     """Train on the ``documents`` (doc_id, text) that have ``labels`` (doc_id, toxic), or on ``sample`` seeded ones if there are more.
 
     The sample is drawn by ids alone; only its texts are read, beside its at most ``sample``
-    ids in every task. Rows with a null label are ignored. Without any row the machine answers 0.5.
+    ids in every task. The tasks find the terms, so that no text is sent to the driver.
+    Rows with a null label are ignored. Without any row the machine answers 0.5.
     """
     labelled = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     ids = documents.select("doc_id").join(labelled, "doc_id").withColumn("draw", F.xxhash64("doc_id"))
     drawn = ids.orderBy("draw", "doc_id").limit(sample).distinct()
     rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    table = rows.orderBy("draw", "doc_id").select("text", "toxic").toArrow()
-    return train(table.column("text").combine_chunks(), table.column("toxic").to_numpy().astype(float))
+    table = rows.orderBy("draw", "doc_id").select("text", "toxic").mapInArrow(_labelled_terms, "terms array<int>, toxic int").toArrow()
+    found = known_terms(table.column("terms").chunks, table.column("toxic").to_numpy().astype(float))
+    del table
+    return train_on(found)
+
+
+def _labelled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in blocks(batch, size=BLOCK_BYTES):
+            yield pa.RecordBatch.from_arrays([listed_terms(block.column("text")), block.column("toxic")], ["terms", "toxic"])
 
 
 def toxicity(documents: DataFrame, machine: Machine) -> DataFrame:

@@ -147,6 +147,16 @@ def test_machine_learns_a_pair_of_rare_words_that_tell_nothing_alone():
     assert (scores > 0.5).tolist() == [True, False, False]
 
 
+def test_training_holds_little_beside_the_terms_of_the_texts():
+    rng = np.random.default_rng(1)
+    texts = pa.array([" ".join(map(str, row)) for row in rng.integers(10_000, 60_000, (2000, 1000))])
+    tracemalloc.start()
+    train(texts, np.arange(2000) % 2.0, rounds=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120e6, peak
+
+
 def test_toxic_documents_of_the_held_out_part(spark, sf001):
     labels = {r.doc_id: r.toxic for r in queries.read(spark, sf001.replace("sf0.01", "sf0.1"), "labels").collect()}
     rows = [r for r in queries.toxic_documents(spark, sf001.replace("sf0.01", "sf0.1")).collect() if r.held_out and r.doc_id in labels]
