@@ -12,6 +12,7 @@ shared ones; that pair of words is their key instead, so no key gathers a large
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.llm.sieve import matching
-from ratebook.llm.storage import stored
+from ratebook.llm.storage import shuffles_removed, stored
 from ratebook.llm.words import blocks, mix, split_words
 
 SLOT_BITS = 21
@@ -28,6 +29,16 @@ SLOT_BITS = 21
 #: A word that stands more often than this in the corpus is common.
 COMMON = 256
 
+#: Join keys are joined in so many parts, one after the other, as their shuffle is larger than the texts.
+PARTS = 4
+
+NO_DRAW = (1 << 64) - 1  # -1 as a signed number
+
+SIGNED = [
+    ("doc_id", "long"), ("row_key", "long"), ("line", "int"), ("words", "int"), ("set_key", "long"), ("low", "long"), ("high", "long"),
+    ("draw_1", "long"), ("draw_2", "long"), *((f"keys_{part}", "array<long>") for part in range(PARTS)),
+]
+
 
 def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All lines of the texts, the text each belongs to, and its number there (from 0)."""
@@ -40,15 +51,23 @@ def _word_sets(lines: pa.Array, rarity: np.ndarray | None) -> tuple[np.ndarray,
     """The distinct words of each line, as (line number, hash) in the order of the lines, rare words first."""
     words = split_words(lines)
     owners, hashes = np.repeat(np.arange(len(lines)), np.diff(words.first)), words.hashes()
-    order = np.lexsort((hashes, owners))
-    owners, hashes = owners[order], hashes[order]
+    rank = np.zeros(len(hashes), dtype=np.uint64) if rarity is None else _ranks(rarity[_slots(hashes)])
+    # One number holds the line, the rank and as much of the hash as fits, and sorts faster than three.
+    packed = owners.astype(np.uint64) << np.uint64(42) | rank << np.uint64(30) | hashes >> np.uint64(34)
+    order = np.argsort(packed)
+    packed, sorted_hashes = packed[order], hashes[order]
+    if len(lines) >> 22 or ((packed[1:] == packed[:-1]) & (sorted_hashes[1:] != sorted_hashes[:-1])).any():
+        order = np.lexsort((hashes, rank, owners))
+        sorted_hashes = hashes[order]
+    owners, hashes = owners[order], sorted_hashes
     new = np.ones(len(hashes), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
-    owners, hashes = owners[new], hashes[new]
-    if rarity is not None:
-        order = np.lexsort((hashes, rarity[_slots(hashes)], owners))
-        owners, hashes = owners[order], hashes[order]
-    return owners, hashes
+    return owners[new], hashes[new]
+
+
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """Counts from 1 as numbers of 12 bits in the same order; counts that differ by a few percent may share one."""
+    return (counts.astype(np.float32).view(np.uint32) >> np.uint32(19)).astype(np.uint64)
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -64,12 +83,18 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
 
+def _lists(values: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """The chosen values between each two bounds."""
+    ends = np.concatenate(([0], np.cumsum(chosen)))[bounds].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[chosen].view(np.int64)))
+
+
 def _signed(rarity: np.ndarray, percent: int, common_above: int):
     """Each line with a key of its word set, a sketch of it, and the join keys of its first words.
 
-    The place of a join key is the place of its word. A word that stands once in the corpus
-    has key 0, which joins nothing. Each of the 128 bits
-    of the sketch (low, high) is the parity of the words that fall on it.
+    A word that stands once in the corpus has no join key. The others are dealt over PARTS lists
+    by their value. Two draws are the least of them in two random orders, or -1 without any. Each
+    of the 128 bits of the sketch (low, high) is the parity of the words that fall on it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,14 +117,14 @@ def _signed(rarity: np.ndarray, percent: int, common_above: int):
                 reach = np.where(rare >= prefix, prefix, np.minimum(prefix + (100 - percent) * sizes // percent, sizes - 1))
                 joined = np.where(counts > 1, hashes, np.uint64(0))
                 joined[:-1] = np.where(common[:-1], mix(hashes[:-1] * np.uint64(3) + hashes[1:]), joined[:-1])
-                early = np.arange(len(hashes)) - first[of] < reach[of]
-                ends = np.concatenate(([0], np.cumsum(early)))[np.append(first[full], len(hashes))].astype(np.int32)
+                used = (np.arange(len(hashes)) - first[of] < reach[of]) & (joined != 0)
+                draws = [np.minimum.reduceat(np.where(used, mix(joined + np.uint64(i)), np.uint64(NO_DRAW)), first[full]) for i in (1, 2)]
                 at = pa.array(owner[full])
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id").take(at), block.column("row_key").take(at), pa.array(number[full].astype(np.int32)), pa.array(sizes[full].astype(np.int32)),
-                     pa.array(set_keys.view(np.int64)), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(joined[early].view(np.int64)))],
-                    ["doc_id", "row_key", "line", "words", "set_key", "low", "high", "keys"],
+                     *(pa.array(column.view(np.int64)) for column in (set_keys, low, high, *draws)),
+                     *(_lists(joined, used & (joined % np.uint64(PARTS) == part), np.append(first[full], len(hashes))) for part in range(PARTS))],
+                    [name for name, _ in SIGNED],
                 )
 
     return run
@@ -127,11 +152,12 @@ def _fitting(percent: int) -> Column:
     return (
         (100 * F.least("l.words", "e.words") >= percent * F.greatest("l.words", "e.words"))
         & ((100 + percent) * differing <= (100 - percent) * (F.col("l.words") + F.col("e.words")))
+        & (F.col("e.set_key") != F.col("l.set_key"))
         & (F.struct("e.doc_id", "e.line", "e.set_key") < F.struct("l.doc_id", "l.line", "l.set_key"))
     )
 
 
-def _late_sets(documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _late_sets(documents: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keys of the word sets that resemble a set which first stood earlier.
 
     Sets are first compared with the earliest one that drew the same key, which settles most
@@ -139,21 +165,22 @@ def _late_sets(documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     """
     about = ["doc_id", "line", "set_key", "words", "low", "high"]
     pair = [F.col("e.set_key").alias("earlier"), F.col("l.set_key").alias("later")]
-    sets = sets.select("set_key", "first.doc_id", "first.row_key", "first.line", "words", "low", "high", "keys")
-    shared = F.filter("keys", lambda k: k != 0)
-    drawn = sets.select(*about, F.explode(F.array(*(F.array_min(F.transform(shared, lambda k: F.xxhash64(k, F.lit(i)))) for i in range(2)))).alias("draw")).where("draw is not null")
-    heads = drawn.groupBy("draw").agg(F.min(F.struct(*about)).alias("head"), F.count("*").alias("n")).where("n > 1").select("draw", "head.*")
+    # Copies of a line draw the same keys, so the earliest line of a draw is also the first of its set.
+    drawn = signed.select(*about, F.explode(F.array("draw_1", "draw_2")).alias("draw")).where("draw != -1")
+    heads = drawn.groupBy("draw").agg(F.min(F.struct(*about)).alias("head"), F.min("set_key").alias("least"), F.max("set_key").alias("most")).where("least < most").select("draw", "head.*")
     pairs = drawn.alias("l").join(heads.alias("e"), F.col("l.draw") == F.col("e.draw")).where(_fitting(percent)).select(*pair)
     late = _confirmed(documents, sets, pairs, percent)
 
-    # Both sides of this join are the same rows, late ones included, so that they are shuffled once.
-    flagged = sets.join(late.withColumn("late", F.lit(1)), "set_key", "left")
-    keyed = flagged.select(*about, F.coalesce("late", F.lit(0)).alias("late"), F.posexplode("keys").alias("place", "key")).where("key != 0")
-    after = lambda side: F.col(f"{side}.words") - F.col(f"{side}.place")
-    overlap = F.least("l.place", "e.place") + F.least(after("l"), after("e"))
-    fits = (2 * F.col("l.late") + F.col("e.late") < 2) & _fitting(percent) & ((100 + percent) * overlap >= percent * (F.col("l.words") + F.col("e.words")))
-    pairs = keyed.alias("l").join(keyed.alias("e"), F.col("l.key") == F.col("e.key")).where(fits).select(*pair)
-    return late.union(_confirmed(documents, sets, pairs, percent))
+    firsts = stored(sets.join(late.withColumn("late", F.lit(1)), "set_key", "left").select("id", F.coalesce("late", F.lit(0)).alias("late")), "firsts")
+    fits = (2 * F.col("l.late") + F.col("e.late") < 2) & _fitting(percent)
+    found = []
+    for part in range(PARTS):
+        keys = F.col(f"keys_{part}")
+        # Both sides of this join are the same rows, late ones included, so that they are shuffled once.
+        keyed = signed.where(F.size(keys) > 0).select("id", *about, keys.alias("keys")).join(firsts, "id").select(*about, "late", F.explode("keys").alias("key"))
+        pairs = keyed.alias("l").join(keyed.alias("e"), F.col("l.key") == F.col("e.key")).where(fits).select(*pair)
+        found.append(stored(pairs.distinct(), "found"))
+    return late.union(_confirmed(documents, sets, reduce(DataFrame.union, found), percent))
 
 
 def _confirmed(documents: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -181,17 +208,18 @@ def repeated_lines(documents: DataFrame, percent: int = 80, common: int = COMMON
     if percent < 75:
         raise ValueError("percent must be 75 or more")
     documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    counts = documents.select("text").mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
-    rarity = np.ones(1 << SLOT_BITS, dtype=np.float32)
-    rarity[counts["slot"].to_numpy()] = counts["n"].to_numpy()
-    signed = documents.mapInArrow(_signed(rarity, percent, common), "doc_id long, row_key long, line int, words int, set_key long, low long, high long, keys array<long>")
-    at = F.struct("doc_id", "line", "row_key")
-    signed = stored(signed, "lines")
-    sets = stored(signed.groupBy("set_key").agg(F.min(at).alias("first"), *(F.first(c).alias(c) for c in ("words", "low", "high", "keys"))), "sets")
-    late = _late_sets(documents, sets, percent)
-    marked = sets.select("set_key", "first").join(late.withColumn("late", F.lit(True)), "set_key", "left")
-    repeats = signed.select("set_key", "row_key", "line", at.alias("at")).join(marked, "set_key").where(F.coalesce("late", F.lit(False)) | (F.col("at") > F.col("first")))
-    return repeats.groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    with shuffles_removed(documents.sparkSession):
+        counts = documents.select("text").mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+        rarity = np.ones(1 << SLOT_BITS, dtype=np.float32)
+        rarity[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+        signed = documents.mapInArrow(_signed(rarity, percent, common), ", ".join(map(" ".join, SIGNED)))
+        signed = stored(signed.withColumn("id", F.monotonically_increasing_id()), "lines")
+        sets = signed.groupBy("set_key").agg(F.min(F.struct("doc_id", "line", "row_key", "id")).alias("first"))
+        sets = stored(sets.select("set_key", "first.row_key", "first.line", "first.id"), "sets")
+        staying = sets.join(_late_sets(documents, signed, sets, percent), "set_key", "left_anti")
+        # By place, not by id: rows equal in doc_id and text keep the same lines.
+        repeats = signed.select("row_key", "line").join(staying, ["row_key", "line"], "left_anti")
+        return stored(repeats.groupBy("row_key").agg(F.sort_array(F.collect_set("line")).alias("lines")), "repeats")
 
 
 def without_repeated_lines(documents: DataFrame, percent: int = 80, common: int = COMMON) -> DataFrame:

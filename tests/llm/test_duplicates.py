@@ -1,16 +1,20 @@
 import hashlib
 import random
+import time
 from itertools import combinations
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratebook.llm import queries
 from ratebook.llm.components import components
 from ratebook.llm.exact_duplicates import duplicate_groups, unique_documents
 from ratebook.llm.line_duplicates import without_repeated_lines
 from ratebook.llm.near_duplicates import distinct_documents, near_duplicates, super_minhash
+from ratebook.llm.storage import shuffles_removed, stored
 
 
 def words(rng, n):
@@ -129,3 +133,18 @@ def test_repeated_lines_equal_brute_force(documents, common):
         want.append(None if text is None else "\n".join(kept))
     got = {r.doc_id: r.text for r in without_repeated_lines(documents(*texts), common=common).collect()}
     assert got == dict(enumerate(want))
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    disks = Path(spark.sparkContext._temp_dir).parents[1]
+    files = lambda: set(disks.glob("blockmgr-*/*/shuffle_*.data"))
+    before, name = files(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    setting = spark.conf.get(name, None)
+    with shuffles_removed(spark):
+        assert stored(spark.range(1000).groupBy(F.col("id") % 7).count(), "counts").count() == 7
+    for _ in range(50):
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before
+    assert spark.conf.get(name, None) == setting
