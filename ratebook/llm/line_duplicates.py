@@ -1,12 +1,12 @@
 """Lines that repeat an earlier line in almost the same words, found by an exact similarity join.
 
-A line is the set of its words. Sets are ordered by rarity, so two sets that overlap enough
-share a word among the first few of each: only lines that share such a word, have fitting
-lengths and fitting places of that word are compared, and then on all their words.
+A line is the set of its words. The words are dealt over parts by their hash. Two sets that
+overlap enough differ in fewer words than they have parts, so they are equal in some part. Only
+lines that share one of their few rarest parts are compared, and then on all their words.
 
-Where the first shared word is a common one, so are all others. Two such lines also have two
-shared words that are neighbours in both, as fewer words differ than there are gaps between
-shared ones; that pair of words is their key instead, so no key gathers a large part of the lines.
+A part holds one to three words, so that few other lines share it even if each word is a common one.
+The number of parts depends on the length of a line; a line that may resemble lines dealt over
+more parts is also dealt over as many.
 """
 
 from __future__ import annotations
@@ -26,13 +26,13 @@ from ratebook.llm.words import blocks, mix, split_words
 
 SLOT_BITS = 21
 
-#: A word that stands more often than this in the corpus is common.
-COMMON = 256
+#: A word that stands more often than this in the corpus counts as no more common.
+COMMON = 1 << 30
 
 #: Join keys are joined in so many parts, one after the other, as their shuffle is larger than the texts.
-PARTS = 4
+PARTS = 3
 
-NO_DRAW = (1 << 64) - 1  # -1 as a signed number
+LONE = 1 << 40  # weight of a word that stands once
 
 SIGNED = [
     ("doc_id", "long"), ("row_key", "long"), ("line", "int"), ("words", "int"), ("set_key", "long"), ("low", "long"), ("high", "long"),
@@ -47,27 +47,63 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return split.flatten(), owner, np.arange(len(owner)) - np.searchsorted(owner, owner)
 
 
-def _word_sets(lines: pa.Array, rarity: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of each line, as (line number, hash) in the order of the lines, rare words first."""
+def _order(owners: np.ndarray, values: np.ndarray, ranks: np.ndarray | None = None) -> np.ndarray:
+    """The order by owner, rank (16 bits) and value. One number holds what mostly decides it, which sorts faster than three."""
+    packed = owners.astype(np.uint64) << np.uint64(42)
+    packed |= values >> np.uint64(22) if ranks is None else ranks.astype(np.uint64) << np.uint64(26) | values >> np.uint64(38)
+    order = np.argsort(packed)
+    packed, ordered = packed[order], values[order]
+    if owners[-1:].max(initial=0) >> 22 or ((packed[1:] == packed[:-1]) & (ordered[1:] != ordered[:-1])).any():
+        return np.lexsort((values, owners) if ranks is None else (values, ranks, owners))
+    return order
+
+
+def _word_sets(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of each line, as (line number, hash) in ascending order."""
     words = split_words(lines)
     owners, hashes = np.repeat(np.arange(len(lines)), np.diff(words.first)), words.hashes()
-    rank = np.zeros(len(hashes), dtype=np.uint64) if rarity is None else _ranks(rarity[_slots(hashes)])
-    # One number holds the line, the rank and as much of the hash as fits, and sorts faster than three.
-    packed = owners.astype(np.uint64) << np.uint64(42) | rank << np.uint64(30) | hashes >> np.uint64(34)
-    order = np.argsort(packed)
-    packed, sorted_hashes = packed[order], hashes[order]
-    if len(lines) >> 22 or ((packed[1:] == packed[:-1]) & (sorted_hashes[1:] != sorted_hashes[:-1])).any():
-        order = np.lexsort((hashes, rank, owners))
-        sorted_hashes = hashes[order]
-    owners, hashes = owners[order], sorted_hashes
+    hashes = hashes[_order(owners, hashes)]
     new = np.ones(len(hashes), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
     return owners[new], hashes[new]
 
 
-def _ranks(counts: np.ndarray) -> np.ndarray:
-    """Counts from 1 as numbers of 12 bits in the same order; counts that differ by a few percent may share one."""
-    return (counts.astype(np.float32).view(np.uint32) >> np.uint32(19)).astype(np.uint64)
+def _join_keys(of: np.ndarray, hashes: np.ndarray, weights: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which any two different sets that are alike share one, as (line number, key) by line.
+
+    Lines are alike only if their lengths lie in one range from a power of two to the next, or
+    in two such ranges that adjoin; the shorter line then also gets keys for the longer one's range.
+    If at most d words differ, at most d parts do: of more than d parts, the d + 1 rarest
+    of either line have one in common. Two lines that both have too few parts share a
+    single word among their d + 1 rarest.
+    """
+    found = [(of[:0], hashes[:0])]
+    for up in (0, 1):
+        level = np.frexp(np.maximum(sizes, 1))[1].astype(np.int64) - 1 + up
+        low = np.left_shift(1, level)
+        longest = np.minimum(100 * sizes // percent, 2 * low - 1)
+        differing = np.where(longest >= low, (100 - percent) * (sizes + longest) // (100 + percent), 0)
+        wanted = differing > 0
+        for single in (False, True):
+            words = np.flatnonzero(wanted[of])
+            if not len(words):
+                break
+            owner, word = of[words], mix(hashes[words])
+            part = word >> np.uint64(22) if single else (word >> np.uint64(32)) % np.maximum(7 * low // 10, 1).astype(np.uint64)[owner]
+            order = _order(owner, part << np.uint64(22))
+            owner, part = owner[order], part[order]
+            first = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1]))))
+            owner = owner[first]
+            keys = mix(np.add.reduceat(word[order], first) + mix(part[first] * np.uint64(64) + level[owner].astype(np.uint64)))
+            weight = np.add.reduceat(weights[words][order], first)
+            order = _order(owner, keys, 65535 - np.minimum(weight, 65535))
+            keys, lone = keys[order], weight[order] >= LONE
+            early = np.arange(len(owner)) - np.searchsorted(owner, owner) <= differing[owner]
+            found.append((owner[early & ~lone], keys[early & ~lone]))
+            wanted &= np.bincount(owner, minlength=len(sizes)) <= differing
+    of, keys = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(of, kind="stable")
+    return of[order], keys[order]
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -83,47 +119,45 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
 
-def _lists(values: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    """The chosen values between each two bounds."""
-    ends = np.concatenate(([0], np.cumsum(chosen)))[bounds].astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[chosen].view(np.int64)))
-
+def _signed(weights: np.ndarray, percent: int):
+    """Each line with a key of its word set, a sketch of it, and its join keys.
 
-def _signed(rarity: np.ndarray, percent: int, common_above: int):
-    """Each line with a key of its word set, a sketch of it, and the join keys of its first words.
-
-    A word that stands once in the corpus has no join key. The others are dealt over PARTS lists
-    by their value. Two draws are the least of them in two random orders, or -1 without any. Each
-    of the 128 bits of the sketch (low, high) is the parity of the words that fall on it.
+    The join keys are dealt over PARTS lists by their value. Each of two draws is made of three
+    words that are the least or greatest of the set in some random order. Each of the 128 bits
+    of the sketch (low, high) is the parity of the words that fall on it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch):
                 lines, owner, number = _lines(block.column("text"))
-                of, hashes = _word_sets(lines, rarity)
-                first = np.searchsorted(of, np.arange(len(lines) + 1))
-                sizes = np.diff(first)
+                of, hashes = _word_sets(lines)
+                sizes = np.bincount(of, minlength=len(lines))
                 full = np.flatnonzero(sizes)
                 if not len(full):
                     continue
-                set_keys = mix(np.add.reduceat(mix(hashes), first[full]) + sizes[full].astype(np.uint64))
-                bits = mix(hashes) >> np.uint64(57)
-                low, high = (np.bitwise_xor.reduceat(np.where(bits >> np.uint64(6) == half, np.uint64(1) << (bits & np.uint64(63)), np.uint64(0)), first[full]) for half in (0, 1))
-                counts = rarity[_slots(hashes)]
-                common = counts > common_above
-                prefix = sizes - -(-percent * sizes // 100) + 1
-                rare = sizes - np.bincount(of[common], minlength=len(lines))
-                reach = np.where(rare >= prefix, prefix, np.minimum(prefix + (100 - percent) * sizes // percent, sizes - 1))
-                joined = np.where(counts > 1, hashes, np.uint64(0))
-                joined[:-1] = np.where(common[:-1], mix(hashes[:-1] * np.uint64(3) + hashes[1:]), joined[:-1])
-                used = (np.arange(len(hashes)) - first[of] < reach[of]) & (joined != 0)
-                draws = [np.minimum.reduceat(np.where(used, mix(joined + np.uint64(i)), np.uint64(NO_DRAW)), first[full]) for i in (1, 2)]
+                first = np.searchsorted(of, full)
+                last = np.append(first[1:], len(of)) - 1
+                mixed = mix(hashes)
+                again = mix(mixed)
+                set_keys = mix(np.add.reduceat(mixed, first) + sizes[full].astype(np.uint64))
+                bits = mixed >> np.uint64(57)
+                bit = np.uint64(1) << (bits & np.uint64(63))
+                low, high = (np.bitwise_xor.reduceat(np.where(bits >> np.uint64(6) == half, bit, np.uint64(0)), first) for half in (0, 1))
+                draws = (
+                    mix(mix(hashes[first] + mix(hashes[last])) + np.minimum.reduceat(mixed, first)),
+                    mix(mix(np.maximum.reduceat(mixed, first) + mix(np.minimum.reduceat(again, first))) + np.maximum.reduceat(again, first)),
+                )
+                of, keys = _join_keys(of, hashes, weights[_slots(hashes)], sizes, percent)
+                lists = []
+                for part in range(PARTS):
+                    chosen = keys % np.uint64(PARTS) == part
+                    ends = np.append(np.searchsorted(of[chosen], full), chosen.sum()).astype(np.int32)
+                    lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[chosen].view(np.int64))))
                 at = pa.array(owner[full])
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id").take(at), block.column("row_key").take(at), pa.array(number[full].astype(np.int32)), pa.array(sizes[full].astype(np.int32)),
-                     *(pa.array(column.view(np.int64)) for column in (set_keys, low, high, *draws)),
-                     *(_lists(joined, used & (joined % np.uint64(PARTS) == part), np.append(first[full], len(hashes))) for part in range(PARTS))],
+                     *(pa.array(column.view(np.int64)) for column in (set_keys, low, high, *draws)), *lists],
                     [name for name, _ in SIGNED],
                 )
 
@@ -134,7 +168,7 @@ def _alike(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "later_line"):
-                sides = [_word_sets(block.column(c), None) for c in ("earlier_line", "later_line")]
+                sides = [_word_sets(block.column(c)) for c in ("earlier_line", "later_line")]
                 sizes = [np.bincount(of, minlength=block.num_rows) for of, _ in sides]
                 of, hashes = (np.concatenate(x) for x in zip(*sides))
                 order = np.lexsort((hashes, of))
@@ -166,7 +200,7 @@ def _late_sets(documents: DataFrame, signed: DataFrame, sets: DataFrame, percent
     about = ["doc_id", "line", "set_key", "words", "low", "high"]
     pair = [F.col("e.set_key").alias("earlier"), F.col("l.set_key").alias("later")]
     # Copies of a line draw the same keys, so the earliest line of a draw is also the first of its set.
-    drawn = signed.select(*about, F.explode(F.array("draw_1", "draw_2")).alias("draw")).where("draw != -1")
+    drawn = signed.select(*about, F.explode(F.array("draw_1", "draw_2")).alias("draw"))
     heads = drawn.groupBy("draw").agg(F.min(F.struct(*about)).alias("head"), F.min("set_key").alias("least"), F.max("set_key").alias("most")).where("least < most").select("draw", "head.*")
     pairs = drawn.alias("l").join(heads.alias("e"), F.col("l.draw") == F.col("e.draw")).where(_fitting(percent)).select(*pair)
     late = _confirmed(documents, sets, pairs, percent)
@@ -203,16 +237,16 @@ def repeated_lines(documents: DataFrame, percent: int = 80, common: int = COMMON
     of a document. Words end at white space, A-Z count as a-z; repeats within a line don't count.
     Lines without words never repeat. All rows equal in doc_id and text are one document.
     ``percent`` is 75 or more: below, similar lines need not share a key.
-    ``common`` is the count above which a word is joined with its neighbour; it changes no result.
+    ``common`` is the count above which words are taken as equally common; it changes no result.
     """
     if percent < 75:
         raise ValueError("percent must be 75 or more")
     documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     with shuffles_removed(documents.sparkSession):
         counts = documents.select("text").mapInArrow(_frequencies, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
-        rarity = np.ones(1 << SLOT_BITS, dtype=np.float32)
-        rarity[counts["slot"].to_numpy()] = counts["n"].to_numpy()
-        signed = documents.mapInArrow(_signed(rarity, percent, common), ", ".join(map(" ".join, SIGNED)))
+        weights = np.full(1 << SLOT_BITS, LONE)
+        weights[counts["slot"].to_numpy()] = 64 * (1 + np.log2(np.maximum(common / counts["n"].to_numpy(), 1)))
+        signed = documents.mapInArrow(_signed(weights, percent), ", ".join(map(" ".join, SIGNED)))
         signed = stored(signed.withColumn("id", F.monotonically_increasing_id()), "lines")
         sets = signed.groupBy("set_key").agg(F.min(F.struct("doc_id", "line", "row_key", "id")).alias("first"))
         sets = stored(sets.select("set_key", "first.row_key", "first.line", "first.id"), "sets")

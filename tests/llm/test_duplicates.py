@@ -6,13 +6,14 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ratebook.llm import queries
 from ratebook.llm.components import components
 from ratebook.llm.exact_duplicates import duplicate_groups, unique_documents
-from ratebook.llm.line_duplicates import without_repeated_lines
+from ratebook.llm.line_duplicates import _join_keys, _word_sets, without_repeated_lines
 from ratebook.llm.near_duplicates import distinct_documents, near_duplicates, super_minhash
 from ratebook.llm.storage import shuffles_removed, stored
 
@@ -148,3 +149,26 @@ def test_steps_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not files() - before
     assert spark.conf.get(name, None) == setting
+
+
+@pytest.mark.parametrize("percent", [75, 80, 90])
+def test_similar_lines_share_a_join_key(percent):
+    rng = random.Random(percent)
+    lines = []
+    for size in (3, 4, 5, 7, 8, 9, 15, 16, 17, 31, 33, 64, 120) * 3:
+        line = [f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(size)]
+        for _ in range(8):
+            copy = list(line)
+            for _ in range(rng.randint(0, max(1, size // 7))):
+                at = rng.randrange(len(copy))
+                copy[at : at + rng.randint(0, 1)] = [f"n{rng.randrange(400)}"] * rng.randint(0, 1)
+                copy = copy or ["w"]
+            lines.append(" ".join(copy))
+    of, hashes = _word_sets(pa.array(lines))
+    sizes = np.bincount(of, minlength=len(lines))
+    owners, keys = _join_keys(of, hashes, (64 + hashes % np.uint64(500)).astype(np.int64), sizes, percent)
+    sets = [set(line.split()) for line in lines]
+    drawn = [set(keys[owners == i].tolist()) for i in range(len(lines))]
+    alike = [(a, b) for a, b in combinations(range(len(lines)), 2) if sets[a] != sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    assert len(alike) > 100
+    assert all(drawn[a] & drawn[b] for a, b in alike)
